@@ -49,6 +49,14 @@ def trailing_sum(col: str, length: int, keys: Sequence[str], order: str) -> Colu
     return F.when(F.col(col).isNotNull(), s)
 
 
+def windowed_corr(x: Column, y: Column, w) -> Column:
+    """Pearson correlation over a window (pairwise complete; null when undefined)."""
+    sxy = F.regr_sxy(y, x).over(w)
+    den = F.sqrt(F.regr_sxx(y, x).over(w) * F.regr_syy(y, x).over(w))
+    r = F.try_divide(sxy, F.when(den > 0, den))
+    return F.when(r > 1, F.lit(1.0)).when(r < -1, F.lit(-1.0)).otherwise(r)
+
+
 def decay_rate(half_life: float) -> float:
     """Carry-over per period for a half-life in periods: 0.5 ** (1 / h)."""
     return 0.5 ** (1.0 / float(half_life))
