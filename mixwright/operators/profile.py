@@ -341,24 +341,28 @@ def normality_ranking(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return out.select("*", rank.alias("rank"))
 
 
-def _pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row with count, corr and covariance for every pair (finite values only)."""
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = finite_or_null(a), finite_or_null(b)
-        aggs += [F.regr_count(y, x).alias(f"n{i}"), safe_corr(x, y).alias(f"r{i}"),
-                 F.covar_samp(F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)).alias(f"c{i}")]
-    return df.agg(*aggs)
+def pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """(column_a, column_b, n, corr, covariance) per pair over rows where both values are
+    finite. Rows are expanded to one row per pair inside each task and aggregated
+    map-side, so the plan holds one small aggregate whatever the number of pairs."""
+    arr = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                             finite_or_null(a).alias("x"), finite_or_null(b).alias("y"))
+                    for a, b in pairs])
+    long = df.select(F.inline(arr))
+    x, y = F.col("x"), F.col("y")
+    both_x = F.when(y.isNotNull(), x)
+    both_y = F.when(x.isNotNull(), y)
+    return long.groupBy("column_a", "column_b").agg(
+        F.regr_count(y, x).alias("n"), safe_corr(x, y).alias("corr"),
+        F.covar_samp(both_x, both_y).alias("covariance"))
 
 
 def correlation_table(df: DataFrame, cols: Sequence[str], threshold: float = 0.0) -> DataFrame:
     """Pearson correlation of every column pair (table order), pairwise complete."""
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    m = _pair_moments(df, pairs)
-    arr = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                             F.col(f"n{i}").cast("bigint").alias("n_pairs"), F.col(f"r{i}").alias("corr"))
-                    for i, (a, b) in enumerate(pairs)])
-    out = m.select(F.inline(arr)).withColumn("abs_corr", F.abs("corr"))
+    m = pair_moments(df, pairs)
+    out = m.select("column_a", "column_b", F.col("n").cast("bigint").alias("n_pairs"), "corr",
+                   F.abs("corr").alias("abs_corr"))
     if threshold > 0:
         return out.where(F.col("abs_corr") >= threshold)
     return out.where(F.col("abs_corr").isNull() | (F.col("abs_corr") >= threshold))
@@ -366,17 +370,19 @@ def correlation_table(df: DataFrame, cols: Sequence[str], threshold: float = 0.0
 
 def covariance_table(df: DataFrame, cols: Sequence[str], top: int = 50) -> DataFrame:
     """Sample covariance for every ordered pair (diagonal included); ``top50`` marks both
-    orders of the ``top`` unordered pairs with the largest absolute correlation."""
+    orders of the ``top`` unordered pairs with the largest absolute correlation. The
+    p x p moment table is small and is ranked on the driver."""
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    m = _pair_moments(df, pairs).collect()[0]
+    stats = {(r["column_a"], r["column_b"]): r for r in pair_moments(df, pairs).collect()}
     order = {c: i for i, c in enumerate(cols)}
-    off = [(abs(m[f"r{i}"]) if m[f"r{i}"] is not None else -1.0, order[a], order[b], a, b)
-           for i, (a, b) in enumerate(pairs) if a != b]
+    off = [(abs(stats[(a, b)]["corr"]) if stats[(a, b)]["corr"] is not None else -1.0, order[a], order[b], a, b)
+           for a, b in pairs if a != b]
     off.sort(key=lambda t: (-t[0], t[1], t[2]))
     chosen = {(t[3], t[4]) for t in off[:top]}
     rows = []
-    for i, (a, b) in enumerate(pairs):
-        cov = m[f"c{i}"] if (m[f"n{i}"] or 0) >= 2 else None
+    for a, b in pairs:
+        r = stats[(a, b)]
+        cov = r["covariance"] if (r["n"] or 0) >= 2 else None
         flag = (a, b) in chosen
         rows.append((a, b, cov, flag))
         if a != b:

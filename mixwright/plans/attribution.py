@@ -91,15 +91,14 @@ def rollup_contributions(contrib: DataFrame) -> DataFrame:
         F.struct(F.lit("quarter").alias("level"), quarter_label(t).alias("period")),
         F.struct(F.lit("year").alias("level"), year_label(t).alias("period")),
     )).alias("lp")
-    sums = (contrib.select(levels, "market_id", "term", "kind", "units")
+    # Every term has one row per market-week carrying that row's prediction, so the
+    # prediction summed within (period, market, term) is the market's period total:
+    # one aggregate, no join back.
+    sums = (contrib.select(levels, "market_id", "term", "kind", "units", "prediction")
             .groupBy("lp.level", "lp.period", "market_id", "term", "kind")
-            .agg(F.sum("units").alias("units")))
-    first_term = attr.INTERCEPT
-    preds = (contrib.where(F.col("term") == first_term).select(levels, "market_id", "prediction")
-             .groupBy("lp.level", "lp.period", "market_id").agg(F.sum("prediction").alias("_p")))
-    out = sums.join(preds, ["level", "period", "market_id"], "left")
-    return out.select("level", "period", "market_id", "term", "kind", "units",
-                      safe_div(F.col("units"), F.col("_p")).alias("pct_units"))
+            .agg(F.sum("units").alias("units"), F.sum("prediction").alias("_p")))
+    return sums.select("level", "period", "market_id", "term", "kind", "units",
+                       safe_div(F.col("units"), F.col("_p")).alias("pct_units"))
 
 
 def contribution_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,10 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def panel_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    return one_row_per_key(panel_rows(spark, data_dir), KEYS)
+    """One row per market-week. Hash-partitioning by market once lets this window and
+    every later per-market window or aggregate run without another shuffle."""
+    raw = read_table(spark, data_dir, "mix_panel").repartition("market_id")
+    return one_row_per_key(raw, KEYS)
 
 
 def seasonal_index(panel: DataFrame, target: str = "units", time_col: str = "week_start") -> DataFrame:
@@ -117,7 +120,7 @@ def driver_table(panel: DataFrame, half_lives: Sequence[float] = (1, 2, 3), lags
     return with_seasonal_index(feats, idx)
 
 
-def test_week_cutoff(panel: DataFrame, share: float = TEST_SHARE, time_col: str = "week_start") -> DataFrame:
+def holdout_cutoff(panel: DataFrame, share: float = TEST_SHARE, time_col: str = "week_start") -> DataFrame:
     """One-row frame with ``cutoff``: the first week of the test period, which holds the
     last ``ceil(share * distinct weeks)`` weeks. Distinct weeks are few (one per period)."""
     weeks = panel.select(time_col).distinct()
@@ -129,6 +132,6 @@ def test_week_cutoff(panel: DataFrame, share: float = TEST_SHARE, time_col: str
 
 def with_split(panel: DataFrame, share: float = TEST_SHARE, time_col: str = "week_start") -> DataFrame:
     """Add ``split``: 'test' for the last ``share`` of distinct weeks, else 'train'."""
-    cut = test_week_cutoff(panel, share, time_col)
+    cut = holdout_cutoff(panel, share, time_col)
     return panel.crossJoin(F.broadcast(cut)).withColumn(
         "split", F.when(F.col(time_col) >= F.col("cutoff"), "test").otherwise("train")).drop("cutoff")
