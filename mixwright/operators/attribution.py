@@ -100,43 +100,51 @@ def with_group_effects(df: DataFrame, coefs: Coefficients, market_col: str = "ma
     return out.fillna(fills)
 
 
-def slope(coefs: Coefficients, term: str) -> Column:
-    """Per-row coefficient of ``term``: fixed beta plus the market's slope."""
-    b = F.lit(coefs.fixed[term])
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _num(v: float) -> str:
+    return f"CAST({float(v)!r} AS DOUBLE)"
+
+
+def slope_sql(coefs: Coefficients, term: str) -> str:
+    """Per-row coefficient of ``term`` as SQL: fixed beta plus the market's slope."""
+    b = _num(coefs.fixed[term])
     if term in coefs.group_terms():
-        b = b + F.col(f"`_b_{term}`")
+        b = f"({b} + {_q('_b_' + term)})"
     return b
 
 
-def driver(term: str) -> Column:
-    return finite_or_null(F.col(f"`{term}`"))
+def driver_sql(term: str) -> str:
+    """The driver value as double; null when missing, NaN or infinite."""
+    x = f"CAST({_q(term)} AS DOUBLE)"
+    return f"(CASE WHEN NOT isnan({x}) AND abs({x}) != double('infinity') THEN {x} END)"
 
 
-def linear_predictor(coefs: Coefficients, terms: Sequence[str] | None = None,
-                     include_group_intercept: bool = True) -> Column:
-    terms = list(coefs.fixed) if terms is None else list(terms)
-    eta = F.lit(coefs.intercept)
-    if include_group_intercept:
-        eta = eta + F.col("_u")
-    for t in terms:
-        eta = eta + slope(coefs, t) * driver(t)
-    return eta
+def linear_predictor_sql(coefs: Coefficients, include_group_intercept: bool = True) -> str:
+    parts = [_num(coefs.intercept)] + (["_u"] if include_group_intercept else [])
+    parts += [f"{slope_sql(coefs, t)} * {driver_sql(t)}" for t in coefs.fixed]
+    return " + ".join(parts)
 
 
 def score(df: DataFrame, coefs: Coefficients, keys: Sequence[str]) -> DataFrame:
-    """``eta`` and ``prediction = exp(eta)`` per row (null when a used driver is missing)."""
+    """``eta`` and ``prediction = exp(eta)`` per row (null when a used driver is missing).
+
+    Expressions are built as SQL text: one call per column, whatever the term count.
+    """
     missing = [t for t in coefs.fixed if t not in df.columns]
     if missing:
         raise KeyError(f"drivers missing from the data: {missing}")
     d = with_group_effects(df, coefs)
-    eta = linear_predictor(coefs)
-    return d.select(*keys, eta.alias("eta"), F.exp(eta).alias("prediction"))
+    return d.select(*keys, F.expr(linear_predictor_sql(coefs)).alias("eta")).withColumn("prediction", F.exp("eta"))
 
 
-def _stack(keys: Sequence[str], items: Sequence[tuple[str, str, Column]], extra: Sequence[Column]) -> list[Column]:
-    arr = F.array(*[F.struct(F.lit(t).alias("term"), F.lit(k).alias("kind"), v.cast("double").alias("units"))
-                    for t, k, v in items])
-    return [*keys, *extra, F.explode(arr).alias("_c")]
+def _stack_sql(items: Sequence[tuple[str, str, str]]) -> Column:
+    """One output row per (term, kind, units) item, as a single SQL generator."""
+    structs = ", ".join(f"named_struct('term', '{t}', 'kind', '{k}', 'units', CAST({v} AS DOUBLE))"
+                        for t, k, v in items)
+    return F.expr(f"inline(array({structs}))")
 
 
 def base_impact(df: DataFrame, coefs: Coefficients, keys: Sequence[str],
@@ -150,40 +158,28 @@ def base_impact(df: DataFrame, coefs: Coefficients, keys: Sequence[str],
     d = with_group_effects(df, coefs)
     base = [t for t in base_vars if t in coefs.fixed]
     impact = [t for t in coefs.fixed if t not in base]
-    bx = {t: slope(coefs, t) * driver(t) for t in coefs.fixed}
-    b = F.lit(coefs.intercept)
-    for t in base:
-        b = b + bx[t]
-    m = F.lit(0.0)
-    for t in impact:
-        m = m + bx[t]
-    d = d.select(*keys, *[bx[t].alias(f"_x_{i}") for i, t in enumerate(coefs.fixed)],
-                 b.alias("_b"), m.alias("_m"), F.col("_u"))
     idx = {t: i for i, t in enumerate(coefs.fixed)}
-    raw = {t: F.exp(F.col("_b") + F.col("_m")) - F.exp(F.col("_b") + F.col("_m") - F.col(f"_x_{idx[t]}"))
-           for t in impact}
-    d = d.select("*", (F.col("_b") + F.col("_m") + F.col("_u")).alias("_eta"),
-                 *[v.alias(f"_r_{idx[t]}") for t, v in raw.items()])
-    pred = F.exp(F.col("_eta"))
-    sum_raw = F.lit(0.0)
-    sum_abs = F.lit(0.0)
-    for t in impact:
-        sum_raw = sum_raw + F.col(f"_r_{idx[t]}")
-        sum_abs = sum_abs + F.abs(F.col(f"_r_{idx[t]}"))
-    d = d.select("*", pred.alias("prediction"), sum_raw.alias("_sr"), sum_abs.alias("_sa"))
-    gap = (F.col("prediction") - F.exp(F.col("_b"))) - F.col("_sr")
-    items: list[tuple[str, str, Column]] = [(INTERCEPT, "base", F.exp(F.lit(coefs.intercept)))]
-    s = F.lit(coefs.intercept)
+    bx = [F.expr(f"{slope_sql(coefs, t)} * {driver_sql(t)}").alias(f"_x{idx[t]}") for t in coefs.fixed]
+    d = d.select(*keys, "_u", *bx)
+    b = " + ".join([_num(coefs.intercept)] + [f"_x{idx[t]}" for t in base])
+    m = " + ".join(["0D"] + [f"_x{idx[t]}" for t in impact])
+    d = d.select("*", F.expr(b).alias("_b"), F.expr(m).alias("_m"))
+    raw = [F.expr(f"exp(_b + _m) - exp(_b + _m - _x{idx[t]})").alias(f"_r{idx[t]}") for t in impact]
+    d = d.select("*", F.expr("exp(_b + _m + _u)").alias("prediction"), *raw)
+    sum_raw = " + ".join(["0D"] + [f"_r{idx[t]}" for t in impact])
+    sum_abs = " + ".join(["0D"] + [f"abs(_r{idx[t]})" for t in impact])
+    d = d.select("*", F.expr(sum_raw).alias("_sr"), F.expr(sum_abs).alias("_sa"))
+    items: list[tuple[str, str, str]] = [(INTERCEPT, "base", f"exp({_num(coefs.intercept)})")]
+    s = _num(coefs.intercept)
     for t in base:
-        nxt = s + F.col(f"_x_{idx[t]}")
-        items.append((t, "base", F.exp(nxt) - F.exp(s)))
-        s = nxt
+        nxt = f"{s} + _x{idx[t]}"
+        items.append((t, "base", f"exp({nxt}) - exp({s})"))
+        s = f"({nxt})"
     for t in impact:
-        r = F.col(f"_r_{idx[t]}")
-        units = F.when(F.col("_sa") == 0, r).otherwise(r + gap * F.abs(r) / F.col("_sa"))
-        items.append((t, "impact", units))
-    out = d.select(*_stack(keys, items, [F.col("prediction")]))
-    return out.select(*keys, "_c.term", "_c.kind", "_c.units", "prediction")
+        r = f"_r{idx[t]}"
+        items.append((t, "impact", f"CASE WHEN _sa = 0 THEN {r} ELSE {r} + "
+                                   f"((prediction - exp(_b)) - _sr) * abs({r}) / _sa END"))
+    return d.select(*keys, "prediction", _stack_sql(items)).select(*keys, "term", "kind", "units", "prediction")
 
 
 def parse_baseline_rule(action: str) -> tuple[str, float | None]:
@@ -247,33 +243,25 @@ def versus_baseline(df: DataFrame, coefs: Coefficients, keys: Sequence[str],
     Output: keys, term, units, prediction, baseline_prediction.
     """
     d = with_group_effects(df, coefs)
-    eta = linear_predictor(coefs)
     moved = [t for t in coefs.fixed if t in baselines and baselines[t][0] != "as is"]
-    delta = {t: slope(coefs, t) * (driver(t) - F.lit(baselines[t][1])) for t in moved}
-    d = d.select(*keys, eta.alias("_eta"), *[v.alias(f"_d_{i}") for i, v in enumerate(delta.values())])
-    shift = F.lit(0.0)
-    for i in range(len(moved)):
-        shift = shift + F.col(f"_d_{i}")
-    pred = F.exp(F.col("_eta"))
-    d = d.select("*", pred.alias("prediction"), F.exp(F.col("_eta") - shift).alias("baseline_prediction"),
-                 *[(pred - F.exp(F.col("_eta") - F.col(f"_d_{i}"))).alias(f"_r_{i}") for i in range(len(moved))])
-    sum_raw = F.lit(0.0)
-    sum_abs = F.lit(0.0)
-    for i in range(len(moved)):
-        sum_raw = sum_raw + F.col(f"_r_{i}")
-        sum_abs = sum_abs + F.abs(F.col(f"_r_{i}"))
-    d = d.select("*", sum_raw.alias("_sr"), sum_abs.alias("_sa"))
-    gap = (F.col("prediction") - F.col("baseline_prediction")) - F.col("_sr")
-    items = []
-    for i, t in enumerate(moved):
-        r = F.col(f"_r_{i}")
-        items.append((t, "", F.when(F.col("_sa") == 0, r).otherwise(r + gap * F.abs(r) / F.col("_sa"))))
-    if not items:
-        return d.sparkSession.createDataFrame(
+    if not moved:
+        return df.sparkSession.createDataFrame(
             [], "market_id string, week_start date, term string, units double, prediction double, "
                 "baseline_prediction double")
-    out = d.select(*_stack(keys, items, [F.col("prediction"), F.col("baseline_prediction")]))
-    return out.select(*keys, "_c.term", "_c.units", "prediction", "baseline_prediction")
+    deltas = [F.expr(f"{slope_sql(coefs, t)} * ({driver_sql(t)} - {_num(baselines[t][1])})").alias(f"_d{i}")
+              for i, t in enumerate(moved)]
+    d = d.select(*keys, F.expr(linear_predictor_sql(coefs)).alias("_eta"), *deltas)
+    shift = " + ".join(f"_d{i}" for i in range(len(moved)))
+    d = d.select("*", F.expr("exp(_eta)").alias("prediction"),
+                 F.expr(f"exp(_eta - ({shift}))").alias("baseline_prediction"),
+                 *[F.expr(f"exp(_eta) - exp(_eta - _d{i})").alias(f"_r{i}") for i in range(len(moved))])
+    sum_raw = " + ".join(f"_r{i}" for i in range(len(moved)))
+    sum_abs = " + ".join(f"abs(_r{i})" for i in range(len(moved)))
+    d = d.select("*", F.expr(sum_raw).alias("_sr"), F.expr(sum_abs).alias("_sa"))
+    items = [(t, "", f"CASE WHEN _sa = 0 THEN _r{i} ELSE _r{i} + ((prediction - baseline_prediction) - _sr) "
+                     f"* abs(_r{i}) / _sa END") for i, t in enumerate(moved)]
+    out = d.select(*keys, "prediction", "baseline_prediction", _stack_sql(items))
+    return out.select(*keys, "term", "units", "prediction", "baseline_prediction")
 
 
 def with_revenue(contrib: DataFrame, prices: DataFrame, keys: Sequence[str]) -> DataFrame:

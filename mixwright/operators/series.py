@@ -62,23 +62,6 @@ def decay_rate(half_life: float) -> float:
     return 0.5 ** (1.0 / float(half_life))
 
 
-def adstock_array(xs: Column, half_life: float) -> Column:
-    """Fold ``a[t] = x[t] + r a[t-1]`` (zero start) over an array; null inputs count as 0."""
-    r = decay_rate(half_life)
-    init = F.struct(F.lit(0.0).alias("p"), F.array().cast("array<double>").alias("o"))
-
-    def step(acc, x):
-        nxt = acc["p"] * F.lit(r) + F.coalesce(x.cast("double"), F.lit(0.0))
-        return F.struct(nxt.alias("p"), F.concat(acc["o"], F.array(nxt)).alias("o"))
-
-    return F.aggregate(xs, init, step, lambda acc: acc["o"])
-
-
-def null_where(values: Column, guide: Column) -> Column:
-    """Element-wise: null where ``guide`` is null, else the value."""
-    return F.transform(values, lambda v, i: F.when(F.element_at(guide, i + 1).isNotNull(), v))
-
-
 def array_percentile(values: Column, q: float) -> Column:
     """Interpolated q-quantile of the non-null elements of an array (null when none)."""
     s = F.array_sort(F.filter(values, lambda v: v.isNotNull()))
@@ -101,52 +84,56 @@ def saturate(x: Column, alpha: Column, beta: float | Column) -> Column:
     return alpha * (F.lit(1.0) - F.exp(-b * x))
 
 
-def _field(name: str):
-    return lambda r: r[name]
-
-
 def add_adstocks(df: DataFrame, keys: Sequence[str], order: str,
                  specs: Sequence[tuple[str, float, str]], keep_null: bool = True,
                  saturation: Sequence[tuple[str, float, str]] = (), p90_round: int = 2) -> DataFrame:
-    """Add adstock columns per series.
+    """Add adstock columns per series: ``a[t] = x[t] + r a[t-1]``, zero start, nulls
+    counting as 0 in the recursion.
 
     ``specs``: (source column, half-life, output name). With ``keep_null`` an output is
-    null where its own input is null (the recursion still treats the null as 0).
-    ``saturation``: (adstock output name, beta, output name): the S-curve with alpha the
-    series' interpolated 90th percentile of that adstock, rounded to ``p90_round`` places.
-
-    Implementation: one ``groupBy(keys)`` collects each series' rows sorted by ``order``,
-    folds every adstock over the sorted array, and ``inline`` turns the arrays back into
-    rows. All other columns pass through unchanged.
+    null where its own input is null. ``saturation``: (adstock output name, beta, output
+    name): the S-curve ``alpha (1 - exp(-beta a))`` with alpha the series' interpolated
+    90th percentile of that adstock, rounded to ``p90_round`` places.
+
+    The recursion is unrolled as ``a[t] = sum_s x[s] r^(t-s)``, a running sum over a
+    window: rows are cut into blocks of ``B`` rows (r^-B stays far from overflow) and each
+    block adds the end value of the block before it, decayed. All windows share the
+    series partitioning, so the whole computation is one shuffle by series key and runs
+    in generated code, linear in the series length.
     """
-    other = [c for c in df.columns if c not in keys]
-    if order not in other:
-        raise ValueError(f"order column {order!r} missing")
-    others_sorted = [order] + [c for c in other if c != order]
-    rows = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in others_sorted])))
-    g = df.groupBy(*keys).agg(rows.alias("_rows"))
-    # Each step is its own projection so that arrays are computed once per series, not
-    # once per element inside another lambda.
-    srcs = list(dict.fromkeys(src for src, _, _ in specs))
-    g = g.select(*keys, "_rows", *[F.transform(F.col("_rows"), _field(s)).alias(f"_x{i}") for i, s in enumerate(srcs)])
-    cols = {}
-    for src, h, out in specs:
-        cols[out] = adstock_array(F.col(f"_x{srcs.index(src)}"), h)
-    g = g.select(*keys, "_rows", *[f"_x{i}" for i in range(len(srcs))], *[v.alias(k) for k, v in cols.items()])
-    if keep_null:
-        g = g.select(*keys, "_rows", *[null_where(F.col(out), F.col(f"_x{srcs.index(src)}")).alias(out)
-                                      for src, _, out in specs])
-    alphas = [F.bround(array_percentile(F.col(src), 0.9), p90_round).alias(f"_alpha{i}")
-              for i, (src, _, _) in enumerate(saturation)]
-    zipped = F.arrays_zip(F.col("_rows").alias("_r"), *[F.col(n).alias(n) for n in cols])
-    # Alphas are per-series scalars evaluated next to the generator, and the S-curve is
-    # applied to the generated rows, so no array is re-sorted per element.
-    if alphas:
-        g = g.select("*", *alphas)
-    out = g.select(*keys, *[f"_alpha{i}" for i in range(len(alphas))], F.inline(zipped))
-    sat_cols = [saturate(F.col(src), F.col(f"_alpha{i}"), beta).alias(name)
-                for i, (src, beta, name) in enumerate(saturation)]
-    return out.select(*keys, *[F.col("_r")[c].alias(c) for c in other], *cols, *sat_cols)
+    if not specs:
+        return df
+    block = max(1, int(500 * min(float(h) for _, h, _ in specs)))
+    # Expressions are SQL text: one call each to build, however many specs there are.
+    part = ", ".join(_q(k) for k in keys)
+    d = df.withColumn("_pos", F.expr(f"row_number() OVER (PARTITION BY {part} ORDER BY {_q(order)}) - 1"))
+    d = d.withColumns({"_blk": F.expr(f"floor(_pos / {block})"), "_u": F.expr(f"_pos % {block}")})
+    in_block = f"OVER (PARTITION BY {part}, _blk ORDER BY _pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    before = f"OVER (PARTITION BY {part} ORDER BY _pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    local = {}
+    for i, (src, h, _) in enumerate(specs):
+        r = decay_rate(h)
+        local[f"_loc{i}"] = F.expr(f"pow({r!r}D, _u) * sum(coalesce(CAST({_q(src)} AS DOUBLE), 0D) "
+                                   f"* pow({1.0 / r!r}D, _u)) {in_block}")
+    d = d.withColumns(local)
+    outs = {}
+    for i, (src, h, out) in enumerate(specs):
+        r = decay_rate(h)
+        a = (f"_loc{i} + pow({r!r}D, _u + 1) * "
+             f"coalesce(last(CASE WHEN _u = {block - 1} THEN _loc{i} END, true) {before}, 0D)")
+        outs[out] = F.expr(f"CASE WHEN {_q(src)} IS NOT NULL THEN {a} END" if keep_null else a)
+    d = d.withColumns(outs).drop("_pos", "_blk", "_u", *local)
+    if saturation:
+        alphas = {f"_alpha{i}": F.expr(f"bround(percentile({_q(src)}, 0.9D) OVER (PARTITION BY {part}), {p90_round})")
+                  for i, (src, _, _) in enumerate(saturation)}
+        d = d.withColumns(alphas)
+        d = d.withColumns({name: F.expr(f"_alpha{i} * (1D - exp(-{float(beta)!r}D * {_q(src)}))")
+                           for i, (src, beta, name) in enumerate(saturation)}).drop(*alphas)
+    return d
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def seasonal_decompose(df: DataFrame, keys: Sequence[str], order: str, value: str, period: int = 12,

@@ -64,7 +64,7 @@ def baseline_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift of predicted units over a baseline scenario, split among drivers with rules."""
-    drivers = _drivers(spark, data_dir).cache()
+    drivers = _drivers(spark, data_dir)
     coefs = _coefs(spark, data_dir)
     vals = attr.baseline_values(drivers, _rules(spark, data_dir)).collect()
     baselines = {r["parameter"]: (r["rule"], r["baseline"]) for r in vals}

@@ -40,8 +40,12 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def panel_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per market-week. Hash-partitioning by market once lets this window and
-    every later per-market window or aggregate run without another shuffle."""
-    raw = read_table(spark, data_dir, "mix_panel").repartition("market_id")
+    every later per-market window or aggregate run without another shuffle. The
+    partition count is the session's shuffle parallelism and is kept as given: series
+    work is compute-heavy per row, so it is spread over all task slots instead of being
+    coalesced by input size."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    raw = read_table(spark, data_dir, "mix_panel").repartition(n, "market_id")
     return one_row_per_key(raw, KEYS)
 
 
