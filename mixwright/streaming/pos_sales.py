@@ -2,8 +2,9 @@
 
 The state table holds one row per (date, store, product): the line with the greatest
 ``load_ts`` (ties: greatest dollars, units, pounds, nulls lowest). It is partitioned by
-the ISO week of the sale date, so a batch rewrites only the weeks it touches (dynamic
-partition overwrite) and late lines of any age land in their own week's partition.
+the month of the sale's ISO week, so a batch rewrites only the months it touches
+(dynamic partition overwrite) and late lines of any age land in their own partition.
+The number of partitions follows the calendar span, not the data volume.
 
 Merging is idempotent: re-applying a batch, repeating lines or moving batch boundaries
 gives the same state. Progress (the last applied ``load_ts``) is written after every
@@ -27,7 +28,8 @@ from mixwright.sources.tables import write_parquet
 KEY = ("date", "store_id", "product_id")
 MEASURES = ("sales_dollars_value", "sales_units_value", "sales_lbs_value")
 STATE_COLUMNS = ("date", "store_id", "product_id", *MEASURES, "load_ts")
-PART = "week_start"
+WEEK = "week_start"
+PART = "month"
 
 
 def _clean(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -41,8 +43,9 @@ def latest_per_key(lines: DataFrame) -> DataFrame:
     it aggregates map-side, so repeated and hot keys collapse before the shuffle.
     """
     best = F.max(F.struct("load_ts", *MEASURES)).alias("_m")
-    g = lines.groupBy(PART, *KEY).agg(best)
-    return g.select(PART, *KEY, *[F.col("_m")[c].alias(c) for c in MEASURES], F.col("_m")["load_ts"].alias("load_ts"))
+    g = lines.groupBy(PART, WEEK, *KEY).agg(best)
+    return g.select(PART, WEEK, *KEY, *[F.col("_m")[c].alias(c) for c in MEASURES],
+                    F.col("_m")["load_ts"].alias("load_ts"))
 
 
 def _delete(spark: SparkSession, path: str) -> None:
@@ -52,28 +55,41 @@ def _delete(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, scratch_dir: str) -> list:
-    """Merge cleaned lines into the state table; returns the weeks rewritten."""
-    b = batch.withColumn(PART, iso_week_monday("date"))
-    # One entry per touched week: bounded by the calendar span of the batch.
-    weeks = [r[0] for r in b.select(PART).distinct().collect()]
-    if not weeks:
-        return []
-    src = b.select(PART, *STATE_COLUMNS)
+def _write_parts(df: DataFrame, path: str) -> None:
+    """Replace the partitions present in ``df``. Rows are range-partitioned by (month,
+    week) first, so each task writes a few contiguous weeks: few files per partition,
+    and no single task holds a whole month."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    (df.repartitionByRange(n, PART, WEEK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PART).parquet(path))
+
+
+def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, scratch_dir: str) -> DataFrame:
+    """Merge cleaned lines into the state table and return the batch's touched months.
+
+    Old state is read only for the months the batch touches (a semi join on the
+    partition column, which Spark turns into partition pruning); the merged months are
+    staged, then written back with dynamic partition overwrite, one file per month.
+    """
+    wk = iso_week_monday("date")
+    b = batch.select(F.trunc(wk, "month").alias(PART), wk.alias(WEEK), *STATE_COLUMNS)
+    months = b.select(PART).distinct()
+    src = b
     if path_exists(spark, state_dir):
-        old = spark.read.parquet(state_dir).where(F.col(PART).isin(weeks)).select(PART, *STATE_COLUMNS)
+        old = spark.read.parquet(state_dir).join(months, PART, "left_semi").select(PART, WEEK, *STATE_COLUMNS)
         src = src.unionByName(old)
     staging = f"{scratch_dir}/staging-{uuid.uuid4().hex[:8]}"
     write_parquet(latest_per_key(src), staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PART).parquet(state_dir))
+    staged = spark.read.parquet(staging)
+    _write_parts(staged, state_dir)
+    touched = staged.select(PART).distinct().collect()
     _delete(spark, staging)
-    return weeks
+    return spark.createDataFrame([(r[0],) for r in touched], f"{PART} date")
 
 
 def weekly_totals(state: DataFrame) -> DataFrame:
     """Units, dollars, pounds (0 when all null) and line count per week and product."""
-    return state.groupBy(PART, "product_id").agg(
+    return state.groupBy(PART, WEEK, "product_id").agg(
         F.coalesce(F.sum("sales_units_value"), F.lit(0)).cast("bigint").alias("units"),
         F.coalesce(F.sum("sales_dollars_value"), F.lit(0.0)).alias("dollars"),
         F.coalesce(F.sum("sales_lbs_value"), F.lit(0.0)).alias("lbs"),
@@ -86,7 +102,7 @@ def _progress(spark: SparkSession, root: str):
     return spark.read.parquet(f"{root}/progress").collect()[0]["last_load_ts"]
 
 
-def upsert_batches(spark: SparkSession, raw: DataFrame, root: str, n_batches: int = 4) -> DataFrame:
+def upsert_batches(spark: SparkSession, raw: DataFrame, root: str, n_batches: int = 2) -> DataFrame:
     """Apply ``raw`` lines in ``n_batches`` load_ts ranges, resuming after the last
     applied load_ts recorded under ``root``. Returns the state table."""
     good, bad = _clean(raw)
@@ -131,11 +147,8 @@ def pos_sales_stream_weekly(spark: SparkSession, data_dir: str, run_id: str | No
         good, bad = _clean(batch)
         write_parquet(bad, f"{root}/quarantine/epoch={epoch}")
         weeks = apply_batch(sess, state_dir, good, root)
-        if not weeks:
-            return
-        totals = weekly_totals(sess.read.parquet(state_dir).where(F.col(PART).isin(weeks)))
-        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART)
-         .parquet(weekly_dir))
+        totals = weekly_totals(sess.read.parquet(state_dir).join(weeks, PART, "left_semi"))
+        _write_parts(totals, weekly_dir)
 
     # The source folder holds other tables too; the glob filter admits only sales files.
     stream = (spark.readStream.schema(POS_SCHEMA).option("maxFilesPerTrigger", 1)
@@ -143,4 +156,4 @@ def pos_sales_stream_weekly(spark: SparkSession, data_dir: str, run_id: str | No
     q = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(weekly_dir).select(PART, "product_id", "units", "dollars", "lbs", "lines")
+    return spark.read.parquet(weekly_dir).select(WEEK, "product_id", "units", "dollars", "lbs", "lines")
