@@ -2,7 +2,7 @@
 counts and ranking curves.
 
 All metrics are aggregates with map-side combine. Shares and indices are computed from
-small count tables joined back, never from a window over all rows of a model.
+small count tables, never from a window over all rows of a model.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixwright.functions.columns import safe_div
+from mixwright.operators.quantiles import magnitude_bucket
 
 
 def _div0(num: Column, den: Column) -> Column:
@@ -114,29 +115,38 @@ def ranking_curves(df: DataFrame, group: Sequence[str], label: str, score: str)
     """ROC and precision-recall points at every distinct score, with AUC (trapezoid from
     (0, 0)) and average precision per group.
 
-    Rows are first reduced to (group, score) counts with map-side combine; the running
-    totals then run over distinct scores only.
+    Rows are reduced to (group, score) counts with map-side combine. Cumulative counts
+    in descending score order come in two levels: scores fall into monotone magnitude
+    buckets, a small per-group table of bucket totals gives each bucket's offset, and a
+    window inside each bucket adds the rest, so no task holds a whole group. The
+    previous curve point is the cumulative count minus the row's own count, so the area
+    terms need no second ordered pass.
     """
+    g = list(group)
     y = F.col(label)
-    counts = df.groupBy(*group, F.col(score).alias("threshold")).agg(
+    counts = df.groupBy(*g, F.col(score).alias("threshold")).agg(
         F.count_if(y == 1).alias("_pos"), F.count_if(y != 1).alias("_neg"))
-    w = Window.partitionBy(*group).orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy(*group)
-    c = counts.select(*group, "threshold", F.sum("_pos").over(w).alias("tp"), F.sum("_neg").over(w).alias("fp"),
-                      F.sum("_pos").over(tot).alias("P"), F.sum("_neg").over(tot).alias("N"))
-    c = c.select(*group, "threshold",
-                 safe_div(F.col("tp").cast("double"), F.col("P")).alias("tpr"),
-                 safe_div(F.col("fp").cast("double"), F.col("N")).alias("fpr"),
-                 safe_div(F.col("tp").cast("double"), F.col("tp") + F.col("fp")).alias("precision"))
-    c = c.withColumn("recall", F.col("tpr"))
-    wo = Window.partitionBy(*group).orderBy(F.col("threshold").desc())
-    prev_fpr = F.coalesce(F.lag("fpr").over(wo), F.lit(0.0))
-    prev_tpr = F.coalesce(F.lag("tpr").over(wo), F.lit(0.0))
-    prev_rec = F.coalesce(F.lag("recall").over(wo), F.lit(0.0))
-    c = c.select("*", ((F.col("fpr") - prev_fpr) * (F.col("tpr") + prev_tpr) / 2).alias("_auc"),
-                 ((F.col("recall") - prev_rec) * F.col("precision")).alias("_ap"))
-    return c.select(*group, "threshold", "tpr", "fpr", "precision", "recall",
-                    F.sum("_auc").over(tot).alias("auc"), F.sum("_ap").over(tot).alias("ap"))
+    counts = counts.withColumn("_b", magnitude_bucket(-F.col("threshold")))
+    buckets = counts.groupBy(*g, "_b").agg(F.sum("_pos").alias("_bp"), F.sum("_neg").alias("_bn"))
+    # Windows over the bucket table: a few thousand rows per group at most.
+    wb = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*g)
+    buckets = buckets.select(*g, "_b", F.coalesce(F.sum("_bp").over(wb), F.lit(0)).alias("_op"),
+                             F.coalesce(F.sum("_bn").over(wb), F.lit(0)).alias("_on"),
+                             F.sum("_bp").over(whole).alias("P"), F.sum("_bn").over(whole).alias("N"))
+    w = Window.partitionBy(*g, "_b").orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    c = counts.join(buckets, [*g, "_b"])
+    c = c.select(*g, "threshold", "_pos", "_neg", "P", "N",
+                 (F.col("_op") + F.sum("_pos").over(w)).alias("tp"), (F.col("_on") + F.sum("_neg").over(w)).alias("fp"))
+    tp, fp = F.col("tp").cast("double"), F.col("fp").cast("double")
+    tp0, fp0 = tp - F.col("_pos"), fp - F.col("_neg")
+    tpr, fpr = safe_div(tp, F.col("P")), safe_div(fp, F.col("N"))
+    tpr0, fpr0 = F.coalesce(safe_div(tp0, F.col("P")), F.lit(0.0)), F.coalesce(safe_div(fp0, F.col("N")), F.lit(0.0))
+    prec = safe_div(tp, tp + fp)
+    c = c.select(*g, "threshold", tpr.alias("tpr"), fpr.alias("fpr"), prec.alias("precision"), tpr.alias("recall"),
+                 ((fpr - fpr0) * (tpr + tpr0) / 2).alias("_auc"), ((tpr - tpr0) * prec).alias("_ap"))
+    areas = c.groupBy(*g).agg(F.sum("_auc").alias("auc"), F.sum("_ap").alias("ap"))
+    return c.join(areas, g).select(*g, "threshold", "tpr", "fpr", "precision", "recall", "auc", "ap")
 
 
 def error_summary(df: DataFrame, group: Sequence[str], actual: str = "actual",

@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixwright.functions.columns import finite_or_null, safe_corr
+from mixwright.operators.quantiles import exact_quantiles
 
 
 def quantile_edges(df: DataFrame, col: str | Column, bins: int = 5) -> list[float]:
     """Interpolated 0, 1/bins, ..., 1 quantiles; repeated edges raise."""
     c = F.col(col) if isinstance(col, str) else col
     qs = [i / bins for i in range(bins + 1)]
-    row = df.agg(F.percentile(c.cast("double"), F.array(*[F.lit(q) for q in qs])).alias("e")).collect()[0]
-    edges = list(row["e"] or [])
+    rows = exact_quantiles(df.select(c.cast("double").alias("_v")), "_v", qs).collect()
+    edges = [r["value"] for r in sorted(rows, key=lambda r: r["q"])]
     if not edges:
         raise ValueError("no values to bin")
     if len(set(edges)) != len(edges):

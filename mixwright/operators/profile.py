@@ -32,6 +32,7 @@ from pyspark.sql.types import (
 )
 
 from mixwright.functions.columns import finite_or_null, is_missing, safe_corr, safe_div
+from mixwright.operators.quantiles import exact_quantiles, quantile_columns
 
 
 def floating_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -182,15 +183,15 @@ def outlier_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per numeric column: values beyond mean +- 3 sd, beyond 1.5 IQR, and infinities."""
     long = to_long(df, cols, finite=False, value="raw")
     long = long.withColumn("value", finite_or_null("raw"))
-    stats = long.groupBy("column_name").agg(
-        F.avg("value").alias("mu"), F.stddev_samp("value").alias("sd"),
-        percentiles("value", [0.25, 0.75]).alias("_q"))
-    j = long.join(stats, "column_name")
-    iqr = F.col("_q")[1] - F.col("_q")[0]
+    stats = long.groupBy("column_name").agg(F.avg("value").alias("mu"), F.stddev_samp("value").alias("sd"))
+    quart = quantile_columns(long, "value", [0.25, 0.75], ["_q1", "_q3"], ["column_name"])
+    # One row per column: the statistics tables are tiny and joined by broadcast.
+    j = long.join(F.broadcast(stats.join(quart, "column_name", "left")), "column_name")
+    iqr = F.col("_q3") - F.col("_q1")
     v = F.col("value")
     out = j.groupBy("column_name").agg(
         F.count_if((v < F.col("mu") - 3 * F.col("sd")) | (v > F.col("mu") + 3 * F.col("sd"))).alias("n_sigma"),
-        F.count_if((v < F.col("_q")[0] - 1.5 * iqr) | (v > F.col("_q")[1] + 1.5 * iqr)).alias("n_iqr"),
+        F.count_if((v < F.col("_q1") - 1.5 * iqr) | (v > F.col("_q3") + 1.5 * iqr)).alias("n_iqr"),
         F.count_if(F.abs(F.col("raw")) == F.lit(float("inf"))).alias("n_infinite"))
     order = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _ord int")
     return order.join(out, "column_name", "left").select(
@@ -218,16 +219,18 @@ def numeric_profile(df: DataFrame, cols: Sequence[str], time_col: str, segment:
     and last time with a value (NaN and infinities count as missing)."""
     long = with_groups(to_long(df, cols, keep=[time_col] + ([segment] if segment else [])), segment)
     v = F.col("value")
+    names = ("p10", "p25", "median", "p75", "p90")
+    pct = quantile_columns(long, "value", PROFILE_QS, names, ["grp", "column_name"])
     agg = long.groupBy("grp", "column_name").agg(
         F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd"), F.min(v).alias("min"),
-        percentiles(v, PROFILE_QS).alias("_p"), F.max(v).alias("max"),
+        F.max(v).alias("max"),
         F.count_if(v.isNull()).alias("missing"), F.count("*").alias("_rows"),
         F.count_if(v == 0).alias("zeros"),
         F.min(F.when(v.isNotNull(), F.col(time_col))).alias("first_date"),
         F.max(F.when(v.isNotNull(), F.col(time_col))).alias("last_date"))
+    agg = agg.join(pct, ["grp", "column_name"], "left")
     return agg.select(
-        "grp", "column_name", "n", "mean", "sd", "min",
-        *[F.col("_p")[i].alias(n) for i, n in enumerate(("p10", "p25", "median", "p75", "p90"))],
+        "grp", "column_name", "n", "mean", "sd", "min", *names,
         "max", "missing", (F.col("missing") / F.col("_rows")).alias("missing_frac"), "zeros",
         F.col("first_date").cast("date").alias("first_date"), F.col("last_date").cast("date").alias("last_date"))
 
@@ -268,14 +271,10 @@ def frequency_top_k(df: DataFrame, cols: Sequence[str], k: int = 10) -> DataFram
 
 
 def percentile_table(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) -> DataFrame:
-    """Interpolated quantiles per column. Rows are first reduced to value counts (hot
-    values collapse map-side), then one weighted percentile per column."""
+    """Interpolated quantiles per column, computed without gathering a column's values
+    in one task (see ``operators.quantiles``)."""
     long = to_long(df, cols, finite=False).where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count("*").alias("w"))
-    agg = counts.groupBy("column_name").agg(percentiles("value", qs, "w").alias("_p"))
-    qarr = _pct_array(qs)
-    return agg.select("column_name", F.posexplode("_p").alias("i", "value")).select(
-        "column_name", F.element_at(qarr, F.col("i") + 1).alias("q"), "value")
+    return exact_quantiles(long, "value", qs, ["column_name"]).select("column_name", "q", "value")
 
 
 def density_table(df: DataFrame, cols: Sequence[str], points: int = 100) -> DataFrame:
@@ -395,10 +394,11 @@ def box_stats(df: DataFrame, cols: Sequence[str], segment: str) -> DataFrame:
     """n, min, quartiles and max of each column per segment (finite values)."""
     long = to_long(df, cols, keep=[segment]).where(F.col("value").isNotNull())
     agg = long.groupBy(segment, "column_name").agg(
-        F.count("*").alias("n"), F.min("value").alias("min"), percentiles("value", [0.25, 0.5, 0.75]).alias("_q"),
-        F.max("value").alias("max"))
+        F.count("*").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"))
+    quart = quantile_columns(long, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"], [segment, "column_name"])
+    agg = agg.join(quart, [segment, "column_name"], "left")
     return agg.select(segment, "column_name", F.lit(None).cast("string").alias("level"), "n", "min",
-                      F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max")
+                      "q1", "median", "q3", "max")
 
 
 def cross_tab(df: DataFrame, segment: str, other: str) -> DataFrame:

@@ -69,7 +69,7 @@ def model_search(spark: SparkSession, data_dir: str, folds: int = 3,
     """Grid search over penalised linear models of log units with contiguous time folds;
     leaderboard by mean CV RMSE, best setting refitted on all training rows and scored on
     the test weeks."""
-    d, drivers = lasso_design(spark, data_dir)
+    d, drivers, base = lasso_design(spark, data_dir)
     d = d.where(F.col("y").isNotNull())
     train = contiguous_folds(d.where(F.col("split") == "train"), folds, ["week_start", "market_id"]).cache()
     asm = VectorAssembler(inputCols=drivers, outputCol="features")
@@ -86,6 +86,7 @@ def model_search(spark: SparkSession, data_dir: str, folds: int = 3,
     rows.sort(key=lambda r: (r[2], r[0], r[1]))
     out = [(i + 1, a, b, m, i == 0, test_rmse if i == 0 else None) for i, (a, b, m) in enumerate(rows)]
     train.unpersist()
+    base.unpersist()
     return spark.createDataFrame(out, "rank int, reg_param double, elastic_net double, cv_rmse double, "
                                       "best boolean, test_rmse double")
 
@@ -159,11 +160,12 @@ def mix_mixed_effects_model(spark: SparkSession, data_dir: str, random_terms: Se
     """Mixed model of log units: fixed effects for the scaled drivers (no intercept) and
     per-market random slopes, estimated by EM on per-market moments. Output: fixed
     effects (market_id null), each market's random slopes, and the variance components."""
-    d, drivers = lasso_design(spark, data_dir)
+    d, drivers, base = lasso_design(spark, data_dir)
     y = F.when(F.col("units") > 0, F.log("units")).otherwise(F.lit(0.0))
     rows = d.where(F.col("split") == "train").where(F.col("units").isNotNull()).select(
         "market_id", *drivers, y.alias("_y"))
     groups = _group_moments(rows, "market_id", [*drivers, "_y"])
+    base.unpersist()
     q_idx = [drivers.index(t) for t in random_terms]
     beta, u, dmat, sig2 = fit_random_slopes(groups, len(drivers), q_idx)
     out = [(t, None, "fixed", float(b)) for t, b in zip(drivers, beta)]

@@ -341,18 +341,22 @@ def stockout_scoring(spark: SparkSession, data_dir: str, threshold: float = 0.5)
 LASSO_EXTRA = ("avg_price", "competitor_price", "acv_distribution", "holiday")
 
 
-def lasso_design(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+def lasso_design(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], DataFrame]:
     """Wide rows (market, week, split, y, scaled drivers...) for the lasso, with the
-    training min and max of each driver applied to all rows."""
+    training min and max of each driver applied to all rows. Also returns the persisted
+    frame they derive from; the caller unpersists it when done."""
     panel = panel_by_week(spark, data_dir)
     wide = mix_features(panel, CHANNELS, (1, 2), (1,), 0.01)
     drivers = [f"S_{c}_2_adstock" for c in CHANNELS] + list(LASSO_EXTRA)
     d = with_split(wide.select(*KEYS, finite_or_null(TARGET).alias("units"),
                                *[F.coalesce(finite_or_null(c), F.lit(0.0)).alias(c) for c in drivers]))
-    stats = fe.minmax_stats(d.where(F.col("split") == "train"), drivers)
-    d = d.select(*KEYS, "split", F.log1p("units").alias("y"), "units",
+    # Kept in memory for the statistics pass and the fitting passes that follow; the
+    # rows are one per market-week, bounded by markets times weeks.
+    base = d.persist()
+    stats = fe.minmax_stats(base.where(F.col("split") == "train"), drivers)
+    d = base.select(*KEYS, "split", F.log1p("units").alias("y"), "units",
                  *[F.coalesce(fe.minmax_expr(c, *stats[c]), F.lit(0.0)).alias(c) for c in drivers])
-    return d, drivers
+    return d, drivers, base
 
 
 def contiguous_folds(df: DataFrame, k: int, order: Sequence[str]) -> DataFrame:
@@ -374,8 +378,7 @@ def contiguous_folds(df: DataFrame, k: int, order: Sequence[str]) -> DataFrame:
 
 
 def _lasso(spark: SparkSession, data_dir: str):
-    d, drivers = lasso_design(spark, data_dir)
-    d = d.cache()
+    d, drivers, base = lasso_design(spark, data_dir)
     train = d.where((F.col("split") == "train") & F.col("y").isNotNull())
     folded = contiguous_folds(train, 5, ["week_start", "market_id"])
     folds = linear.raw_moments_by(folded, "fold", "y", drivers)
@@ -386,13 +389,13 @@ def _lasso(spark: SparkSession, data_dir: str):
     g, c, mx, my = total.centred()
     beta = linear.lasso_cd(g, c, alpha)
     b0 = my - float(mx @ beta)
-    return d, drivers, b0, beta, total
+    return d, drivers, b0, beta, total, base
 
 
 def mix_lasso_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasso of log units on scaled drivers with the penalty chosen by 5-fold CV; writes
     the coefficients and train and test predictions."""
-    d, drivers, b0, beta, _ = _lasso(spark, data_dir)
+    d, drivers, b0, beta, _, base = _lasso(spark, data_dir)
     coefs = spark.createDataFrame([("global_intercept", float(b0))] + [(t, float(b)) for t, b in zip(drivers, beta)],
                                   "term string, beta double")
     out = job_dir(spark, "mix_lasso_model")
@@ -401,7 +404,7 @@ def mix_lasso_model(spark: SparkSession, data_dir: str) -> DataFrame:
     for t, b in zip(drivers, beta):
         pred = pred + F.lit(float(b)) * F.col(t)
     write_parquet(d.select(*KEYS, "split", "units", F.expm1(pred).alias("prediction")), f"{out}/predictions")
-    d.unpersist()
+    base.unpersist()
     return spark.read.parquet(f"{out}/coefficients")
 
 
@@ -430,13 +433,13 @@ def _uncentred(m: linear.RawMoments) -> tuple[np.ndarray, np.ndarray]:
 def mix_bayesian_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posterior mean and sd per term with Gaussian priors centred on the lasso
     coefficients (sd 1 for media terms, 5 otherwise)."""
-    d, drivers, b0, beta, total = _lasso(spark, data_dir)
+    d, drivers, b0, beta, total, base = _lasso(spark, data_dir)
     prior = np.concatenate([[b0], beta])
     sd = np.array([5.0] + [1.0 if t in CHANNEL_TERMS else 5.0 for t in drivers])
     xtx, xty = _uncentred(total)
     s2 = total.sse(b0, beta) / total.n
     mean, psd = bayes_posterior(xtx, xty, prior, sd, s2)
-    d.unpersist()
+    base.unpersist()
     terms = ["global_intercept", *drivers]
     out = job_dir(spark, "mix_bayesian_model")
     table = spark.createDataFrame([(t, float(a), float(b)) for t, a, b in zip(terms, mean, psd)],
@@ -459,7 +462,7 @@ def mix_bayesian_refresh(spark: SparkSession, data_dir: str, cut: str = "2019-01
     d2 = d.where(F.col("y").isNotNull()).select(
         "y", *[F.coalesce(fe.minmax_expr(t, *stats[t]), F.lit(0.0)).alias(t) for t in terms])
     mom = linear.raw_moments_by(d2, None, "y", terms)[None]
-    d.unpersist()
+    base.unpersist()
     group_avg = {}
     for t in terms:
         vals = [eff[t] for eff in coefs.group.values() if t in eff]
@@ -478,7 +481,7 @@ def mix_bayesian_refresh(spark: SparkSession, data_dir: str, cut: str = "2019-01
 def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row lasso explanation: beta_j (x_j - training mean_j), with each term's mean
     absolute value over all rows."""
-    d, drivers, b0, beta, total = _lasso(spark, data_dir)
+    d, drivers, b0, beta, total, base = _lasso(spark, data_dir)
     means = total.sx / total.n
     arr = F.array(*[F.struct(F.lit(t).alias("term"), (F.lit(float(b)) * (F.col(t) - F.lit(float(mu)))).alias("shap"))
                     for t, b, mu in zip(drivers, beta, means)])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from mixwright.functions.columns import clean_text, iso_week_monday
 from mixwright.operators import clean as cl
+from mixwright.operators import features as fe
 from mixwright.operators import linear
 from mixwright.operators import series
 from mixwright.session import job_dir, path_exists
@@ -225,21 +226,11 @@ def theme_week_features(spark: SparkSession, data_dir: str, out_dir: str | None
 # ----------------------------------------------------------------------------- split, cap, fit, score
 
 def quintile_edges(df: DataFrame, col: str, bins: int = 5) -> list[float]:
-    qs = [i / bins for i in range(bins + 1)]
-    row = df.agg(F.percentile(F.col(col).cast("double"), F.array(*[F.lit(q) for q in qs])).alias("e")).collect()[0]
-    edges = list(row["e"] or [])
-    if len(set(edges)) != len(edges):
-        raise ValueError(f"repeated quantile edges for {col}: {edges}")
-    return edges
-
-
-def bin_column(col: str | F.Column, edges: Sequence[float]) -> F.Column:
-    """Number of inner edges strictly below the value: right-closed bins, minimum in bin 0."""
-    c = F.col(col) if isinstance(col, str) else col
-    out = F.lit(0)
-    for e in edges[1:-1]:
-        out = out + F.when(c > F.lit(e), 1).otherwise(0)
-    return out.cast("int")
+    return fe.quantile_edges(df, col, bins)
+
+
+def bin_column(col: str, edges: Sequence[float]):
+    return fe.bin_index(col, edges)
 
 
 def stratified_split(df: DataFrame, keys: Sequence[str], stratum: str, test_share: float, seed: int) -> DataFrame:

@@ -188,3 +188,17 @@ def test_lasso_satisfies_optimality_conditions():
             assert grad[j] == pytest.approx(alpha * math.copysign(1, b[j]), abs=1e-8)
         else:
             assert abs(grad[j]) <= alpha + 1e-8
+
+
+def test_distributed_quantiles_match_exact_percentile(spark):
+    from mixwright.operators.quantiles import exact_quantiles
+    # Made-up values with repeats, negatives, zeros and a hot value.
+    vals = [(-5.5,), (0.0,), (0.0,), (3.25,), (3.25,), (1e6,), (2.0,), (None,)] + [(7.0,)] * 50 + \
+        [(float(i) / 7,) for i in range(200)]
+    df = spark.createDataFrame([("a",) + v for v in vals] + [("b", 1.0), ("b", 2.0)], "g string, x double")
+    qs = [0.0, 0.002, 0.1, 0.25, 0.5, 0.9, 0.998, 1.0]
+    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, "x", qs, ["g"]).collect()}
+    ref = df.groupBy("g").agg(F.percentile("x", F.array(*[F.lit(q) for q in qs])).alias("p")).collect()
+    for r in ref:
+        for q, v in zip(qs, r["p"]):
+            assert got[(r["g"], q)] == pytest.approx(v, rel=1e-12, abs=1e-12)
