@@ -462,7 +462,7 @@ def mix_bayesian_refresh(spark: SparkSession, data_dir: str, cut: str = "2019-01
     d2 = d.where(F.col("y").isNotNull()).select(
         "y", *[F.coalesce(fe.minmax_expr(t, *stats[t]), F.lit(0.0)).alias(t) for t in terms])
     mom = linear.raw_moments_by(d2, None, "y", terms)[None]
-    base.unpersist()
+    d.unpersist()
     group_avg = {}
     for t in terms:
         vals = [eff[t] for eff in coefs.group.values() if t in eff]
