@@ -244,3 +244,19 @@ def mix_attribution_job(spark: SparkSession, data_dir: str, out_dir: str | None
     write_parquet(curves_table(rows, spend, pairs, coefs, panel), f"{out}/response_curves")
     write_parquet(rollup_contributions(rows), f"{out}/rollup")
     return spark.read.parquet(f"{out}/rollup")
+
+
+SPEND_BY_PERIOD_SQL = """
+WITH l AS (
+  SELECT * FROM mix_spend UNPIVOT INCLUDE NULLS (spend FOR channel IN
+    (tv_national, tv_local, radio, digital_display, digital_video, social, print, search))
+), p AS (
+  SELECT 'month' AS level, CAST(year(week_start) AS VARCHAR) || '-' || CAST(month(week_start) AS VARCHAR) AS period,
+         channel, spend FROM l
+  UNION ALL SELECT 'quarter', CAST(year(week_start) AS VARCHAR) || '-Q' || CAST(quarter(week_start) AS VARCHAR),
+         channel, spend FROM l
+  UNION ALL SELECT 'year', CAST(year(week_start) AS VARCHAR), channel, spend FROM l
+  UNION ALL SELECT 'overall', 'overall', channel, spend FROM l
+)
+SELECT level, period, channel, coalesce(sum(spend), 0) AS spend FROM p GROUP BY ALL
+"""

@@ -219,3 +219,15 @@ def time_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                      prof.safe_corr("y", "y_prev").alias("acf1"))
     return shape.join(fit, "market_id", "left").select(
         "market_id", "first_week", "last_week", "n_rows", "n_weeks", "gaps", "repeated_weeks", "slope", "acf1")
+
+
+PERCENTILE_TABLE_SQL = f"""
+WITH l AS (
+  SELECT 'sales_dollars_value' AS column_name, CAST(sales_dollars_value AS DOUBLE) AS v FROM pos_sales
+  UNION ALL SELECT 'sales_units_value', CAST(sales_units_value AS DOUBLE) FROM pos_sales
+  UNION ALL SELECT 'sales_lbs_value', CAST(sales_lbs_value AS DOUBLE) FROM pos_sales
+), a AS (
+  SELECT column_name, quantile_cont(v, CAST({list(TAIL_LEVELS)} AS DOUBLE[])) AS vals FROM l WHERE v IS NOT NULL GROUP BY column_name
+)
+SELECT column_name, unnest(CAST({list(TAIL_LEVELS)} AS DOUBLE[])) AS q, unnest(vals) AS value FROM a
+"""

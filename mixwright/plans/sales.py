@@ -561,3 +561,72 @@ def approx_distinct_stores(spark: SparkSession, data_dir: str, lg_k: int = 12) -
     j = pw.join(themes, "product_id")
     return j.groupBy("theme_id", "week_start").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sk")).alias("stores"), F.sum("lines").cast("bigint").alias("lines"))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+CLEAN_POS_SALES_SQL = """
+SELECT CAST(try_strptime(CAST(system_calendar_key_n AS VARCHAR), '%Y%m%d') AS DATE) AS date,
+       store_id, product_id, sales_dollars_value, sales_units_value, sales_lbs_value, load_ts
+FROM pos_sales
+WHERE regexp_full_match(CAST(system_calendar_key_n AS VARCHAR), '[0-9]{8}')
+  AND try_strptime(CAST(system_calendar_key_n AS VARCHAR), '%Y%m%d') IS NOT NULL
+"""
+
+CLEAN_THEME_PRODUCT_SQL = """
+SELECT product_id, claim_id AS theme_id, source_order FROM theme_product
+"""
+
+WEEKLY_SOCIAL_POSTS_SQL = """
+WITH p AS (
+  SELECT theme_id, total_post,
+         CASE WHEN regexp_full_match(published_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   THEN try_strptime(published_date, '%Y-%m-%d')
+              WHEN regexp_full_match(published_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                   THEN try_strptime(published_date, '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM social_posts
+), d AS (
+  SELECT DISTINCT theme_id, ts, total_post FROM p
+  WHERE ts IS NOT NULL AND theme_id IS NOT NULL AND total_post IS NOT NULL
+)
+SELECT theme_id, CAST(date_trunc('week', ts) AS DATE) AS week_start, CAST(sum(total_post) AS BIGINT) AS total_post
+FROM d GROUP BY ALL
+"""
+
+WEEKLY_SEARCH_VOLUME_SQL = """
+WITH d AS (
+  SELECT DISTINCT claim_id AS theme_id, CAST(try_strptime(date, '%d-%m-%Y') AS DATE) AS d,
+         lower(trim(platform)) AS platform, search_volume
+  FROM search_volume WHERE NOT (year_new = 2016 AND week_number = 53)
+)
+SELECT theme_id, platform, CAST(date_trunc('week', d) AS DATE) AS week_start,
+       CAST(coalesce(sum(search_volume), 0) AS BIGINT) AS search_volume
+FROM d WHERE platform <> '' AND d IS NOT NULL GROUP BY ALL
+"""
+
+RESOLVE_PRODUCT_THEME_SQL = """
+SELECT product_id, arg_max(claim_id, source_order) AS theme_id
+FROM theme_product WHERE claim_id IS NOT NULL GROUP BY product_id
+"""
+
+THEME_KEY_OVERLAP_SQL = """
+WITH k AS (
+  SELECT DISTINCT 'theme_list' AS src, claim_id AS k FROM theme_list WHERE claim_id IS NOT NULL
+  UNION ALL SELECT DISTINCT 'theme_product', claim_id FROM theme_product WHERE claim_id IS NOT NULL
+  UNION ALL SELECT DISTINCT 'social_posts', theme_id FROM social_posts WHERE theme_id IS NOT NULL
+  UNION ALL SELECT DISTINCT 'search_volume', claim_id FROM search_volume WHERE claim_id IS NOT NULL
+), names AS (
+  SELECT * FROM (VALUES ('theme_list'), ('theme_product'), ('social_posts'), ('search_volume')) v(name)
+), pairs AS (
+  SELECT a.name AS source_a, b.name AS source_b FROM names a, names b WHERE a.name <> b.name
+), keys AS (SELECT DISTINCT k FROM k)
+SELECT p.source_a, p.source_b,
+       count(*) FILTER (WHERE ka.k IS NOT NULL AND kb.k IS NULL) AS only_a,
+       count(*) FILTER (WHERE kb.k IS NOT NULL AND ka.k IS NULL) AS only_b,
+       count(*) FILTER (WHERE ka.k IS NOT NULL AND kb.k IS NOT NULL) AS both,
+       count(*) FILTER (WHERE ka.k IS NOT NULL OR kb.k IS NOT NULL) AS either
+FROM pairs p CROSS JOIN keys u
+LEFT JOIN k ka ON ka.src = p.source_a AND ka.k = u.k
+LEFT JOIN k kb ON kb.src = p.source_b AND kb.k = u.k
+GROUP BY p.source_a, p.source_b
+"""

@@ -157,3 +157,31 @@ def pos_sales_stream_weekly(spark: SparkSession, data_dir: str, run_id: str | No
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(weekly_dir).select(WEEK, "product_id", "units", "dollars", "lbs", "lines")
+
+
+# Reference SQL: the current state (latest load per day, store and product) and its
+# weekly totals, computed in one pass over the whole table.
+CURRENT_STATE_SQL_BODY = """
+WITH c AS (
+  SELECT CAST(try_strptime(CAST(system_calendar_key_n AS VARCHAR), '%Y%m%d') AS DATE) AS date, *
+  FROM pos_sales
+  WHERE regexp_full_match(CAST(system_calendar_key_n AS VARCHAR), '[0-9]{8}')
+    AND try_strptime(CAST(system_calendar_key_n AS VARCHAR), '%Y%m%d') IS NOT NULL
+), s AS (
+  SELECT date, store_id, product_id, sales_dollars_value, sales_units_value, sales_lbs_value, load_ts
+  FROM c
+  QUALIFY row_number() OVER (PARTITION BY date, store_id, product_id
+                             ORDER BY load_ts DESC, sales_dollars_value DESC NULLS LAST,
+                                      sales_units_value DESC NULLS LAST, sales_lbs_value DESC NULLS LAST) = 1
+)
+"""
+
+POS_SALES_UPSERT_SQL = CURRENT_STATE_SQL_BODY + "SELECT * FROM s"
+
+POS_SALES_STREAM_WEEKLY_SQL = CURRENT_STATE_SQL_BODY + """
+SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, product_id,
+       CAST(coalesce(sum(sales_units_value), 0) AS BIGINT) AS units,
+       coalesce(sum(sales_dollars_value), 0) AS dollars, coalesce(sum(sales_lbs_value), 0) AS lbs,
+       count(*) AS lines
+FROM s GROUP BY ALL
+"""
