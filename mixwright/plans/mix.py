@@ -22,6 +22,7 @@ from mixwright.operators import profile as prof
 from mixwright.operators import series
 from mixwright.plans.panel import (
     CHANNELS,
+    panel_sql_ctes,
     KEYS,
     SCALED_DRIVERS,
     _fmt,
@@ -165,6 +166,18 @@ def quantile_bins(spark: SparkSession, data_dir: str, bins: int = 5) -> DataFram
     return p.select(*KEYS, "units", b.alias("bin"), lo.alias("lower"), hi.alias("upper"))
 
 
+QUANTILE_BINS_SQL = "WITH " + panel_sql_ctes() + """, y AS (
+  SELECT market_id, week_start, units FROM panel WHERE units IS NOT NULL AND NOT isnan(units) AND NOT isinf(units)
+), e AS (
+  SELECT quantile_cont(units, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS q FROM y
+), b AS (
+  SELECT y.*, CAST((units > q[2])::INT + (units > q[3])::INT + (units > q[4])::INT + (units > q[5])::INT AS INTEGER)
+         AS bin, q FROM y, e
+)
+SELECT market_id, week_start, units, bin, q[bin + 1] AS lower, q[bin + 2] AS upper FROM b
+"""
+
+
 def _split_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(panel_by_week(spark, data_dir))
 
@@ -178,6 +191,20 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select(*KEYS, F.inline(arr))
 
 
+MINMAX_SCALE_SQL = "WITH " + panel_sql_ctes() + """, l AS (
+  SELECT market_id, week_start, split, column_name,
+         CASE WHEN isnan(x) OR isinf(x) THEN NULL ELSE x END AS x
+  FROM split_panel UNPIVOT INCLUDE NULLS (x FOR column_name IN
+    (tv, radio, digital, social, print, search, avg_price, competitor_price, acv_distribution))
+), s AS (
+  SELECT column_name, min(x) AS lo, max(x) AS hi FROM l WHERE split = 'train' GROUP BY column_name
+)
+SELECT market_id, week_start, l.column_name,
+       CASE WHEN x IS NULL THEN NULL WHEN hi = lo THEN 0.0 ELSE (x - lo) / (hi - lo) END AS value
+FROM l JOIN s USING (column_name)
+"""
+
+
 def one_hot_encode(spark: SparkSession, data_dir: str, drop: str | None = None) -> DataFrame:
     """One 0/1 column per region, all zeros for a missing region."""
     p = panel_by_week(spark, data_dir)
@@ -199,6 +226,26 @@ def target_encode(spark: SparkSession, data_dir: str, m: float = 10.0) -> DataFr
     return j.select(*KEYS, enc.alias("encoded"))
 
 
+TARGET_ENCODE_SQL = "WITH " + panel_sql_ctes() + """, t AS (
+  SELECT market_id, units AS y FROM split_panel
+  WHERE split = 'train' AND units IS NOT NULL AND NOT isnan(units) AND NOT isinf(units)
+), prior AS (SELECT avg(y) AS prior FROM t),
+per AS (SELECT market_id, sum(y) AS s, count(*) AS n FROM t GROUP BY market_id)
+SELECT market_id, week_start, coalesce((s + 10 * prior) / (n + 10), prior) AS encoded
+FROM panel LEFT JOIN per USING (market_id) CROSS JOIN prior
+"""
+
+ONE_HOT_ENCODE_SQL = "WITH " + panel_sql_ctes() + """
+SELECT market_id, week_start,
+       coalesce(CAST(region = 'Central' AS INTEGER), 0) AS region_central,
+       coalesce(CAST(region = 'East' AS INTEGER), 0) AS region_east,
+       coalesce(CAST(region = 'North' AS INTEGER), 0) AS region_north,
+       coalesce(CAST(region = 'South' AS INTEGER), 0) AS region_south,
+       coalesce(CAST(region = 'West' AS INTEGER), 0) AS region_west
+FROM panel
+"""
+
+
 def level_encode(spark: SparkSession, data_dir: str, min_share: float = 0.05, dominant_share: float = 0.5) -> DataFrame:
     """Per level of the cleaned search platform: share, grouped level (levels rarer than
     ``min_share`` become 'other'), integer label by descending frequency, and whether the
@@ -229,6 +276,18 @@ def impute_statistic(spark: SparkSession, data_dir: str, strategy: str = "mean")
     return p.select(*KEYS, F.inline(arr))
 
 
+IMPUTE_STATISTIC_SQL = "WITH " + panel_sql_ctes() + """, l AS (
+  SELECT market_id, week_start, split, column_name,
+         CASE WHEN isnan(x) OR isinf(x) THEN NULL ELSE x END AS x
+  FROM split_panel UNPIVOT INCLUDE NULLS (x FOR column_name IN
+    (tv, radio, digital, social, print, search, avg_price, competitor_price))
+), s AS (
+  SELECT column_name, avg(x) AS m FROM l WHERE split = 'train' GROUP BY column_name
+)
+SELECT market_id, week_start, l.column_name, coalesce(x, m) AS value FROM l JOIN s USING (column_name)
+"""
+
+
 def woe_binning(spark: SparkSession, data_dir: str, bins: int = 5) -> DataFrame:
     """Quantile bins of price and distribution replaced by their weight of evidence for
     out-of-stock weeks; missing values form bin -1."""

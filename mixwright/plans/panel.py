@@ -139,3 +139,30 @@ def with_split(panel: DataFrame, share: float = TEST_SHARE, time_col: str = "wee
     cut = holdout_cutoff(panel, share, time_col)
     return panel.crossJoin(F.broadcast(cut)).withColumn(
         "split", F.when(F.col(time_col) >= F.col("cutoff"), "test").otherwise("train")).drop("cutoff")
+
+
+def panel_sql_ctes() -> str:
+    """SQL common table expressions for the panel with one row per market-week (the same
+    resolution as ``panel_by_week``) and its test-week cut-off; used by reference SQL."""
+    cols = ["region", "units", "sales_dollars", "tv", "radio", "digital", "social", "print", "search",
+            "avg_price", "competitor_price", "acv_distribution", "holiday", "oos_flag"]
+    floats = {"units", "sales_dollars", "tv", "radio", "digital", "social", "print", "search", "avg_price",
+              "competitor_price", "acv_distribution"}
+    filled = " + ".join(
+        f"(CASE WHEN {c} IS NULL OR isnan({c}) OR isinf({c}) THEN 0 ELSE 1 END)" if c in floats
+        else f"(CASE WHEN {c} IS NULL THEN 0 ELSE 1 END)" for c in cols)
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["region", "units", "sales_dollars", "tv", "radio", "digital",
+                                                        "social", "print", "search", "avg_price", "competitor_price",
+                                                        "acv_distribution", "holiday", "oos_flag"])
+    return f"""
+panel AS (
+  SELECT * FROM mix_panel
+  QUALIFY row_number() OVER (PARTITION BY market_id, week_start ORDER BY ({filled}) DESC, {order}) = 1
+), weeks AS (
+  SELECT week_start, row_number() OVER (ORDER BY week_start DESC) AS rk, count(*) OVER () AS nw
+  FROM (SELECT DISTINCT week_start FROM panel)
+), cut AS (
+  SELECT min(week_start) AS cutoff FROM weeks WHERE rk <= ceil(nw * {TEST_SHARE})
+), split_panel AS (
+  SELECT panel.*, CASE WHEN week_start >= cutoff THEN 'test' ELSE 'train' END AS split FROM panel, cut
+)"""
