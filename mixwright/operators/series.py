@@ -137,20 +137,24 @@ def _q(name: str) -> str:
 
 
 def seasonal_decompose(df: DataFrame, keys: Sequence[str], order: str, value: str, period: int = 12,
-                       min_cycles: int = 2) -> DataFrame:
+                       min_cycles: int = 2, keep_missing: bool = False) -> DataFrame:
     """Additive decomposition of each series (rows with a non-null value, in ``order``).
 
     trend: centred moving average over ``period + 1`` rows with half weight on both ends
     (even period), null for the first and last ``period / 2`` rows. seasonal: mean
     detrended value per phase (position mod period), centred so the phase means average
     to 0. resid = value - trend - seasonal. Series shorter than ``min_cycles`` periods
-    get nulls. Adds columns trend, seasonal, resid.
+    get nulls. Adds columns trend, seasonal, resid. With ``keep_missing`` rows whose
+    value is null stay in the output with null components; otherwise they are dropped.
     """
     half = period // 2
-    d = df.where(F.col(value).isNotNull())
-    w = series_window(keys, order)
+    d = df.withColumn("_nn", F.col(value).isNotNull())
+    if not keep_missing:
+        d = d.where("_nn")
+    part = [*keys, "_nn"]
+    w = Window.partitionBy(*part).orderBy(order)
     pos = F.row_number().over(w) - 1
-    n = F.count("*").over(Window.partitionBy(*keys))
+    n = F.count("*").over(Window.partitionBy(*part))
     y = F.col(value).cast("double")
     if period % 2 == 0:
         inner = F.sum(y).over(w.rowsBetween(-half, half))
@@ -159,17 +163,16 @@ def seasonal_decompose(df: DataFrame, keys: Sequence[str], order: str, value: st
     else:
         ma = F.avg(y).over(w.rowsBetween(-half, half))
     d = d.select("*", pos.alias("_pos"), n.alias("_n"), ma.alias("_ma"))
-    d = d.withColumn("trend", F.when((F.col("_pos") >= half) & (F.col("_pos") < F.col("_n") - half)
-                                     & (F.col("_n") >= min_cycles * period), F.col("_ma")))
-    phase = F.col("_pos") % period
-    d = d.withColumn("_phase", phase)
-    pavg = F.avg(y - F.col("trend")).over(Window.partitionBy(*keys, "_phase"))
+    ok = F.col("_nn") & (F.col("_n") >= min_cycles * period)
+    d = d.withColumn("trend", F.when(ok & (F.col("_pos") >= half) & (F.col("_pos") < F.col("_n") - half),
+                                     F.col("_ma")))
+    d = d.withColumn("_phase", F.col("_pos") % period)
+    pavg = F.avg(y - F.col("trend")).over(Window.partitionBy(*part, "_phase"))
     d = d.withColumn("_pavg", pavg)
     # Mean of the phase means: each phase's mean weighted once (not by its row count).
-    first_of_phase = F.row_number().over(Window.partitionBy(*keys, "_phase").orderBy(order)) == 1
+    first_of_phase = F.row_number().over(Window.partitionBy(*part, "_phase").orderBy(order)) == 1
     d = d.withColumn("_pm", F.when(first_of_phase, F.col("_pavg")))
-    center = F.avg("_pm").over(Window.partitionBy(*keys))
-    seasonal = F.when(F.col("_n") >= min_cycles * period, F.col("_pavg") - center)
-    d = d.withColumn("seasonal", seasonal)
+    center = F.avg("_pm").over(Window.partitionBy(*part))
+    d = d.withColumn("seasonal", F.when(ok, F.col("_pavg") - center))
     d = d.withColumn("resid", y - F.col("trend") - F.col("seasonal"))
-    return d.drop("_pos", "_n", "_ma", "_phase", "_pavg", "_pm")
+    return d.drop("_nn", "_pos", "_n", "_ma", "_phase", "_pavg", "_pm")

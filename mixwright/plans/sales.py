@@ -168,10 +168,9 @@ def vendor_week_features(sales: DataFrame, vendors: DataFrame, themes: DataFrame
     tvw = j.groupBy("theme_id", "week_start", "vendor").agg(
         F.sum("units").alias("units"), F.sum("lbs_per_dollar").alias("lbs_per_dollar"),
         F.sum("dollars").alias("dollars"))
-    seas = series.seasonal_decompose(tvw.select("theme_id", "vendor", "week_start", "dollars"),
-                                     ["theme_id", "vendor"], "week_start", "dollars", 12)
-    tvw = tvw.join(seas.select("theme_id", "vendor", "week_start", "seasonal"),
-                   ["theme_id", "vendor", "week_start"], "left")
+    # The decomposition keeps every vendor-week (weeks without dollars get no seasonal
+    # value), so the pre-aggregated sales feed one branch of the plan, not two.
+    tvw = series.seasonal_decompose(tvw, ["theme_id", "vendor"], "week_start", "dollars", 12, keep_missing=True)
     aggs = []
     for vend in VENDORS:
         s = cl.slug(vend)
