@@ -28,9 +28,13 @@ def clean_names(df: DataFrame, renames: Mapping[str, str] | None = None) -> Data
 
 
 def parse_yyyymmdd(key: str | Column) -> Column:
-    """A yyyyMMdd number or text as a date; null unless exactly 8 digits forming a real date."""
-    s = (F.col(key) if isinstance(key, str) else key).cast("string")
-    return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd"))
+    """A yyyyMMdd calendar key (integer) as a date; null unless it has exactly 8 digits
+    forming a real date. Pure integer arithmetic, so it stays in generated code."""
+    k = (F.col(key) if isinstance(key, str) else key).cast("long")
+    y, m, d = F.floor(k / 10000).cast("int"), (F.floor(k / 100) % 100).cast("int"), (k % 100).cast("int")
+    shape_ok = (k >= 10_000_000) & (k <= 99_999_999) & (m >= 1) & (m <= 12) & (d >= 1)
+    month_days = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
+    return F.when(shape_ok, F.when(d <= month_days, F.make_date(y, m, d)))
 
 
 def parse_date_formats(text: str | Column, formats: Sequence[str]) -> Column:

@@ -145,14 +145,27 @@ def duplicate_columns(df: DataFrame) -> DataFrame:
 
 
 def health_summary(df: DataFrame) -> DataFrame:
-    """One row: size, type mix, missing cells, repeated rows and repeated columns."""
-    fams = [_family(f.dataType) for f in df.schema.fields]
-    miss = sum((F.count_if(is_missing(F.col(f"`{f.name}`"), f.dataType)) for f in df.schema.fields), F.lit(0))
-    pairs = duplicate_column_pairs(df)
-    dup_cols = len({b for _, b in pairs})
-    stats = df.agg(F.count("*").alias("n_rows"), miss.cast("bigint").alias("missing_cells"))
+    """One row: size, type mix, missing cells, repeated rows and repeated columns.
+
+    Missing cells and column equality come from one aggregate over the table; repeated
+    rows from one distinct count; both branches run in the same job.
+    """
+    fields = df.schema.fields
+    fams = [_family(f.dataType) for f in fields]
+    miss = sum((F.count_if(is_missing(F.col(f"`{f.name}`"), f.dataType)) for f in fields), F.lit(0))
+    names = [f.name for f in fields]
+    # A column repeats an earlier one when it equals (null-safe) any earlier same-type column on every row.
+    repeats = []
+    for j, b in enumerate(names):
+        earlier = [a for a in names[:j] if df.schema[a].dataType == df.schema[b].dataType]
+        if earlier:
+            eq = [F.coalesce(F.bool_and(F.col(f"`{a}`").eqNullSafe(F.col(f"`{b}`"))), F.lit(True)) for a in earlier]
+            repeats.append((F.greatest(*eq) if len(eq) > 1 else eq[0]).cast("int"))
+    dup = sum(repeats, F.lit(0)) if repeats else F.lit(0)
+    stats = df.agg(F.count("*").alias("n_rows"), miss.cast("bigint").alias("missing_cells"),
+                   dup.cast("int").alias("duplicate_columns"))
     n_distinct = df.distinct().agg(F.count("*").alias("_d"))
-    n_cols = len(df.columns)
+    n_cols = len(fields)
     j = stats.crossJoin(n_distinct)
     return j.select(
         "n_rows", F.lit(n_cols).cast("int").alias("n_columns"),
@@ -164,7 +177,7 @@ def health_summary(df: DataFrame) -> DataFrame:
         (F.lit(100.0) * F.col("missing_cells") / (F.col("n_rows") * n_cols)).alias("missing_pct"),
         (F.col("n_rows") - F.col("_d")).alias("duplicate_rows"),
         (F.lit(100.0) * (F.col("n_rows") - F.col("_d")) / F.col("n_rows")).alias("duplicate_rows_pct"),
-        F.lit(dup_cols).cast("int").alias("duplicate_columns"))
+        "duplicate_columns")
 
 
 def missing_summary(df: DataFrame) -> DataFrame:

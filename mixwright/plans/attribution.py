@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mixwright.functions.columns import month_label, quarter_label, safe_div, year_label
 from mixwright.operators import attribution as attr
 from mixwright.plans.panel import BASE_VARS, CHANNELS, KEYS, driver_table, panel_by_week, panel_rows
-from mixwright.session import job_dir
+from mixwright.session import cut_lineage, job_dir
 from mixwright.sources.tables import read_table, write_parquet
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,9 @@ def baseline_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift of predicted units over a baseline scenario, split among drivers with rules."""
-    drivers = _drivers(spark, data_dir)
+    # The driver table feeds two passes (baseline statistics, then the split); a reliable
+    # checkpoint computes it once and cuts the lineage.
+    drivers = cut_lineage(_drivers(spark, data_dir))
     coefs = _coefs(spark, data_dir)
     vals = attr.baseline_values(drivers, _rules(spark, data_dir)).collect()
     baselines = {r["parameter"]: (r["rule"], r["baseline"]) for r in vals}

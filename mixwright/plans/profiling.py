@@ -231,3 +231,29 @@ WITH l AS (
 )
 SELECT column_name, unnest(CAST({list(TAIL_LEVELS)} AS DOUBLE[])) AS q, unnest(vals) AS value FROM a
 """
+
+
+HEALTH_SUMMARY_SQL = """
+WITH s AS (
+  SELECT count(*) AS n_rows,
+         count_if(system_calendar_key_n IS NULL) + count_if(store_id IS NULL) + count_if(product_id IS NULL)
+         + count_if(sales_dollars_value IS NULL OR isnan(sales_dollars_value) OR isinf(sales_dollars_value))
+         + count_if(sales_units_value IS NULL)
+         + count_if(sales_lbs_value IS NULL OR isnan(sales_lbs_value) OR isinf(sales_lbs_value))
+         + count_if(load_ts IS NULL) AS missing_cells,
+         CAST(coalesce(bool_and(store_id IS NOT DISTINCT FROM system_calendar_key_n), true) AS INT)
+         + CAST(coalesce(bool_and(product_id IS NOT DISTINCT FROM system_calendar_key_n), true)
+                OR coalesce(bool_and(product_id IS NOT DISTINCT FROM store_id), true) AS INT)
+         + CAST(coalesce(bool_and(sales_units_value IS NOT DISTINCT FROM system_calendar_key_n), true)
+                OR coalesce(bool_and(sales_units_value IS NOT DISTINCT FROM store_id), true)
+                OR coalesce(bool_and(sales_units_value IS NOT DISTINCT FROM product_id), true) AS INT)
+         + CAST(coalesce(bool_and(sales_lbs_value IS NOT DISTINCT FROM sales_dollars_value), true) AS INT)
+         AS duplicate_columns
+  FROM pos_sales
+), d AS (SELECT count(*) AS nd FROM (SELECT DISTINCT * FROM pos_sales))
+SELECT n_rows, 7 AS n_columns, 6 AS numeric_columns, 0 AS string_columns, 1 AS datetime_columns,
+       0 AS boolean_columns, CAST(missing_cells AS BIGINT) AS missing_cells,
+       100.0 * missing_cells / (n_rows * 7) AS missing_pct, n_rows - nd AS duplicate_rows,
+       100.0 * (n_rows - nd) / n_rows AS duplicate_rows_pct, duplicate_columns
+FROM s, d
+"""

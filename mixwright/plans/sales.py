@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import math
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -391,15 +392,21 @@ def sales_modelling_job(spark: SparkSession, data_dir: str, seed: int = 42, run_
     out = job_dir(spark, "sales_modelling_job", run_id)
     raw = read_pos_sales(spark, data_dir)
     good, bad = split_pos_sales(raw)
-    _stage(spark, f"{out}/quarantine", lambda: bad)
-    sales = _stage(spark, f"{out}/sales_clean", lambda: good)
-    vendors = _stage(spark, f"{out}/vendor_clean", lambda: vendor_frame(read_table(spark, data_dir, "product_vendor")))
-    _stage(spark, f"{out}/theme_clean", lambda: theme_list_frame(read_table(spark, data_dir, "theme_list")))
-    tp = _stage(spark, f"{out}/theme_product_clean",
-                lambda: theme_product_frame(read_table(spark, data_dir, "theme_product")))
-    social = _stage(spark, f"{out}/social_weekly", lambda: weekly_social_frame(read_table(spark, data_dir, "social_posts")))
-    search = _stage(spark, f"{out}/search_weekly",
-                    lambda: weekly_search_frame(read_table(spark, data_dir, "search_volume")))
+    cleaning = {
+        "quarantine": lambda: bad,
+        "sales_clean": lambda: good,
+        "vendor_clean": lambda: vendor_frame(read_table(spark, data_dir, "product_vendor")),
+        "theme_clean": lambda: theme_list_frame(read_table(spark, data_dir, "theme_list")),
+        "theme_product_clean": lambda: theme_product_frame(read_table(spark, data_dir, "theme_product")),
+        "social_weekly": lambda: weekly_social_frame(read_table(spark, data_dir, "social_posts")),
+        "search_weekly": lambda: weekly_search_frame(read_table(spark, data_dir, "search_volume")),
+    }
+    # The cleaning stages are independent: submit them as concurrent Spark jobs. Any
+    # failure propagates and stops the job before the next stage.
+    with ThreadPoolExecutor(max_workers=len(cleaning)) as pool:
+        done = dict(zip(cleaning, pool.map(lambda kv: _stage(spark, f"{out}/{kv[0]}", kv[1]), cleaning.items())))
+    sales, vendors, tp = done["sales_clean"], done["vendor_clean"], done["theme_product_clean"]
+    social, search = done["social_weekly"], done["search_weekly"]
     raw_tp = tp.select("product_id", F.col("theme_id").alias("claim_id"), "source_order")
     feats = _stage(spark, f"{out}/features", lambda: theme_week_frame(sales, vendors, raw_tp, social, search))
     split = _stage(spark, f"{out}/split", lambda: split_frame(feats, seed))
