@@ -49,26 +49,21 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], group: Seque
     wg = Window.partitionBy(*g).orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
     buckets = buckets.withColumn("hi", F.sum("bw").over(wg)).withColumn("lo", F.col("hi") - F.col("bw")) \
         .withColumn("n", F.sum("bw").over(Window.partitionBy(*g)))
+    # Each bucket row lists the requested ranks that fall inside it.
     qarr = F.array(*[F.lit(float(q)) for q in qs])
-    totals = buckets.select(*g, "n").distinct()
-    targets = totals.select(*g, "n", F.explode(qarr).alias("q")).withColumn(
-        "pos", (F.col("n") - 1).cast("double") * F.col("q"))
-    ranks = targets.select(*g, "q", "pos", F.explode(F.array(F.floor("pos"), F.ceil("pos"))).alias("r")) \
-        .withColumn("r", F.col("r").cast("long"))
-    # Both sides are small: ranks (groups x levels x 2) and occupied buckets.
-    bk = buckets.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(g)], F.col("b").alias("_b"),
-                        F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
-    cond = [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(g)] + \
-        [F.col("r") >= F.col("_lo"), F.col("r") < F.col("_hi")]
-    hit = ranks.join(bk, cond).select(*g, "q", "pos", "r", F.col("_b").alias("b"), F.col("_lo").alias("lo"))
+    hit = (buckets.select(*g, "b", "lo", "hi", "n", F.explode(qarr).alias("q"))
+           .withColumn("pos", (F.col("n") - 1).cast("double") * F.col("q"))
+           .withColumn("r", F.explode(F.array(F.floor("pos").cast("long"), F.ceil("pos").cast("long"))))
+           .where((F.col("r") >= F.col("lo")) & (F.col("r") < F.col("hi")))
+           .select(*g, "b", "lo", "q", "pos", "r"))
     wanted = hit.select(*g, "b", "lo").distinct()
     cand = counts.join(F.broadcast(wanted), [*g, "b"])
     wb = Window.partitionBy(*g, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     cand = cand.withColumn("c_hi", F.col("lo") + F.sum("w").over(wb)).withColumn("c_lo", F.col("c_hi") - F.col("w"))
     cd = cand.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(g)], F.col("b").alias("_b"), "v", "c_lo", "c_hi")
-    cond2 = [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(g)] + \
+    cond = [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(g)] + \
         [F.col("b") == F.col("_b"), F.col("r") >= F.col("c_lo"), F.col("r") < F.col("c_hi")]
-    at = hit.join(cd, cond2).select(*g, "q", "pos", "r", "v")
+    at = hit.join(cd, cond).select(*g, "q", "pos", "r", "v")
     out = at.groupBy(*g, "q", "pos").agg(F.min_by("v", "r").alias("v0"), F.max_by("v", "r").alias("v1"),
                                          F.min("r").alias("r0"))
     return out.select(*g, "q", (F.col("v0") + (F.col("pos") - F.col("r0")) * (F.col("v1") - F.col("v0"))).alias("value"))

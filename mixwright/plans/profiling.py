@@ -257,3 +257,168 @@ SELECT n_rows, 7 AS n_columns, 6 AS numeric_columns, 0 AS string_columns, 1 AS d
        100.0 * (n_rows - nd) / n_rows AS duplicate_rows_pct, duplicate_columns
 FROM s, d
 """
+
+
+# ----------------------------------------------------------------------------- reference SQL for panel profiles
+
+PANEL_FLOATS = ("units", "sales_dollars", "tv", "radio", "digital", "social", "print", "search", "avg_price",
+                "competitor_price", "acv_distribution")
+PANEL_NUMERIC = PANEL_FLOATS + ("holiday", "oos_flag")
+
+
+def _fin(c: str) -> str:
+    return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) OR isinf(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+
+
+def _long_sql(source: str, cols, keep: str) -> str:
+    """Rows of ``source`` turned long: (keep..., column_name, x) with non-finite values as null."""
+    parts = [f"SELECT {keep}, '{c}' AS column_name, {_fin(c)} AS x FROM {source}" for c in cols]
+    return "\n  UNION ALL ".join(parts)
+
+
+NUMERIC_PROFILE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM mix_panel),
+g AS (SELECT 'all' AS grp, * FROM d UNION ALL SELECT region AS grp, * FROM d),
+l AS ({_long_sql("g", PANEL_NUMERIC, "grp, week_start")})
+SELECT grp, column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS sd, min(x) AS min,
+       quantile_cont(x, 0.1) AS p10, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS median,
+       quantile_cont(x, 0.75) AS p75, quantile_cont(x, 0.9) AS p90, max(x) AS max,
+       count(*) - count(x) AS missing, (count(*) - count(x)) / count(*) AS missing_frac,
+       count_if(x = 0) AS zeros,
+       min(week_start) FILTER (WHERE x IS NOT NULL) AS first_date,
+       max(week_start) FILTER (WHERE x IS NOT NULL) AS last_date
+FROM l GROUP BY grp, column_name
+"""
+
+OUTLIER_SUMMARY_SQL = f"""
+WITH l AS ({_long_sql("mix_panel", PANEL_NUMERIC, "CAST(NULL AS INT) AS k")}),
+r AS ({"  UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS raw FROM mix_panel " for c in PANEL_NUMERIC)}),
+s AS (
+  SELECT column_name, avg(x) AS mu, stddev_samp(x) AS sd, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3
+  FROM l GROUP BY column_name
+), c AS (
+  SELECT l.column_name,
+         count_if(x < mu - 3 * sd OR x > mu + 3 * sd) AS n_sigma,
+         count_if(x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS n_iqr
+  FROM l JOIN s USING (column_name) GROUP BY l.column_name
+), i AS (SELECT column_name, count_if(isinf(raw)) AS n_infinite FROM r GROUP BY column_name)
+SELECT column_name, n_sigma, n_iqr, n_infinite FROM c JOIN i USING (column_name)
+"""
+
+CLASS_HISTOGRAM_SQL = f"""
+WITH l AS ({_long_sql("mix_panel", PANEL_FLOATS, "oos_flag")}),
+v AS (SELECT * FROM l WHERE x IS NOT NULL),
+r AS (SELECT column_name, min(x) AS lo, max(x) AS hi FROM v GROUP BY column_name),
+b AS (
+  SELECT v.column_name, oos_flag,
+         CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((x - lo) / ((hi - lo) / 10)) AS INTEGER) + 1, 10) END AS bin
+  FROM v JOIN r USING (column_name)
+), c AS (SELECT column_name, oos_flag, bin, count(*) AS n FROM b GROUP BY ALL),
+grid AS (
+  SELECT column_name, lo, hi, f.oos_flag, k.bin
+  FROM r, (VALUES (0), (1)) f(oos_flag), (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 11)) k
+)
+SELECT grid.column_name, grid.oos_flag, grid.bin, lo + (hi - lo) * (grid.bin - 1) / 10 AS lower,
+       lo + (hi - lo) * grid.bin / 10 AS upper, coalesce(c.n, 0) AS n
+FROM grid LEFT JOIN c ON c.column_name = grid.column_name AND c.oos_flag = grid.oos_flag AND c.bin = grid.bin
+"""
+
+
+def _corr_sql(x: str, y: str) -> str:
+    xm = f"CASE WHEN ({y}) IS NOT NULL THEN ({x}) END"
+    ym = f"CASE WHEN ({x}) IS NOT NULL THEN ({y}) END"
+    r = f"covar_pop({xm}, {ym}) / nullif(sqrt(var_pop({xm}) * var_pop({ym})), 0)"
+    return f"CASE WHEN ({r}) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, {r})) END"
+
+
+def _pairs_sql() -> str:
+    rows = []
+    cols = list(PANEL_NUMERIC)
+    for i, a in enumerate(cols):
+        for b in cols[i + 1:]:
+            x, y = _fin(a), _fin(b)
+            rows.append(f"SELECT '{a}' AS column_a, '{b}' AS column_b, "
+                        f"count(*) FILTER (WHERE ({x}) IS NOT NULL AND ({y}) IS NOT NULL) AS n_pairs, "
+                        f"{_corr_sql(x, y)} AS corr FROM mix_panel")
+    return "\n  UNION ALL ".join(rows)
+
+
+CORRELATION_TABLE_SQL = f"""
+WITH p AS ({_pairs_sql()})
+SELECT column_a, column_b, n_pairs, CASE WHEN n_pairs < 2 THEN NULL ELSE corr END AS corr,
+       abs(CASE WHEN n_pairs < 2 THEN NULL ELSE corr END) AS abs_corr
+FROM p
+"""
+
+TARGET_CORRELATION_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM mix_panel),
+g AS (SELECT 'all' AS grp, * FROM d UNION ALL SELECT region AS grp, * FROM d),
+l AS ({_long_sql("g", [c for c in PANEL_NUMERIC if c != "units"], "grp, " + _fin("units") + " AS y")})
+SELECT grp, column_name, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS n_pairs,
+       {_corr_sql("x", "y")} AS corr
+FROM l GROUP BY grp, column_name
+"""
+
+CORRELATION_RATIO_SQL = f"""
+WITH l AS ({_long_sql("mix_panel", PANEL_FLOATS, "region")}),
+v AS (SELECT * FROM l WHERE x IS NOT NULL),
+m AS (SELECT column_name, avg(x) AS mu FROM v GROUP BY column_name),
+b AS (SELECT column_name, region, count(*) AS n, avg(x) AS mr FROM v GROUP BY column_name, region),
+ssb AS (SELECT b.column_name, sum(n * (mr - mu) * (mr - mu)) AS ssb FROM b JOIN m USING (column_name) GROUP BY b.column_name),
+sst AS (SELECT v.column_name, sum((x - mu) * (x - mu)) AS sst FROM v JOIN m USING (column_name) GROUP BY v.column_name)
+SELECT column_name, CASE WHEN ssb = 0 THEN 0.0 ELSE sqrt(ssb / sst) END AS eta FROM ssb JOIN sst USING (column_name)
+"""
+
+SEGMENTED_PROFILE_SQL = f"""
+WITH m AS (
+  SELECT region, CAST(market_id IS NULL AS INT) + CAST(region IS NULL AS INT) + CAST(week_start IS NULL AS INT)
+         + {" + ".join(f"CAST(({_fin(c)}) IS NULL AS INT)" for c in PANEL_FLOATS)}
+         + CAST(holiday IS NULL AS INT) + CAST(oos_flag IS NULL AS INT) AS miss, units
+  FROM mix_panel
+)
+SELECT region, count(*) AS n_rows, count(*) / (SELECT count(*) FROM mix_panel) AS share,
+       sum(miss) / (count(*) * 16) AS missing_rate, avg(units) AS units_mean, stddev_samp(units) AS units_sd,
+       min(units) AS units_min, max(units) AS units_max
+FROM m GROUP BY region
+"""
+
+OUTLIER_DATES_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM mix_panel),
+g AS (SELECT 'all' AS grp, * FROM d UNION ALL SELECT region AS grp, * FROM d),
+l AS ({_long_sql("g", OUTLIER_COLUMNS, "grp, market_id, week_start")}),
+v AS (SELECT * FROM l WHERE x IS NOT NULL),
+s AS (SELECT grp, column_name, avg(x) AS mu, stddev_samp(x) AS sd FROM v GROUP BY grp, column_name)
+SELECT v.grp, v.column_name, market_id, week_start, x AS value, (x - mu) / nullif(sd, 0) AS z
+FROM v JOIN s ON v.grp = s.grp AND v.column_name = s.column_name
+WHERE abs((x - mu) / nullif(sd, 0)) > 3
+"""
+
+NORMALITY_RANKING_SQL = f"""
+WITH l AS ({_long_sql("mix_panel", PANEL_FLOATS, "CAST(NULL AS INT) AS k")}),
+v AS (SELECT * FROM l WHERE x IS NOT NULL),
+m AS (SELECT column_name, avg(x) AS mu FROM v GROUP BY column_name),
+c AS (
+  SELECT v.column_name, count(*) AS n, avg(power(x - mu, 2)) AS m2, avg(power(x - mu, 3)) AS m3,
+         avg(power(x - mu, 4)) AS m4
+  FROM v JOIN m USING (column_name) GROUP BY v.column_name
+), s AS (
+  SELECT column_name, n, CASE WHEN m2 > 0 THEN m3 / power(m2, 1.5) END AS skewness,
+         CASE WHEN m2 > 0 THEN m4 / (m2 * m2) END AS kurtosis FROM c
+), j AS (
+  SELECT *, n / 6.0 * (skewness * skewness + (kurtosis - 3) * (kurtosis - 3) / 4) AS jb FROM s
+)
+SELECT column_name, n, skewness, kurtosis, jb, exp(-jb / 2) AS p_value,
+       CAST(row_number() OVER (ORDER BY exp(-jb / 2) DESC NULLS LAST, column_name) AS INTEGER) AS rank
+FROM j
+"""
+
+BIVARIATE_SUMMARY_SQL = f"""
+WITH l AS ({_long_sql("mix_panel", PANEL_FLOATS, "region")}),
+v AS (SELECT * FROM l WHERE x IS NOT NULL)
+SELECT region, column_name, CAST(NULL AS VARCHAR) AS level, count(*) AS n, min(x) AS min,
+       quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max
+FROM v GROUP BY region, column_name
+UNION ALL
+SELECT region, 'holiday', CAST(holiday AS VARCHAR), count(*), NULL, NULL, NULL, NULL, NULL
+FROM mix_panel GROUP BY region, holiday
+"""
