@@ -689,3 +689,53 @@ def mix_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p_ in parts[1:]:
         res = res.unionByName(p_)
     return res
+
+
+SEASONAL_INDEX_SQL = """
+WITH d AS (SELECT DISTINCT * FROM mix_panel),
+y AS (SELECT units AS y, week_start FROM d WHERE units IS NOT NULL AND NOT isnan(units) AND NOT isinf(units)),
+m AS (SELECT avg(y) AS mu FROM y)
+SELECT 'weekly' AS level, CAST(weekofyear(week_start) AS INTEGER) AS period, avg(y) / (SELECT mu FROM m) AS s_index
+FROM y GROUP BY 2
+UNION ALL
+SELECT 'monthly', CAST(month(week_start) AS INTEGER), avg(y) / (SELECT mu FROM m) FROM y GROUP BY 2
+"""
+
+LAG_SEARCH_SQL = "WITH " + panel_sql_ctes() + """, l AS (
+  SELECT market_id, week_start, CASE WHEN isnan(units) OR isinf(units) THEN NULL ELSE units END AS y, channel, x
+  FROM panel UNPIVOT INCLUDE NULLS (x FOR channel IN (tv, radio, digital, social, print, search))
+), g AS (
+  SELECT market_id, channel, y, k.lag,
+         coalesce(CASE WHEN k.lag = 0 THEN x
+                       WHEN k.lag = 1 THEN lag(x, 1) OVER w WHEN k.lag = 2 THEN lag(x, 2) OVER w
+                       WHEN k.lag = 3 THEN lag(x, 3) OVER w ELSE lag(x, 4) OVER w END, 0) AS v
+  FROM l, (SELECT CAST(range AS INTEGER) AS lag FROM range(0, 5)) k
+  WINDOW w AS (PARTITION BY market_id, channel, k.lag ORDER BY week_start)
+), c AS (
+  SELECT market_id, channel, lag,
+         CASE WHEN covar_pop(v, y) / nullif(sqrt(var_pop(v) * var_pop(y)), 0) IS NULL THEN NULL
+              ELSE greatest(-1.0, least(1.0, covar_pop(v, y) / nullif(sqrt(var_pop(v) * var_pop(y)), 0))) END AS corr
+  FROM g WHERE y IS NOT NULL GROUP BY ALL
+)
+SELECT market_id, channel, lag, corr,
+       corr IS NOT NULL AND row_number() OVER (PARTITION BY market_id, channel ORDER BY corr DESC NULLS LAST, lag) = 1
+         AS best
+FROM c
+"""
+
+SEASONAL_DECOMPOSE_SQL = "WITH " + panel_sql_ctes() + """, s AS (
+  SELECT market_id, week_start, units FROM panel WHERE units IS NOT NULL AND NOT isnan(units) AND NOT isinf(units)
+), p AS (
+  SELECT *, row_number() OVER w - 1 AS pos, count(*) OVER (PARTITION BY market_id) AS n,
+         (sum(units) OVER (w ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING)
+          - 0.5 * (lag(units, 6) OVER w + lead(units, 6) OVER w)) / 12 AS ma
+  FROM s WINDOW w AS (PARTITION BY market_id ORDER BY week_start)
+), t AS (
+  SELECT *, CASE WHEN n >= 24 AND pos >= 6 AND pos < n - 6 THEN ma END AS trend FROM p
+), ph AS (
+  SELECT market_id, pos % 12 AS phase, avg(units - trend) AS pavg FROM t GROUP BY ALL
+), c AS (SELECT market_id, avg(pavg) AS center FROM ph GROUP BY market_id)
+SELECT t.market_id, week_start, units, trend, CASE WHEN n >= 24 THEN pavg - center END AS seasonal,
+       units - trend - CASE WHEN n >= 24 THEN pavg - center END AS resid
+FROM t JOIN ph ON t.market_id = ph.market_id AND t.pos % 12 = ph.phase JOIN c ON c.market_id = t.market_id
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mixwright.functions.columns import finite_or_null
 from mixwright.operators import profile as prof
-from mixwright.plans.panel import panel_by_week, panel_rows
+from mixwright.plans.panel import panel_by_week, panel_rows, panel_sql_ctes
 from mixwright.sources.tables import read_table
 
 TARGET = "units"
@@ -422,3 +422,41 @@ UNION ALL
 SELECT region, 'holiday', CAST(holiday AS VARCHAR), count(*), NULL, NULL, NULL, NULL, NULL
 FROM mix_panel GROUP BY region, holiday
 """
+
+
+def _duplicate_columns_sql() -> str:
+    text_cols = ["vendor", "unnamed_2", "unnamed_3", "unnamed_4", "unnamed_5", "unnamed_6"]
+    parts = [f"SELECT '{a}' AS column_a, '{b}' AS column_b, {i * 10 + j} AS o, "
+             f"coalesce(bool_and({a} IS NOT DISTINCT FROM {b}), true) AS eq FROM product_vendor"
+             for i, a in enumerate(text_cols) for j, b in enumerate(text_cols) if j > i]
+    return "WITH p AS (" + "\n  UNION ALL ".join(parts) + ")\nSELECT column_a, column_b FROM p WHERE eq"
+
+
+DUPLICATE_COLUMNS_SQL = _duplicate_columns_sql()
+
+TIME_SERIES_PROFILE_SQL = "WITH " + panel_sql_ctes() + """, shape AS (
+  SELECT market_id, min(week_start) AS first_week, max(week_start) AS last_week, count(*) AS n_rows,
+         count(DISTINCT week_start) AS n_weeks
+  FROM mix_panel GROUP BY market_id
+), s AS (
+  SELECT market_id, week_start, units AS y FROM panel
+  WHERE units IS NOT NULL AND NOT isnan(units) AND NOT isinf(units)
+), x AS (
+  SELECT market_id, y, (week_start - min(week_start) OVER (PARTITION BY market_id)) / 7.0 AS x,
+         lag(y) OVER (PARTITION BY market_id ORDER BY week_start) AS yp
+  FROM s
+), fit AS (
+  SELECT market_id, regr_slope(y, x) AS slope,
+         CASE WHEN covar_pop(CASE WHEN yp IS NOT NULL THEN y END, yp)
+                   / nullif(sqrt(var_pop(CASE WHEN yp IS NOT NULL THEN y END) * var_pop(CASE WHEN y IS NOT NULL THEN yp END)), 0)
+                   IS NULL THEN NULL
+              ELSE greatest(-1.0, least(1.0, covar_pop(CASE WHEN yp IS NOT NULL THEN y END, yp)
+                   / nullif(sqrt(var_pop(CASE WHEN yp IS NOT NULL THEN y END)
+                                 * var_pop(CASE WHEN y IS NOT NULL THEN yp END)), 0))) END AS acf1
+  FROM x GROUP BY market_id
+)
+SELECT market_id, first_week, last_week, n_rows, n_weeks,
+       CAST((last_week - first_week) / 7 + 1 AS BIGINT) - n_weeks AS gaps, n_rows - n_weeks AS repeated_weeks,
+       slope, acf1
+FROM shape LEFT JOIN fit USING (market_id)
+"""

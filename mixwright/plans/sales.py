@@ -636,3 +636,35 @@ LEFT JOIN k ka ON ka.src = p.source_a AND ka.k = u.k
 LEFT JOIN k kb ON kb.src = p.source_b AND kb.k = u.k
 GROUP BY p.source_a, p.source_b
 """
+
+SALES_VENDOR_JOIN_AUDIT_SQL = """
+WITH a AS (
+  SELECT product_id FROM pos_sales
+  WHERE regexp_full_match(CAST(system_calendar_key_n AS VARCHAR), '[0-9]{8}')
+    AND try_strptime(CAST(system_calendar_key_n AS VARCHAR), '%Y%m%d') IS NOT NULL
+), b AS (
+  SELECT DISTINCT product_id,
+         CASE WHEN lower(v) = 'a' THEN 'A' WHEN lower(v) = 'b' THEN 'B' WHEN lower(v) = 'f' THEN 'F'
+              WHEN lower(v) = 'others' THEN 'Others' WHEN lower(v) = 'private label' THEN 'Private Label'
+              ELSE v END AS vendor
+  FROM (SELECT product_id, nullif(trim(regexp_replace(vendor, '\\s+', ' ', 'g')), '') AS v FROM product_vendor)
+), ka AS (SELECT product_id AS k, count(*) AS n FROM a GROUP BY 1),
+kb AS (SELECT product_id AS k, count(*) AS n FROM b GROUP BY 1)
+SELECT 'left' AS side, (SELECT count(*) FROM a) AS rows,
+       (SELECT count(*) FROM ka WHERE k IS NOT NULL) AS distinct_keys,
+       (SELECT count(*) FROM a WHERE product_id IS NULL) AS null_keys,
+       (SELECT count(*) FROM ka WHERE k IS NOT NULL AND k NOT IN (SELECT k FROM kb WHERE k IS NOT NULL)) AS unmatched_keys,
+       (SELECT coalesce(sum(n), 0) FROM ka WHERE k IS NOT NULL AND k NOT IN (SELECT k FROM kb WHERE k IS NOT NULL))
+         AS unmatched_rows,
+       true AS types_match,
+       (SELECT coalesce(sum(n), 0) FROM ka WHERE k IS NOT NULL AND k NOT IN (SELECT k FROM kb WHERE k IS NOT NULL)) > 0
+         OR (SELECT count(*) FROM a WHERE product_id IS NULL) > 0 AS warn
+UNION ALL
+SELECT 'right', (SELECT count(*) FROM b), (SELECT count(*) FROM kb WHERE k IS NOT NULL),
+       (SELECT count(*) FROM b WHERE product_id IS NULL),
+       (SELECT count(*) FROM kb WHERE k IS NOT NULL AND k NOT IN (SELECT k FROM ka WHERE k IS NOT NULL)),
+       (SELECT coalesce(sum(n), 0) FROM kb WHERE k IS NOT NULL AND k NOT IN (SELECT k FROM ka WHERE k IS NOT NULL)),
+       true,
+       (SELECT coalesce(sum(n), 0) FROM kb WHERE k IS NOT NULL AND k NOT IN (SELECT k FROM ka WHERE k IS NOT NULL)) > 0
+         OR (SELECT count(*) FROM b WHERE product_id IS NULL) > 0
+"""
