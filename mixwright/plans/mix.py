@@ -739,3 +739,98 @@ SELECT t.market_id, week_start, units, trend, CASE WHEN n >= 24 THEN pavg - cent
        units - trend - CASE WHEN n >= 24 THEN pavg - center END AS resid
 FROM t JOIN ph ON t.market_id = ph.market_id AND t.pos % 12 = ph.phase JOIN c ON c.market_id = t.market_id
 """
+
+
+def _features_sql_ctes(half_lives: Sequence[int]) -> str:
+    """SQL CTEs ``feat`` (market_id, week_start, channel, h, x, a, s, lag1) stating the
+    features by definition: adstock as the sum over earlier rows of x r^(t-s)."""
+    fills = ",\n    ".join(
+        f"coalesce(first_value({c} IGNORE NULLS) OVER wf, last_value({c} IGNORE NULLS) OVER wb) AS {c}"
+        for c in CHANNELS)
+    hs = ", ".join(f"({int(h)})" for h in half_lives)
+    return "WITH " + panel_sql_ctes() + f""", f AS (
+  SELECT market_id, week_start, row_number() OVER (PARTITION BY market_id ORDER BY week_start) - 1 AS pos,
+    {fills}
+  FROM panel
+  WINDOW wf AS (PARTITION BY market_id ORDER BY week_start ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING),
+         wb AS (PARTITION BY market_id ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), l AS (
+  SELECT * FROM f UNPIVOT INCLUDE NULLS (x FOR channel IN ({", ".join(CHANNELS)}))
+), hl AS (SELECT * FROM (VALUES {hs}) v(h)
+), ad AS (
+  SELECT t.market_id, t.week_start, t.channel, hl.h, t.x,
+         CASE WHEN t.x IS NULL THEN NULL ELSE sum(coalesce(s.x, 0) * power(0.5, (t.pos - s.pos) / hl.h)) END AS a
+  FROM l t JOIN l s ON s.market_id = t.market_id AND s.channel = t.channel AND s.pos <= t.pos CROSS JOIN hl
+  GROUP BY t.market_id, t.week_start, t.channel, hl.h, t.x
+), al AS (
+  SELECT market_id, channel, h, round_even(quantile_cont(a, 0.9), 2) AS alpha FROM ad GROUP BY ALL
+), lg AS (
+  SELECT market_id, week_start, channel,
+         CASE WHEN x IS NULL THEN NULL
+              ELSE coalesce(lag(x) OVER (PARTITION BY market_id, channel ORDER BY week_start), 0) END AS lag1
+  FROM l
+), feat AS (
+  SELECT ad.market_id, ad.week_start, ad.channel, ad.h, ad.x, ad.a,
+         al.alpha * (1 - exp(-0.01 * ad.a)) AS s, lg.lag1
+  FROM ad JOIN al USING (market_id, channel, h) JOIN lg USING (market_id, week_start, channel)
+)"""
+
+
+MIX_FEATURES_JOB_SQL = _features_sql_ctes((1, 2)) + """
+SELECT market_id, week_start, channel AS feature, x AS value FROM feat WHERE h = 1
+UNION ALL SELECT market_id, week_start, channel || '_' || CAST(h AS VARCHAR) || '_adstock', a FROM feat
+UNION ALL SELECT market_id, week_start, 'S_' || channel || '_' || CAST(h AS VARCHAR) || '_adstock', s FROM feat
+UNION ALL SELECT market_id, week_start, channel || '_lag_1', lag1 FROM feat WHERE h = 1
+"""
+
+
+def _coefficient_score_sql() -> str:
+    wide = []
+    for c in CHANNELS:
+        for h in (1, 2, 3):
+            wide.append(f"max(CASE WHEN channel = '{c}' AND h = {h} THEN s END) AS S_{c}_{h}_adstock")
+        wide.append(f"max(CASE WHEN channel = '{c}' AND h = 1 THEN lag1 END) AS {c}_lag_1")
+    wide_sql = ",\n         ".join(wide)
+    return _features_sql_ctes((1, 2, 3)) + f""", fw AS (
+  SELECT market_id, week_start, {wide_sql}
+  FROM feat GROUP BY market_id, week_start
+), idx AS (
+  SELECT CAST(weekofyear(week_start) AS INTEGER) AS wk,
+         avg(units) / (SELECT avg(units) FROM (SELECT DISTINCT * FROM mix_panel)
+                       WHERE units IS NOT NULL AND NOT isnan(units) AND NOT isinf(units)) AS s_index_weekly
+  FROM (SELECT DISTINCT * FROM mix_panel) WHERE units IS NOT NULL AND NOT isnan(units) AND NOT isinf(units)
+  GROUP BY 1
+), drv AS (
+  SELECT p.*, fw.* EXCLUDE (market_id, week_start), idx.s_index_weekly,
+         row_number() OVER (PARTITION BY p.market_id ORDER BY p.week_start) AS trend
+  FROM panel p JOIN fw USING (market_id, week_start) LEFT JOIN idx ON idx.wk = weekofyear(p.week_start)
+), coef AS (
+  SELECT CASE WHEN regexp_full_match(term_label, '(.*)_market_id\\[''(.*)''\\]')
+              THEN regexp_extract(term_label, '^(.*)_market_id\\[''(.*)''\\]$', 1) ELSE term_label END AS term,
+         CASE WHEN regexp_full_match(term_label, '(.*)_market_id\\[''(.*)''\\]')
+              THEN regexp_extract(term_label, '^(.*)_market_id\\[''(.*)''\\]$', 2) END AS market,
+         beta
+  FROM prior_coefficients
+), long AS (
+  SELECT market_id, week_start, term, CASE WHEN isnan(v) OR isinf(v) THEN NULL ELSE v END AS v
+  FROM (SELECT market_id, week_start, CAST(COLUMNS(* EXCLUDE (market_id, week_start, region)) AS DOUBLE)
+        FROM drv) UNPIVOT INCLUDE NULLS (v FOR term IN (COLUMNS(* EXCLUDE (market_id, week_start))))
+), terms AS (
+  SELECT l.market_id, l.week_start, l.term, l.v,
+         f.beta + coalesce((SELECT g.beta FROM coef g WHERE g.market = l.market_id AND g.term = l.term), 0) AS b
+  FROM long l JOIN coef f ON f.term = l.term AND f.market IS NULL AND f.term <> 'global_intercept'
+), eta AS (
+  SELECT market_id, week_start,
+         (SELECT beta FROM coef WHERE term = 'global_intercept' AND market IS NULL)
+         + coalesce((SELECT g.beta FROM coef g WHERE g.term = 'intercept' AND g.market = t.market_id), 0)
+         + sum(b * v) AS eta,
+         count(*) FILTER (WHERE v IS NULL) AS missing
+  FROM terms t GROUP BY market_id, week_start
+)
+SELECT market_id, week_start, CASE WHEN missing > 0 THEN NULL ELSE eta END AS eta,
+       CASE WHEN missing > 0 THEN NULL ELSE exp(eta) END AS prediction
+FROM eta
+"""
+
+
+COEFFICIENT_SCORE_SQL = _coefficient_score_sql()
