@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from mixwright.functions.columns import month_label, quarter_label, safe_div, year_label
 from mixwright.operators import attribution as attr
+from mixwright.plans import mix as mix_sql
 from mixwright.plans.panel import BASE_VARS, CHANNELS, KEYS, driver_table, panel_by_week, panel_rows
 from mixwright.session import cut_lineage, job_dir
 from mixwright.sources.tables import read_table, write_parquet
@@ -262,3 +263,19 @@ WITH l AS (
 )
 SELECT level, period, channel, coalesce(sum(spend), 0) AS spend FROM p GROUP BY ALL
 """
+
+
+# Reference SQL (DuckDB) stating scoring, attribution and roll-up by definition: the
+# features are rebuilt from the raw panel (adstock as a sum over earlier weeks), so these
+# check the whole chain from table to contribution.
+COEFFICIENT_SCORE_SQL = mix_sql.coefficient_score_sql()
+ATTRIBUTION_BASE_IMPACT_SQL = mix_sql.base_impact_sql()
+CONTRIBUTION_ROLLUP_SQL = "WITH bi AS (" + ATTRIBUTION_BASE_IMPACT_SQL + """), lv AS (
+  SELECT 'week' AS level, strftime(week_start, '%Y-%m-%d') AS period, * FROM bi
+  UNION ALL SELECT 'quarter', CAST(year(week_start) AS VARCHAR) || '-Q' || CAST(quarter(week_start) AS VARCHAR), *
+  FROM bi
+  UNION ALL SELECT 'year', CAST(year(week_start) AS VARCHAR), * FROM bi
+)
+SELECT level, period, market_id, term, kind, sum(units) AS units, sum(units) / nullif(sum(prediction), 0) AS pct_units
+FROM lv GROUP BY level, period, market_id, term, kind
+"""

@@ -21,6 +21,7 @@ from mixwright.operators import linear
 from mixwright.operators import profile as prof
 from mixwright.operators import series
 from mixwright.plans.panel import (
+    BASE_VARS,
     CHANNELS,
     panel_sql_ctes,
     KEYS,
@@ -784,7 +785,9 @@ UNION ALL SELECT market_id, week_start, channel || '_lag_1', lag1 FROM feat WHER
 """
 
 
-def _coefficient_score_sql() -> str:
+def _driver_terms_sql() -> str:
+    """CTEs up to ``terms``: one row per (market-week, fixed term) with the row's slope
+    ``b`` (fixed beta plus the market's slope) and driver value ``v``."""
     wide = []
     for c in CHANNELS:
         for h in (1, 2, 3):
@@ -819,7 +822,11 @@ def _coefficient_score_sql() -> str:
   SELECT l.market_id, l.week_start, l.term, l.v,
          f.beta + coalesce((SELECT g.beta FROM coef g WHERE g.market = l.market_id AND g.term = l.term), 0) AS b
   FROM long l JOIN coef f ON f.term = l.term AND f.market IS NULL AND f.term <> 'global_intercept'
-), eta AS (
+"""
+
+
+def _coefficient_score_sql() -> str:
+    return _driver_terms_sql() + """), eta AS (
   SELECT market_id, week_start,
          (SELECT beta FROM coef WHERE term = 'global_intercept' AND market IS NULL)
          + coalesce((SELECT g.beta FROM coef g WHERE g.term = 'intercept' AND g.market = t.market_id), 0)
@@ -833,4 +840,52 @@ FROM eta
 """
 
 
-COEFFICIENT_SCORE_SQL = _coefficient_score_sql()
+def _base_impact_sql() -> str:
+    order = " ".join(f"WHEN '{t}' THEN {i + 1}" for i, t in enumerate(BASE_VARS))
+    return _driver_terms_sql() + f"""), t2 AS (
+  SELECT t.*, b * v AS bx, CASE term {order} END AS base_ord FROM terms t
+), r AS (
+  SELECT market_id, week_start,
+         (SELECT beta FROM coef WHERE term = 'global_intercept' AND market IS NULL) AS b0,
+         coalesce((SELECT g.beta FROM coef g WHERE g.term = 'intercept' AND g.market = t2.market_id), 0) AS u,
+         CASE WHEN count(*) FILTER (WHERE base_ord IS NOT NULL AND bx IS NULL) > 0 THEN NULL
+              ELSE coalesce(sum(bx) FILTER (WHERE base_ord IS NOT NULL), 0) END AS sb,
+         CASE WHEN count(*) FILTER (WHERE base_ord IS NULL AND bx IS NULL) > 0 THEN NULL
+              ELSE coalesce(sum(bx) FILTER (WHERE base_ord IS NULL), 0) END AS sm
+  FROM t2 GROUP BY market_id, week_start
+), rr AS (
+  SELECT *, b0 + sb AS bb, exp(b0 + sb + sm + u) AS prediction FROM r
+), imp AS (
+  SELECT t2.market_id, t2.week_start, t2.term, exp(bb + sm) - exp(bb + sm - bx) AS raw, bb, prediction
+  FROM t2 JOIN rr USING (market_id, week_start) WHERE base_ord IS NULL
+), ia AS (
+  SELECT market_id, week_start,
+         CASE WHEN count(raw) < count(*) THEN NULL ELSE sum(raw) END AS sr,
+         CASE WHEN count(raw) < count(*) THEN NULL ELSE sum(abs(raw)) END AS sa
+  FROM imp GROUP BY market_id, week_start
+), base AS (
+  SELECT market_id, week_start, term, bx,
+         sum(bx) OVER w AS cs, count(*) FILTER (WHERE bx IS NULL) OVER w AS cn
+  FROM t2 WHERE base_ord IS NOT NULL
+  WINDOW w AS (PARTITION BY market_id, week_start ORDER BY base_ord ROWS UNBOUNDED PRECEDING)
+)
+SELECT market_id, week_start, 'global_intercept' AS term, 'base' AS kind, exp(b0) AS units, prediction FROM rr
+UNION ALL
+SELECT base.market_id, base.week_start, term, 'base',
+       CASE WHEN cn > 0 THEN NULL ELSE exp(b0 + cs) - exp(b0 + cs - bx) END, prediction
+FROM base JOIN rr USING (market_id, week_start)
+UNION ALL
+SELECT imp.market_id, imp.week_start, term, 'impact',
+       CASE WHEN sa = 0 THEN raw ELSE raw + ((prediction - exp(bb)) - sr) * abs(raw) / sa END, prediction
+FROM imp JOIN ia USING (market_id, week_start)
+"""
+
+
+def coefficient_score_sql() -> str:
+    """Reference SQL for the coefficient scoring of every market-week."""
+    return _coefficient_score_sql()
+
+
+def base_impact_sql() -> str:
+    """Reference SQL for the base and impact split of each market-week's prediction."""
+    return _base_impact_sql()
