@@ -279,3 +279,33 @@ CONTRIBUTION_ROLLUP_SQL = "WITH bi AS (" + ATTRIBUTION_BASE_IMPACT_SQL + """), l
 SELECT level, period, market_id, term, kind, sum(units) AS units, sum(units) / nullif(sum(prediction), 0) AS pct_units
 FROM lv GROUP BY level, period, market_id, term, kind
 """
+ATTRIBUTION_REVENUE_SQL = "WITH bi AS (" + ATTRIBUTION_BASE_IMPACT_SQL + "), " + \
+    mix_sql.panel_sql_ctes() + """, price AS (
+  SELECT market_id, week_start, sales_dollars / nullif(units, 0) AS price FROM panel
+)
+SELECT bi.market_id, bi.week_start, term, kind, units, units * price AS revenue, units / nullif(prediction, 0) AS pct_units
+FROM bi LEFT JOIN price USING (market_id, week_start)
+"""
+
+CHANNEL_ROI_SQL = "WITH bi AS (" + ATTRIBUTION_BASE_IMPACT_SQL + "), " + \
+    mix_sql.panel_sql_ctes() + """, price AS (
+  SELECT market_id, week_start, sales_dollars / nullif(units, 0) AS price FROM panel
+), rev AS (
+  SELECT regexp_extract(term, '^(?:S_)?(.*?)(?:_[0-9]+_adstock|_lag_[0-9]+)?$', 1) AS channel,
+         sum(units * price) AS revenue
+  FROM bi LEFT JOIN price USING (market_id, week_start) WHERE kind = 'impact' GROUP BY 1
+), sp AS (
+  SELECT 'tv' AS channel, sum(tv_national) AS spend FROM mix_spend
+  UNION ALL SELECT 'radio', sum(radio) FROM mix_spend
+  UNION ALL SELECT 'digital', sum(digital_display) FROM mix_spend
+  UNION ALL SELECT 'social', sum(social) FROM mix_spend
+  UNION ALL SELECT 'print', sum(print) FROM mix_spend
+  UNION ALL SELECT 'search', sum(search) FROM mix_spend
+), j AS (
+  SELECT sp.channel, coalesce(rev.revenue, 0) AS revenue, coalesce(sp.spend, 0) AS spend
+  FROM sp LEFT JOIN rev USING (channel)
+), t AS (SELECT sum(revenue) AS tr, sum(spend) AS ts FROM j)
+SELECT channel, revenue, spend, revenue / nullif(spend, 0) AS roi,
+       (revenue / nullif(tr, 0)) / nullif(spend / nullif(ts, 0), 0) AS efficiency
+FROM j, t
+"""
