@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixwright.functions.columns import safe_div
-from mixwright.operators.quantiles import magnitude_bucket
+from mixwright.operators.quantiles import magnitude_bucket, quantile_columns
 
 
 def _div0(num: Column, den: Column) -> Column:
@@ -157,7 +157,8 @@ def error_summary(df: DataFrame, group: Sequence[str], actual: str = "actual",
     d = df.where(a.isNotNull())
     agg = d.groupBy(*group).agg(
         F.avg(F.abs(e)).alias("mae"), F.avg(e * e).alias("mse"),
-        F.median(F.abs(e)).alias("median_ae"),
         F.sum(e * e).alias("_sse"), (F.var_pop(a) * F.count("*")).alias("_sst"))
+    med = quantile_columns(d.select(*group, F.abs(e).alias("_ae")), "_ae", [0.5], ["median_ae"], group)
+    agg = agg.join(med, list(group), "left")
     return agg.select(*group, "mae", "mse", F.sqrt("mse").alias("rmse"), "median_ae",
                       (F.lit(1.0) - safe_div(F.col("_sse"), F.col("_sst"))).alias("r2"))

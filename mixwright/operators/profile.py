@@ -299,8 +299,9 @@ def density_table(df: DataFrame, cols: Sequence[str], points: int = 100) -> Data
     long = to_long(df, cols).where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count("*").alias("w"))
     stats = long.groupBy("column_name").agg(
-        F.count("*").alias("n"), F.avg("value").alias("mean"), F.median("value").alias("median"),
+        F.count("*").alias("n"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("sd"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+    stats = stats.join(quantile_columns(long, "value", [0.5], ["median"], ["column_name"]), "column_name", "left")
     stats = stats.where((F.col("n") >= 2) & (F.col("sd") > 0)).withColumn(
         "h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     grid = df.sparkSession.range(points).select(F.col("id").cast("int").alias("grid_index"))

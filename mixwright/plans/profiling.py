@@ -460,3 +460,22 @@ SELECT market_id, first_week, last_week, n_rows, n_weeks,
        slope, acf1
 FROM shape LEFT JOIN fit USING (market_id)
 """
+
+DENSITY_TABLE_SQL = f"""
+WITH l AS ({_long_sql("mix_panel", PANEL_FLOATS, "CAST(NULL AS INT) AS k")}),
+v AS (SELECT column_name, x FROM l WHERE x IS NOT NULL),
+s AS (
+  SELECT column_name, count(*) AS n, avg(x) AS mean, quantile_cont(x, 0.5) AS median, stddev_samp(x) AS sd,
+         min(x) AS lo, max(x) AS hi
+  FROM v GROUP BY column_name HAVING count(*) >= 2 AND stddev_samp(x) > 0
+), g AS (
+  SELECT column_name, CAST(i AS INTEGER) AS grid_index, lo + (hi - lo) * i / 99 AS gx, sd * power(n, -0.2) AS h,
+         n, mean, median, sd
+  FROM s, range(0, 100) t(i)
+)
+SELECT g.column_name, grid_index, gx AS x,
+       sum(exp(-0.5 * ((gx - v.x) / h) * ((gx - v.x) / h)) / sqrt(2 * pi())) / (n * h) AS density,
+       mean, median, sd
+FROM g JOIN v USING (column_name)
+GROUP BY g.column_name, grid_index, gx, h, n, mean, median, sd
+"""
