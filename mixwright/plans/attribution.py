@@ -270,6 +270,8 @@ SELECT level, period, channel, coalesce(sum(spend), 0) AS spend FROM p GROUP BY
 # check the whole chain from table to contribution.
 COEFFICIENT_SCORE_SQL = mix_sql.coefficient_score_sql()
 ATTRIBUTION_BASE_IMPACT_SQL = mix_sql.base_impact_sql()
+BASELINE_VALUES_SQL = mix_sql.baseline_values_sql()
+ATTRIBUTION_VS_BASELINE_SQL = mix_sql.versus_baseline_sql()
 CONTRIBUTION_ROLLUP_SQL = "WITH bi AS (" + ATTRIBUTION_BASE_IMPACT_SQL + """), lv AS (
   SELECT 'week' AS level, strftime(week_start, '%Y-%m-%d') AS period, * FROM bi
   UNION ALL SELECT 'quarter', CAST(year(week_start) AS VARCHAR) || '-Q' || CAST(quarter(week_start) AS VARCHAR), *

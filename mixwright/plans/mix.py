@@ -881,6 +881,64 @@ FROM imp JOIN ia USING (market_id, week_start)
 """
 
 
+def _baseline_ctes() -> str:
+    return """), rl AS (
+  SELECT parameters AS parameter, lower(trim(action)) AS a FROM baseline_rules
+), st AS (
+  SELECT term, avg(v) AS mean_v, quantile_cont(v, 0.5) AS median_v, min(v) AS min_v, max(v) AS max_v
+  FROM long GROUP BY term
+), md AS (
+  SELECT term, v AS mode_v FROM (SELECT term, v, count(*) AS c FROM long WHERE v IS NOT NULL GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY term ORDER BY c DESC, v) = 1
+), bl AS (
+  SELECT rl.parameter,
+         CASE WHEN a IN ('mean', 'median', 'mode', 'min', 'max') THEN a WHEN a = '' THEN 'zero'
+              WHEN a = 'as is' THEN 'as is' ELSE 'number' END AS rule,
+         CASE WHEN a = 'mean' THEN mean_v WHEN a = 'median' THEN median_v WHEN a = 'mode' THEN mode_v
+              WHEN a = 'min' THEN min_v WHEN a = 'max' THEN max_v WHEN a = '' THEN 0.0 WHEN a = 'as is' THEN NULL
+              ELSE CAST(a AS DOUBLE) END AS baseline
+  FROM rl JOIN (SELECT DISTINCT term FROM long) t ON t.term = rl.parameter
+  LEFT JOIN st ON st.term = rl.parameter LEFT JOIN md ON md.term = rl.parameter
+"""
+
+
+def baseline_values_sql() -> str:
+    """Reference SQL for the baseline value of each driver with a rule."""
+    return _driver_terms_sql() + _baseline_ctes() + """)
+SELECT parameter, rule, baseline FROM bl
+"""
+
+
+def versus_baseline_sql() -> str:
+    """Reference SQL for splitting the lift over the baseline scenario."""
+    return _driver_terms_sql() + _baseline_ctes() + """), e AS (
+  SELECT market_id, week_start,
+         (SELECT beta FROM coef WHERE term = 'global_intercept' AND market IS NULL)
+         + coalesce((SELECT g.beta FROM coef g WHERE g.term = 'intercept' AND g.market = t.market_id), 0)
+         + CASE WHEN count(*) FILTER (WHERE v IS NULL) > 0 THEN NULL ELSE sum(b * v) END AS eta
+  FROM terms t GROUP BY market_id, week_start
+), mv AS (
+  SELECT t.market_id, t.week_start, t.term, t.b * (t.v - bl.baseline) AS d
+  FROM terms t JOIN bl ON bl.parameter = t.term WHERE bl.rule <> 'as is'
+), sh AS (
+  SELECT market_id, week_start, CASE WHEN count(d) < count(*) THEN NULL ELSE sum(d) END AS shift
+  FROM mv GROUP BY market_id, week_start
+), rw AS (
+  SELECT mv.market_id, mv.week_start, mv.term, exp(eta) AS prediction, exp(eta - shift) AS baseline_prediction,
+         exp(eta) - exp(eta - d) AS raw
+  FROM mv JOIN e USING (market_id, week_start) JOIN sh USING (market_id, week_start)
+), ag AS (
+  SELECT market_id, week_start, CASE WHEN count(raw) < count(*) THEN NULL ELSE sum(raw) END AS sr,
+         CASE WHEN count(raw) < count(*) THEN NULL ELSE sum(abs(raw)) END AS sa
+  FROM rw GROUP BY market_id, week_start
+)
+SELECT rw.market_id, rw.week_start, term,
+       CASE WHEN sa = 0 THEN raw ELSE raw + ((prediction - baseline_prediction) - sr) * abs(raw) / sa END AS units,
+       prediction, baseline_prediction
+FROM rw JOIN ag USING (market_id, week_start)
+"""
+
+
 def coefficient_score_sql() -> str:
     """Reference SQL for the coefficient scoring of every market-week."""
     return _coefficient_score_sql()
