@@ -311,3 +311,33 @@ SELECT channel, revenue, spend, revenue / nullif(spend, 0) AS roi,
        (revenue / nullif(tr, 0)) / nullif(spend / nullif(ts, 0), 0) AS efficiency
 FROM j, t
 """
+RESPONSE_CURVES_SQL = "WITH bi AS (" + ATTRIBUTION_BASE_IMPACT_SQL + "), " + \
+    mix_sql.panel_sql_ctes() + """, latest AS (SELECT year(max(week_start)) AS y FROM panel),
+price AS (SELECT market_id, week_start, sales_dollars / nullif(units, 0) AS price FROM panel),
+rev AS (
+  SELECT regexp_extract(term, '^(?:S_)?(.*?)(?:_[0-9]+_adstock|_lag_[0-9]+)?$', 1) AS channel,
+         sum(units * price) AS revenue
+  FROM bi LEFT JOIN price USING (market_id, week_start)
+  WHERE kind = 'impact' AND year(week_start) = (SELECT y FROM latest) GROUP BY 1
+), ls AS (SELECT * FROM mix_spend WHERE year(week_start) = (SELECT y FROM latest)),
+sp AS (
+  SELECT 'tv' AS channel, sum(tv_national) AS spend FROM ls
+  UNION ALL SELECT 'radio', sum(radio) FROM ls
+  UNION ALL SELECT 'digital', sum(digital_display) FROM ls
+  UNION ALL SELECT 'social', sum(social) FROM ls
+  UNION ALL SELECT 'print', sum(print) FROM ls
+  UNION ALL SELECT 'search', sum(search) FROM ls
+), j AS (
+  SELECT sp.channel, coalesce(rev.revenue, 0) AS revenue, coalesce(sp.spend, 0) AS spend
+  FROM sp LEFT JOIN rev USING (channel)
+), fixed AS (
+  SELECT term_label AS term, beta FROM prior_coefficients
+  WHERE NOT regexp_full_match(term_label, '(.*)_market_id\\\\[''(.*)''\\\\]') AND term_label <> 'global_intercept'
+), cb AS (
+  SELECT regexp_extract(term, '^(?:S_)?(.*?)(?:_[0-9]+_adstock|_lag_[0-9]+)?$', 1) AS channel, arg_min(beta, term) AS beta
+  FROM fixed GROUP BY 1
+), ks AS (SELECT CAST(round(-0.9 + 0.1 * i, 1) AS DOUBLE) AS k FROM range(0, 30) t(i))
+SELECT j.channel, k, spend * (1 + k) AS new_spend, revenue * power(1 + k, beta) AS sales_log_log,
+       revenue * (exp(beta * (1 + k)) - 1) AS sales_semi_log
+FROM j LEFT JOIN cb USING (channel) CROSS JOIN ks
+"""

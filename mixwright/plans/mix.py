@@ -947,3 +947,27 @@ def coefficient_score_sql() -> str:
 def base_impact_sql() -> str:
     """Reference SQL for the base and impact split of each market-week's prediction."""
     return _base_impact_sql()
+
+
+WOE_BINNING_SQL = """
+WITH t AS (SELECT count_if(oos_flag = 0) AS t0, count_if(oos_flag = 1) AS t1 FROM mix_panel),
+f AS (
+  SELECT market_id, week_start, oos_flag, 'avg_price' AS feature,
+         CASE WHEN isnan(avg_price) OR isinf(avg_price) THEN NULL ELSE avg_price END AS x FROM mix_panel
+  UNION ALL
+  SELECT market_id, week_start, oos_flag, 'acv_distribution',
+         CASE WHEN isnan(acv_distribution) OR isinf(acv_distribution) THEN NULL ELSE acv_distribution END FROM mix_panel
+), e AS (
+  SELECT feature, quantile_cont(x, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS q FROM f WHERE x IS NOT NULL GROUP BY feature
+), b AS (
+  SELECT f.*, CAST(CASE WHEN x IS NULL THEN -1
+                        ELSE (x > q[2])::INT + (x > q[3])::INT + (x > q[4])::INT + (x > q[5])::INT END AS INTEGER) AS bin
+  FROM f JOIN e USING (feature)
+), w AS (
+  SELECT feature, bin, count_if(oos_flag = 0) AS n0, count_if(oos_flag = 1) AS n1 FROM b GROUP BY ALL
+), ww AS (
+  SELECT feature, bin, CASE WHEN bin >= 0 AND n0 > 0 AND n1 > 0 THEN ln((n0 / t0) / (n1 / t1)) END AS woe FROM w, t
+)
+SELECT market_id, week_start, feature, bin, count(*) AS n, woe
+FROM b JOIN ww USING (feature, bin) GROUP BY market_id, week_start, feature, bin, woe
+"""
