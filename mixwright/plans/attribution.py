@@ -332,7 +332,7 @@ sp AS (
   FROM sp LEFT JOIN rev USING (channel)
 ), fixed AS (
   SELECT term_label AS term, beta FROM prior_coefficients
-  WHERE NOT regexp_full_match(term_label, '(.*)_market_id\\\\[''(.*)''\\\\]') AND term_label <> 'global_intercept'
+  WHERE NOT regexp_full_match(term_label, '(.*)_market_id\\[''(.*)''\\]') AND term_label <> 'global_intercept'
 ), cb AS (
   SELECT regexp_extract(term, '^(?:S_)?(.*?)(?:_[0-9]+_adstock|_lag_[0-9]+)?$', 1) AS channel, arg_min(beta, term) AS beta
   FROM fixed GROUP BY 1
@@ -341,3 +341,12 @@ SELECT j.channel, k, spend * (1 + k) AS new_spend, revenue * power(1 + k, beta)
        revenue * (exp(beta * (1 + k)) - 1) AS sales_semi_log
 FROM j LEFT JOIN cb USING (channel) CROSS JOIN ks
 """
+
+IMPORT_PRIOR_COEFFICIENTS_SQL = """
+SELECT CASE WHEN regexp_full_match(term_label, '(.*)_market_id\\[''(.*)''\\]')
+            THEN regexp_extract(term_label, '^(.*)_market_id\\[''(.*)''\\]$', 1) ELSE term_label END AS term,
+       CASE WHEN regexp_full_match(term_label, '(.*)_market_id\\[''(.*)''\\]')
+            THEN regexp_extract(term_label, '^(.*)_market_id\\[''(.*)''\\]$', 2) END AS market_id,
+       beta, trim(model_version) AS model_version
+FROM prior_coefficients
+"""

@@ -971,3 +971,23 @@ f AS (
 SELECT market_id, week_start, feature, bin, count(*) AS n, woe
 FROM b JOIN ww USING (feature, bin) GROUP BY market_id, week_start, feature, bin, woe
 """
+
+FEATURE_SELECT_SQL = """
+WITH l AS (""" + "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, "
+    f"CASE WHEN isnan(CAST({c} AS DOUBLE)) OR isinf(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS x, "
+    f"CASE WHEN isnan(units) OR isinf(units) THEN NULL ELSE units END AS y FROM mix_panel"
+    for c in ("sales_dollars", "tv", "radio", "digital", "social", "print", "search", "avg_price", "competitor_price",
+              "acv_distribution", "holiday", "oos_flag")) + """
+), v AS (SELECT * FROM l WHERE x IS NOT NULL AND y IS NOT NULL
+), c AS (
+  SELECT column_name,
+         CASE WHEN covar_pop(x, y) / nullif(sqrt(var_pop(x) * var_pop(y)), 0) IS NULL THEN NULL
+              ELSE greatest(-1.0, least(1.0, covar_pop(x, y) / nullif(sqrt(var_pop(x) * var_pop(y)), 0))) END AS corr
+  FROM v GROUP BY column_name
+), r AS (
+  SELECT column_name, CAST(row_number() OVER (ORDER BY abs(corr) DESC NULLS LAST, column_name) AS INTEGER) AS rank,
+         corr FROM c
+)
+SELECT * FROM r WHERE rank <= 5
+"""

@@ -647,7 +647,8 @@ WITH a AS (
          CASE WHEN lower(v) = 'a' THEN 'A' WHEN lower(v) = 'b' THEN 'B' WHEN lower(v) = 'f' THEN 'F'
               WHEN lower(v) = 'others' THEN 'Others' WHEN lower(v) = 'private label' THEN 'Private Label'
               ELSE v END AS vendor
-  FROM (SELECT product_id, nullif(trim(regexp_replace(vendor, '\\s+', ' ', 'g')), '') AS v FROM product_vendor)
+  FROM (SELECT product_id, nullif(trim(regexp_replace(vendor, '[\\s\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+',
+                                                    ' ', 'g')), '') AS v FROM product_vendor)
 ), ka AS (SELECT product_id AS k, count(*) AS n FROM a GROUP BY 1),
 kb AS (SELECT product_id AS k, count(*) AS n FROM b GROUP BY 1)
 SELECT 'left' AS side, (SELECT count(*) FROM a) AS rows,
@@ -668,3 +669,24 @@ SELECT 'right', (SELECT count(*) FROM b), (SELECT count(*) FROM kb WHERE k IS NO
        (SELECT coalesce(sum(n), 0) FROM kb WHERE k IS NOT NULL AND k NOT IN (SELECT k FROM ka WHERE k IS NOT NULL)) > 0
          OR (SELECT count(*) FROM b WHERE product_id IS NULL) > 0
 """
+
+CLEAN_PRODUCT_VENDOR_SQL = """
+SELECT DISTINCT product_id,
+       CASE WHEN lower(v) = 'a' THEN 'A' WHEN lower(v) = 'b' THEN 'B' WHEN lower(v) = 'f' THEN 'F'
+            WHEN lower(v) = 'others' THEN 'Others' WHEN lower(v) = 'private label' THEN 'Private Label'
+            ELSE v END AS vendor
+FROM (SELECT product_id, nullif(trim(regexp_replace(vendor, '[\\s\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+', ' ', 'g')), '') AS v
+      FROM product_vendor)
+"""
+
+CLEAN_THEME_LIST_SQL = """
+SELECT claim_id AS theme_id,
+       lower(nullif(trim(regexp_replace(claim_name, '[\\s\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+', ' ', 'g')), ''))
+         AS theme_name
+FROM theme_list
+"""
+
+SALES_PARTITION_SLICE_SQL = CLEAN_POS_SALES_SQL.rstrip() + """
+  AND isoyear(CAST(try_strptime(CAST(system_calendar_key_n AS VARCHAR), '%Y%m%d') AS DATE)) = 2017
+  AND weekofyear(CAST(try_strptime(CAST(system_calendar_key_n AS VARCHAR), '%Y%m%d') AS DATE)) = 23
+"""
