@@ -148,3 +148,38 @@ def test_model_metrics_are_consistent(spark, sf01):
         assert r["rmse"] >= 0
         if split == "test":
             assert r["adj_r2"] is None
+
+
+def test_approx_quantiles_meet_rank_bound(spark, sf01):
+    got = sales.approx_sales_quantiles(spark, sf01).toPandas()
+    path = os.path.join(sf01, "pos_sales.parquet")
+    con = duckdb.connect()
+    con.register("g", got)
+    bad = con.execute(f"""
+        WITH l AS (
+          SELECT product_id, 'sales_dollars_value' AS column_name, sales_dollars_value AS v FROM read_parquet('{path}')
+          UNION ALL SELECT product_id, 'sales_units_value', CAST(sales_units_value AS DOUBLE) FROM read_parquet('{path}')
+        ), r AS (
+          SELECT g.product_id, g.column_name, g.q, g.n, g.value,
+                 count(*) FILTER (WHERE l.v < g.value) + 1 AS r_lo, count(*) FILTER (WHERE l.v <= g.value) AS r_hi,
+                 count(l.v) AS n_true
+          FROM g JOIN l ON l.product_id = g.product_id AND l.column_name = g.column_name
+          GROUP BY ALL
+        )
+        SELECT count(*) FILTER (WHERE n <> n_true) AS wrong_n,
+               count(*) FILTER (WHERE greatest(r_lo - q * n, q * n - r_hi, 0) > 0.01 * n + 1) AS out_of_bound
+        FROM r""").fetchall()[0]
+    assert bad == (0, 0)
+
+
+def test_approx_distinct_stores_within_five_percent(spark, sf01):
+    got = sales.approx_distinct_stores(spark, sf01)
+    clean = sales.cleaned_pos_sales(spark, sf01).where(F.col("sales_units_value") > 0)
+    themes = sales.resolve_product_theme(spark, sf01)
+    exact = (clean.join(themes, "product_id")
+             .groupBy("theme_id", F.date_trunc("week", "date").cast("date").alias("week_start"))
+             .agg(F.count_distinct("store_id").alias("exact"), F.count("*").alias("exact_lines")))
+    j = got.join(exact, ["theme_id", "week_start"], "full").collect()
+    assert all(r["lines"] == r["exact_lines"] for r in j)
+    within = sum(1 for r in j if abs(r["stores"] - r["exact"]) <= 0.05 * r["exact"])
+    assert within >= 0.95 * len(j)
