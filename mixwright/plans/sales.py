@@ -441,9 +441,11 @@ def publish_cleaned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "social_weekly": weekly_social_frame(read_table(spark, data_dir, "social_posts")),
         "search_weekly": weekly_search_frame(read_table(spark, data_dir, "search_volume")),
     }
+    # The six writes are independent Spark jobs; run them concurrently.
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        tables = dict(zip(frames, pool.map(lambda kv: publish_table(kv[1], kv[0]), frames.items())))
     parts = []
-    for name, df in frames.items():
-        t = publish_table(df, name)
+    for name, t in tables.items():
         parts.append(t.agg(F.count("*").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(len(t.columns)).cast("int").alias("column_count")))
     out = parts[0]
@@ -690,3 +692,10 @@ SALES_PARTITION_SLICE_SQL = CLEAN_POS_SALES_SQL.rstrip() + """
   AND isoyear(CAST(try_strptime(CAST(system_calendar_key_n AS VARCHAR), '%Y%m%d') AS DATE)) = 2017
   AND weekofyear(CAST(try_strptime(CAST(system_calendar_key_n AS VARCHAR), '%Y%m%d') AS DATE)) = 23
 """
+
+PUBLISH_CLEANED_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count, {ncols} AS column_count"
+    for name, sql, ncols in (
+        ("sales_clean", CLEAN_POS_SALES_SQL, 7), ("vendor_clean", CLEAN_PRODUCT_VENDOR_SQL, 2),
+        ("theme_clean", CLEAN_THEME_LIST_SQL, 2), ("theme_product_clean", CLEAN_THEME_PRODUCT_SQL, 3),
+        ("social_weekly", WEEKLY_SOCIAL_POSTS_SQL, 3), ("search_weekly", WEEKLY_SEARCH_VOLUME_SQL, 4)))
