@@ -62,22 +62,6 @@ def decay_rate(half_life: float) -> float:
     return 0.5 ** (1.0 / float(half_life))
 
 
-def array_percentile(values: Column, q: float) -> Column:
-    """Interpolated q-quantile of the non-null elements of an array (null when none)."""
-    s = F.array_sort(F.filter(values, lambda v: v.isNotNull()))
-    return _sorted_percentile(s, q)
-
-
-def _sorted_percentile(s: Column, q: float) -> Column:
-    n = F.size(s)
-    pos = (n - 1).cast("double") * F.lit(q)
-    lo = F.floor(pos).cast("int")
-    hi = F.ceil(pos).cast("int")
-    vlo = F.element_at(s, lo + 1)
-    vhi = F.element_at(s, hi + 1)
-    return F.when(n > 0, vlo + (pos - lo) * (vhi - vlo))
-
-
 def saturate(x: Column, alpha: Column, beta: float | Column) -> Column:
     """S-curve ``alpha (1 - exp(-beta x))``."""
     b = beta if isinstance(beta, Column) else F.lit(float(beta))

@@ -8,7 +8,6 @@ warehouse folder is used instead and registered as the checkpoint folder, so tha
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,13 +46,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local tooling can open the folder."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def env_flag(name: str, default: bool = False) -> bool:
-    val = os.environ.get(name)
-    return default if val is None else val.lower() in ("1", "true", "yes")

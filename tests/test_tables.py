@@ -113,3 +113,28 @@ def test_pivot_and_count_distinct(spark):
     piv = {r["p"]: (r["x_A"], r["x_B"]) for r in T.pivot_mean(df, ["p"], "v", ["x"], ["A", "B"]).collect()}
     assert piv == {1: (3.0, 1.0), 2: (None, 5.0)}
     assert [r["p"] for r in T.count_distinct_having(df, "p", "v", 2).collect()] == [1]
+
+
+def test_clean_names_snake_case(spark):
+    from mixwright.operators.clean import clean_names
+    df = spark.createDataFrame([(1, 2, 3)], "`Theme Id` int, searchVolume int, `Unnamed: 2` int")
+    assert clean_names(df).columns == ["theme_id", "search_volume", "unnamed_2"]
+    with pytest.raises(ValueError):
+        clean_names(spark.createDataFrame([(1, 2)], "`A b` int, a_b int"))
+
+
+def test_parse_date_formats_never_raise(spark):
+    from mixwright.operators.clean import parse_date_formats
+    # Made-up date strings, including invalid ones.
+    df = spark.createDataFrame([("2019-07-01",), ("01-07-2019",), ("2017-13-05",), ("n/a",)], "s string")
+    out = [r["d"] for r in df.select(parse_date_formats("s", ["yyyy-MM-dd", "dd-MM-yyyy"]).alias("d")).collect()]
+    assert [str(d) if d else None for d in out] == ["2019-07-01", "2019-07-01", None, None]
+
+
+def test_union_files_requires_equal_columns(spark):
+    from mixwright.sources.tables import union_files
+    a = spark.createDataFrame([(1, "x")], "k int, v string")
+    b = spark.createDataFrame([("y", 2)], "v string, k int")
+    assert sorted(tuple(r) for r in union_files([a, b]).collect()) == [(1, "x"), (2, "y")]
+    with pytest.raises(ValueError):
+        union_files([a, spark.createDataFrame([(1,)], "k int")])
