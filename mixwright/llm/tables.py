@@ -45,3 +45,21 @@ class Membership:
                 .join(F.broadcast(self.maps), "_bucket", "left")
                 .withColumn(name, F.coalesce(found, F.lit(False)))
                 .drop("_slot", "_bucket", "_bitmap"))
+
+
+def drop_keys(df: DataFrame, key: Column, keys: DataFrame, bits: int = 24) -> DataFrame:
+    """``df`` without the rows whose key is in the one-column table ``keys``.
+
+    Only rows that the filter suspects are shuffled to the exact join; a null key stays.
+    """
+    name = keys.columns[0]
+    marked = Membership(keys, F.col(name), bits).mark(df.withColumn("_key", key), F.col("_key"), "_maybe")
+    suspects = marked.filter("_maybe").join(keys.select(F.col(name).alias("_key")), "_key", "left_anti")
+    return marked.filter("not _maybe").unionByName(suspects).select([F.col(f"`{c}`") for c in df.columns])
+
+
+def keep_keys(df: DataFrame, key: str, keys: DataFrame, bits: int = 24) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is in the one-column table ``keys``."""
+    name = keys.columns[0]
+    marked = Membership(keys, F.col(name), bits).mark(df, F.col(key), "_maybe")
+    return marked.filter("_maybe").drop("_maybe").join(keys.select(F.col(name).alias(key)), key, "left_semi")
