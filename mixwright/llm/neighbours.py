@@ -89,7 +89,7 @@ def usable(vector: Column) -> Column:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-            trees: int = 4, share: float = 0.7, sample_rows: int = 20_000, leaf_rows: int = 1_000,
+            trees: int = 4, share: float = 0.7, sample_rows: int = 20_000, leaf_rows: int = 1_000, least_depth: int = 5,
             largest_leaf: int = 50_000, query_block: int = 20_000) -> DataFrame:
     """For each query its ``k`` nearest rows: query_id, rank, the row's id and ``score``.
 
@@ -113,7 +113,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     targets = cut_lineage(asked.groupBy("_v").agg(F.min("_id").alias("_query")))
     count, blocks = points.count(), -(-targets.count() // query_block) or 1
     sample = points.select("_v").orderBy(F.xxhash64("_v")).limit(sample_rows).toPandas()["_v"]
-    depth = max(0, min(6, math.ceil(math.log2(max(count, 1) / leaf_rows))), math.ceil(math.log2(max(count, 1) / largest_leaf)))
+    depth = max(least_depth, math.ceil(math.log2(count / largest_leaf))) if count > leaf_rows else 0
     grown = np.stack(sample.to_list()) if len(sample) else np.zeros((0, max(size, 1)))
     forest = [grow(grown, depth, seed) for seed in range(trees if depth else 1)]
 
@@ -141,9 +141,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
                 keep = min(k + 1, scores.shape[1])
                 bounds = np.partition(scores, -keep, axis=1)[:, -keep]
                 for query, line, bound in zip(part["_query"], scores, bounds, strict=True):
-                    near = [(-line[i], j) for i in np.flatnonzero(line >= bound) for j in ids[i]]
-                    out += [(query, j, -s) for s, j in sorted(near)[:k + 1]]
-        return pd.DataFrame(out, columns=["_query", "_id", "score"])
+                    near = sorted((-line[i], j) for i in np.flatnonzero(line >= bound) for j in ids[i])[:k + 1]
+                    out.append((query, [s for s, _ in near], [j for _, j in near]))
+        return pd.DataFrame(out, columns=["_query", "_far", "_id"])
 
     kind = dict(rows.dtypes)["_id"]
     place = "_tree int, _leaf long"
@@ -151,8 +151,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     held = held.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy("_tree", "_leaf", "_block")
     wanted = targets.mapInPandas(visit, f"_v array<double>, _query {kind}, {place}")
     wanted = wanted.withColumn("_block", F.pmod(F.xxhash64("_query"), F.lit(blocks)).cast("int")).groupBy("_tree", "_leaf", "_block")
-    found = wanted.cogroup(held).applyInPandas(rank, f"_query {kind}, _id {kind}, score double")
-    found = found.groupBy("_query", "_id").agg(F.max("score").alias("score"))
+    found = wanted.cogroup(held).applyInPandas(rank, f"_query {kind}, _far array<double>, _id array<{kind}>")
+    # A row can be found once a tree, so the nearest k + 1 are among so many times as many.
+    lists = F.flatten(F.collect_list(F.arrays_zip("_far", "_id")))
+    found = found.groupBy("_query").agg(F.slice(F.sort_array(lists), 1, (k + 1) * len(forest)).alias("_found"))
+    found = found.select("_query", F.inline("_found")).groupBy("_query", "_id").agg((-F.min("_far")).alias("score"))
     by_score = lambda key: Window.partitionBy(key).orderBy(F.desc("score"), "_id")
     found = found.withColumn("_n", F.row_number().over(by_score("_query"))).filter(F.col("_n") <= k + 1).drop("_n")
     askers = asked.dropDuplicates(["_id", "_v"]).join(targets, "_v").select(F.col("_id").alias("query_id"), "_query")
