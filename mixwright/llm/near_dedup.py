@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mixwright.llm.components import connected_components
+from mixwright.llm.subwords import WordCache
 from mixwright.llm.tables import drop_keys, keep_keys, read
 from mixwright.session import cut_lineage
 
@@ -34,14 +35,11 @@ NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 PLACE_BITS = np.uint64(24)
 
 
-class WordHashes(dict):
-    """Word (bytes) to 64-bit hash; bounded and filled on demand."""
+class WordHashes(WordCache):
+    """Word (bytes) to 64-bit hash."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
+    def make(self, word: bytes) -> int:
+        return xxhash.xxh64_intdigest(word)
 
     def of(self, text: bytes) -> np.ndarray:
         words = text.translate(WORD_BYTES).split()

@@ -37,38 +37,67 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
-class Subwords(dict):
-    """Maps a white-space free chunk (UTF-8 bytes) to its packed ids; fills itself."""
+class WordCache(dict):
+    """A mapping that makes missing values and keeps at most two generations of ``limit``.
 
-    def __init__(self, content: str, limit: int = 400_000):
+    When one is full it becomes the old one; words still in use move back from there, so
+    frequent words stay while the many rare ones go.
+    """
+
+    def __init__(self, limit: int = 200_000):
         super().__init__()
-        self.tokenizer, self.limit = Tokenizer.from_str(content), limit
-        self.letters, self.pieces = _byte_letters(), {}
+        self.limit, self.old = limit, {}
 
-    def __missing__(self, chunk: bytes) -> bytes:
+    def make(self, word):
+        raise NotImplementedError
+
+    def __missing__(self, word):
+        value = self.old.pop(word, None)
+        if value is None:
+            value = self.make(word)
         if len(self) >= self.limit:
+            self.old = dict(self)
             self.clear()
-            self.pieces.clear()
+        self[word] = value
+        return value
+
+
+class Subwords(WordCache):
+    """Maps a white-space free chunk (UTF-8 bytes) to its packed ids."""
+
+    def __init__(self, content: str):
+        super().__init__()
+        self.tokenizer, self.pieces = Tokenizer.from_str(content), _Pieces(content)
+
+    def make(self, chunk: bytes) -> bytes:
         text = chunk.decode("utf-8", "replace")
+        word = text.rstrip(".,;:!?")
+        lower = word.lower()
+        if lower.isalpha() and max(word) <= "\u024F":  # most chunks: Latin letters, perhaps with a sign behind
+            return self.pieces[lower] + (self.pieces[text[len(word):]] if len(word) < len(text) else b"")
         if _UNUSUAL.search(text):
             found = self.tokenizer.encode(text, add_special_tokens=False).ids
-            packed = struct.pack(f"<{len(found)}I", *found)
-        else:
-            packed = b"".join([self.pieces.get(p) or self._piece(p)
-                               for p in _PIECES.findall(unicodedata.normalize("NFC", text).lower())])
-        self[chunk] = packed
-        return packed
-
-    def _piece(self, piece: str) -> bytes:
-        found = [t.id for t in self.tokenizer.model.tokenize("".join([self.letters[b] for b in piece.encode()]))]
-        self.pieces[piece] = packed = struct.pack(f"<{len(found)}I", *found)
-        return packed
+            return struct.pack(f"<{len(found)}I", *found)
+        return b"".join(map(self.pieces.__getitem__, _PIECES.findall(unicodedata.normalize("NFC", text).lower())))
 
     def encode(self, text: bytes) -> bytes:
         """Packed ids of a whole text."""
         return b"".join(map(self.__getitem__, text.split()))
 
 
+class _Pieces(WordCache):
+    """Maps a run of letters or of signs to its packed ids."""
+
+    def __init__(self, content: str):
+        super().__init__()
+        self.model, self.letters = Tokenizer.from_str(content).model, _byte_letters()
+
+    def make(self, piece: str) -> bytes:
+        letters = piece if piece.isascii() else "".join([self.letters[b] for b in piece.encode()])
+        found = [t.id for t in self.model.tokenize(letters)]
+        return struct.pack(f"<{len(found)}I", *found)
+
+
 _CACHE: dict[int, Subwords] = {}
 
 
