@@ -22,10 +22,10 @@ def table(spark, texts, sources=("a", "b", None)):
     return spark.createDataFrame(rows, DOCS)
 
 
-def prose(seed: int, n: int, least: int = 1) -> list[str]:
-    """Invented words of up to three syllables more than ``least``, made up for the test."""
+def prose(seed: int, n: int) -> list[str]:
+    """Invented words, made up for the test."""
     rng = random.Random(seed)
-    return ["".join(rng.choice(["ba", "ke", "lo", "mi", "tu", "ras"]) for _ in range(rng.randint(least, least + 3))) for _ in range(n)]
+    return ["".join(rng.choice(["ba", "ke", "lo", "mi", "tu", "ras"]) for _ in range(rng.randint(1, 4))) for _ in range(n)]
 
 
 def rows_by_id(df):
@@ -168,14 +168,16 @@ def test_toxicity_learns_new_words(spark):
     assert len(scored) > 50 and all((r["toxicity"] >= 0.5) == (r["doc_id"] % 4 == 0) for r in scored)
 
 
-def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
-    # Long words are often new in a held-out text, though their syllables are not.
-    texts = [" ".join(prose(i, 150, least=3)) for i in range(150)] + [None, ""]
-    rows = lm_scoring.score_texts(table(spark, texts)).collect()
-    assert len(rows) == len(texts)
-    out = [r for r in rows if r["held_out"]]
+def test_language_model_beats_word_frequencies_on_held_out_texts(spark, sf01):
+    out = lm_scoring.document_scores(spark, sf01).filter("held_out").collect()
+    assert all(r["score"] <= 0 for r in out)
     assert sum(r["score"] for r in out) > sum(r["base_score"] for r in out)
-    assert all(r["score"] <= 0 for r in rows)
+
+
+def test_word_frequency_scores_follow_their_formula(spark):
+    texts = [" ".join(prose(i, 50)) for i in range(40)] + [None, ""]
+    rows = lm_scoring.score_texts(table(spark, texts), frequent_words=100).collect()
+    assert len(rows) == len(texts)
     counts: dict[str, int] = {}
     words = {i: [*(t or "").lower().split(), None] for i, t in enumerate(texts)}
     learned = {i for i in words if zlib.crc32(str(i).encode()) % 10}
