@@ -646,7 +646,8 @@ def forecast_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- report
 
 def _fmt_value(c) -> F.Column:
-    return F.format_string("%.17g", c)
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(c.isNotNull(), F.format_string("%.17g", c))
 
 
 def mix_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -456,7 +456,7 @@ def publish_cleaned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_partition_slice(spark: SparkSession, data_dir: str, params: Mapping[str, object] | None = None) -> DataFrame:
     """Write cleaned sales partitioned by ISO year and week, then read one slice back."""
-    params = dict(params or {"year": 2017, "week": 23})
+    params = {"year": 2017, "week": 23} if params is None else dict(params)
     out = job_dir(spark, "sales_partition_slice")
     d = cleaned_pos_sales(spark, data_dir).withColumns(
         {"year": F.expr("extract(YEAROFWEEK FROM date)").cast("int"), "week": F.weekofyear("date")})

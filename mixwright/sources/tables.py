@@ -37,16 +37,20 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: StructType
              header: bool = True, skip_corrupt: bool = False) -> DataFrame:
     """Read headed CSV files. With several paths, files are appended by column name.
 
-    ``skip_corrupt`` skips unreadable files instead of failing.
+    ``skip_corrupt`` skips unreadable files instead of failing. Files without a header are
+    appended by position.
     """
     reader = spark.read.option("header", header)
     if skip_corrupt:
         reader = reader.option("ignoreCorruptFiles", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
     paths = [path] if isinstance(path, str) else list(path)
+    if header and len(paths) > 1:
+        # Spark would match the columns of files read together by position.
+        if schema is None:
+            return union_files([reader.option("inferSchema", "true").csv(p) for p in paths])
+        every = union_files([reader.csv(p) for p in paths])
+        return every.select([every[f.name].cast(f.dataType).alias(f.name) for f in schema])
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(paths)
 
 

@@ -150,9 +150,10 @@ def pos_sales_stream_weekly(spark: SparkSession, data_dir: str, run_id: str | No
         totals = weekly_totals(sess.read.parquet(state_dir).join(weeks, PART, "left_semi"))
         _write_parts(totals, weekly_dir)
 
-    # The source folder holds other tables too; the glob filter admits only sales files.
-    stream = (spark.readStream.schema(POS_SCHEMA).option("maxFilesPerTrigger", 1)
-              .option("pathGlobFilter", "pos_sales*.parquet").parquet(data_dir))
+    # The pattern admits a single file as well as a folder of part files. A batch takes many
+    # files, since each batch rewrites the months that it touches.
+    stream = (spark.readStream.schema(POS_SCHEMA).option("maxFilesPerTrigger", 256)
+              .parquet(f"{data_dir}/pos_sales*.parquet"))
     q = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
