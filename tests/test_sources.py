@@ -24,5 +24,5 @@ def test_sales_stream_reads_a_folder_of_part_files(spark, sf001, tmp_path):
 
 
 def test_partition_slice_needs_its_parameters(spark, sf001):
-    with pytest.raises(Exception):
+    with pytest.raises(KeyError):
         sales.sales_partition_slice(spark, sf001, {})
