@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from mixwright.llm import chat_format, exact_dedup, licenses, lm_scoring, mixing, near_dedup, packing, secrets, subwords, toxicity
+from mixwright.llm.attention import SPAN, STRIDE, Attention
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -189,3 +190,13 @@ def test_word_frequency_scores_follow_their_formula(spark):
         base = sum(np.log10((counts.get(w, 0) + 0.1) / (total + 0.1 * (distinct + 1))) for w in words[r["doc_id"]])
         assert r["base_score"] == pytest.approx(base) and r["train_tokens"] == total
 
+
+def test_scoring_gives_the_probabilities_that_training_sees():
+    rng = np.random.default_rng(3)
+    model = Attention.start(np.log(rng.random((40, 12))))
+    model.out = rng.standard_normal(model.out.shape).astype(np.float32)
+    lines = rng.integers(0, 40, (70, SPAN))
+    logits = model._attend(lines)[-1] @ model.out + model.bigram[lines[:, STRIDE - 1:-1]]
+    every = logits - np.log(np.exp(logits).sum(axis=2, keepdims=True))
+    targets = model._targets(lines).reshape(len(lines), STRIDE, 1)
+    assert np.allclose(model.log_probs(lines), np.take_along_axis(every, targets, 2)[:, :, 0], atol=1e-4)
