@@ -5,17 +5,16 @@ A coefficient table has columns ``term``, ``market_id`` (null for a fixed effect
 ``eta = beta_0 + u_g + sum_j (beta_j + b_gj) x_j`` and the prediction is ``exp(eta)``,
 where ``u_g`` is the market's intercept and ``b_gj`` its slope for term ``j``.
 
-Coefficient tables are model parameters: their size is the number of terms times the
-number of markets with group effects, independent of data volume. They are collected to
-the driver (checked against ``MAX_COEF_ROWS``) and turned into column expressions, so
-scoring and attribution are row-local projections over the data with no shuffle.
+Fixed effects, one for each term, become constants in column expressions. Effects of single
+markets stay a table, pivoted to one row a market and joined to the data, so their number is
+not limited. Scoring and attribution are then row-local projections.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,6 @@ from mixwright.functions.columns import finite_or_null, safe_div
 
 INTERCEPT = "global_intercept"
 GROUP_INTERCEPT = "intercept"
-MAX_COEF_ROWS = 200_000
 
 # Label forms of an imported workbook: "<term>_market_id['<market>']" for a per-market
 # effect; every other label is a fixed effect.
@@ -45,59 +43,47 @@ def parse_coefficient_labels(df: DataFrame, label: str = "term_label") -> DataFr
 
 @dataclass(frozen=True)
 class Coefficients:
-    """A collected coefficient table."""
+    """Fixed effects by term, and a table of market effects.
+
+    ``effects`` has one row a market: ``market_id``, its intercept ``_u`` and a slope
+    ``_b_<term>`` for each term in ``slopes``, null where the market has none.
+    """
 
     intercept: float
-    fixed: dict[str, float]  # term -> beta, in table order
-    group: dict[str, dict[str, float]] = field(default_factory=dict)  # market -> term -> beta
+    fixed: dict[str, float]
+    slopes: tuple[str, ...] = ()
+    effects: DataFrame | None = None
 
     @staticmethod
     def from_frame(df: DataFrame) -> "Coefficients":
-        rows = df.select("term", "market_id", "beta").limit(MAX_COEF_ROWS + 1).collect()
-        if len(rows) > MAX_COEF_ROWS:
-            raise ValueError(f"coefficient table has more than {MAX_COEF_ROWS} rows")
-        intercept = 0.0
-        fixed: dict[str, float] = {}
-        group: dict[str, dict[str, float]] = {}
-        for r in rows:
-            if r["market_id"] is None:
-                if r["term"] == INTERCEPT:
-                    intercept = float(r["beta"])
-                else:
-                    fixed[r["term"]] = float(r["beta"])
-            else:
-                group.setdefault(r["market_id"], {})[r["term"]] = float(r["beta"])
-        return Coefficients(intercept, fixed, group)
-
-    def group_terms(self) -> list[str]:
-        seen: dict[str, None] = {}
-        for m in self.group.values():
-            for t in m:
-                seen.setdefault(t, None)
-        return list(seen)
-
-
-def group_effects_frame(spark, coefs: Coefficients, market_col: str = "market_id") -> DataFrame | None:
-    """One row per market with per-market intercept ``_u`` and slopes ``_b_<term>``."""
-    terms = [t for t in coefs.group_terms() if t != GROUP_INTERCEPT]
-    if not coefs.group:
-        return None
-    rows = []
-    for m, eff in coefs.group.items():
-        rows.append((m, eff.get(GROUP_INTERCEPT), *[eff.get(t) for t in terms]))
-    schema = f"{market_col} string, _u double" + "".join(f", `_b_{t}` double" for t in terms)
-    return spark.createDataFrame(rows, schema)
-
-
-def with_group_effects(df: DataFrame, coefs: Coefficients, market_col: str = "market_id") -> DataFrame:
-    """Attach market effects (0 when a market has none) with a broadcast join; the
-    effects table is bounded by the coefficient table size."""
-    eff = group_effects_frame(df.sparkSession, coefs, market_col)
-    if eff is None:
+        rows = df.where("market_id is null").select("term", "beta").collect()
+        fixed = {r["term"]: float(r["beta"]) for r in rows}
+        intercept = fixed.pop(INTERCEPT, 0.0)
+        of_market = df.where("market_id is not null")
+        terms = sorted(r[0] for r in of_market.select("term").distinct().collect())
+        if not terms:
+            return Coefficients(intercept, fixed)
+        slopes = tuple(t for t in terms if t != GROUP_INTERCEPT)
+        named = {GROUP_INTERCEPT: "_u"} | {t: f"_b_{t}" for t in slopes}
+        effects = of_market.groupBy("market_id").agg(
+            *[F.max(F.when(F.col("term") == t, F.col("beta"))).alias(name) for t, name in named.items()])
+        return Coefficients(intercept, fixed, slopes, effects)
+
+    def average_effects(self) -> dict[str, float]:
+        """Mean market effect by term (``GROUP_INTERCEPT`` for the intercept), over markets that have one."""
+        if self.effects is None:
+            return {}
+        names = {"_u": GROUP_INTERCEPT} | {f"_b_{t}": t for t in self.slopes}
+        row = self.effects.agg(*[F.avg(_q(c)).alias(c) for c in names]).first()
+        return {t: row[c] for c, t in names.items() if row[c] is not None}
+
+
+def with_group_effects(df: DataFrame, coefs: Coefficients) -> DataFrame:
+    """Attach market effects (0 when a market has none)."""
+    if coefs.effects is None:
         return df.withColumn("_u", F.lit(0.0))
-    out = df.join(F.broadcast(eff), on=market_col, how="left")
-    fills = {c: 0.0 for c in eff.columns if c != market_col}
-    return out.fillna(fills)
+    out = df.join(coefs.effects, on="market_id", how="left")
+    return out.fillna({c: 0.0 for c in coefs.effects.columns if c != "market_id"})
 
 
 def _q(name: str) -> str:
@@ -111,7 +97,7 @@ def _num(v: float) -> str:
 def slope_sql(coefs: Coefficients, term: str) -> str:
     """Per-row coefficient of ``term`` as SQL: fixed beta plus the market's slope."""
     b = _num(coefs.fixed[term])
-    if term in coefs.group_terms():
+    if term in coefs.slopes:
         b = f"({b} + {_q('_b_' + term)})"
     return b
 

@@ -53,11 +53,5 @@ def canonical_labels(text: str | Column, labels: Sequence[str]) -> Column:
     return out
 
 
-def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the greatest by ``order`` (an explicit order, never file order)."""
-    w = Window.partitionBy(*keys).orderBy(*[o.desc_nulls_last() for o in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def slug(label: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", label.lower()).strip("_")

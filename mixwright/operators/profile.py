@@ -321,19 +321,18 @@ def class_histogram(df: DataFrame, cols: Sequence[str], label: str, bins: int =
     """Equal-width histogram per column and class on bins shared by both classes."""
     long = to_long(df, cols, keep=[label]).where(F.col("value").isNotNull())
     rng = long.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / bins
-    j = long.join(rng, "column_name")
-    b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col("value") - F.col("lo")) / width).cast("int") + 1, F.lit(bins)))
+    edge = lambda i: F.col("lo") + (F.col("hi") - F.col("lo")) * i / bins
+    # Comparing with the very edges that are returned keeps counts and edges consistent.
+    inner = F.array(*[edge(F.lit(i)) for i in range(1, bins)])
+    j = long.join(F.broadcast(rng.withColumn("_inner", inner)), "column_name")  # one row a column
+    b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.size(F.filter("_inner", lambda e: e <= F.col("value"))) + 1)
     counts = j.groupBy("column_name", F.col(label).cast("int").alias(label), b.alias("bin")).agg(
         F.count("*").alias("n"))
     spark = df.sparkSession
     grid = spark.createDataFrame([(c, b_) for c in classes for b_ in range(1, bins + 1)], f"{label} int, bin int")
     full = rng.crossJoin(F.broadcast(grid))
-    edges_lo = F.col("lo") + (F.col("hi") - F.col("lo")) * (F.col("bin") - 1) / bins
-    edges_hi = F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("bin") / bins
     return full.join(counts, ["column_name", label, "bin"], "left").select(
-        "column_name", label, "bin", edges_lo.alias("lower"), edges_hi.alias("upper"),
+        "column_name", label, "bin", edge(F.col("bin") - 1).alias("lower"), edge(F.col("bin")).alias("upper"),
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
@@ -443,7 +442,7 @@ def feature_scores(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame
         F.count("*").alias("n_pairs"), safe_corr("value", "y").alias("corr"),
         F.array_distinct(percentiles("value", DECILES)).alias("_ex"),
         F.array_distinct(percentiles("y", DECILES)).alias("_ey"))
-    j = long.join(stats.select("column_name", "_ex", "_ey"), "column_name")
+    j = long.join(F.broadcast(stats.select("column_name", "_ex", "_ey")), "column_name")  # one row a column
     bx = F.size(F.filter("_ex", lambda e: e < F.col("value")))
     by = F.size(F.filter("_ey", lambda e: e < F.col("y")))
     cell = j.groupBy("column_name", bx.alias("bx"), by.alias("by")).agg(F.count("*").alias("c"))

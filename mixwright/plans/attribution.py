@@ -50,17 +50,17 @@ def attribution_base_impact(spark: SparkSession, data_dir: str, base_vars: Seque
     return attr.base_impact(_drivers(spark, data_dir), _coefs(spark, data_dir), KEYS, base_vars)
 
 
-def _rules(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    rows = read_table(spark, data_dir, "baseline_rules").select("parameters", "action").limit(10_001).collect()
-    if len(rows) > 10_000:
-        raise ValueError("more than 10,000 baseline rules")
-    return {r["parameters"]: r["action"] for r in rows}
+def _rules(drivers: DataFrame, data_dir: str) -> dict[str, str]:
+    """Actions of the rules that name a column of ``drivers``."""
+    rules = read_table(drivers.sparkSession, data_dir, "baseline_rules").select("parameters", "action")
+    return {r["parameters"]: r["action"] for r in rules.where(F.col("parameters").isin(drivers.columns)).collect()}
 
 
 def baseline_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One baseline value per driver with a rule: mean, median, mode, min, max, a number,
     zero or as-is, over all market-weeks."""
-    return attr.baseline_values(_drivers(spark, data_dir), _rules(spark, data_dir))
+    drivers = _drivers(spark, data_dir)
+    return attr.baseline_values(drivers, _rules(drivers, data_dir))
 
 
 def attribution_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def attribution_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     # checkpoint computes it once and cuts the lineage.
     drivers = cut_lineage(_drivers(spark, data_dir))
     coefs = _coefs(spark, data_dir)
-    vals = attr.baseline_values(drivers, _rules(spark, data_dir)).collect()
+    vals = attr.baseline_values(drivers, _rules(drivers, data_dir)).collect()
     baselines = {r["parameter"]: (r["rule"], r["baseline"]) for r in vals}
     return attr.versus_baseline(drivers, coefs, KEYS, baselines)
 
@@ -113,11 +113,6 @@ def spend_columns(spend: DataFrame) -> list[str]:
     return [c for c in spend.columns if c not in SPEND_KEYS]
 
 
-def spend_long(spend: DataFrame) -> DataFrame:
-    cols = spend_columns(spend)
-    return spend.unpivot(list(SPEND_KEYS), cols, "channel", "spend")
-
-
 def spend_by_period_frame(spend: DataFrame) -> DataFrame:
     t = F.col("week_start")
     levels = F.explode(F.array(

@@ -209,9 +209,7 @@ FROM l JOIN s USING (column_name)
 def one_hot_encode(spark: SparkSession, data_dir: str, drop: str | None = None) -> DataFrame:
     """One 0/1 column per region, all zeros for a missing region."""
     p = panel_by_week(spark, data_dir)
-    levels = sorted(r[0] for r in p.select("region").where("region is not null").distinct().limit(10_001).collect())
-    if len(levels) > 10_000:
-        raise ValueError("too many levels to one-hot encode")
+    levels = sorted(r[0] for r in p.select("region").where("region is not null").distinct().collect())
     return p.select(*KEYS, *fe.one_hot("region", levels, "region", drop))
 
 
@@ -523,13 +521,9 @@ def mix_bayesian_refresh(spark: SparkSession, data_dir: str, cut: str = "2019-01
         "y", *[F.coalesce(fe.minmax_expr(t, *stats[t]), F.lit(0.0)).alias(t) for t in terms])
     mom = linear.raw_moments_by(d2, None, "y", terms)[None]
     d.unpersist()
-    group_avg = {}
-    for t in terms:
-        vals = [eff[t] for eff in coefs.group.values() if t in eff]
-        group_avg[t] = float(np.mean(vals)) if vals else 0.0
-    gi = [eff[attr.GROUP_INTERCEPT] for eff in coefs.group.values() if attr.GROUP_INTERCEPT in eff]
-    prior = np.array([coefs.intercept + (float(np.mean(gi)) if gi else 0.0)]
-                     + [coefs.fixed[t] + group_avg[t] for t in terms])
+    average = coefs.average_effects()
+    prior = np.array([coefs.intercept + average.get(attr.GROUP_INTERCEPT, 0.0)]
+                     + [coefs.fixed[t] + average.get(t, 0.0) for t in terms])
     xtx, xty = _uncentred(mom)
     s2 = mom.sse(float(prior[0]), prior[1:]) / mom.n
     mean, psd = bayes_posterior(xtx, xty, prior, np.full(len(prior), 5.0), s2)

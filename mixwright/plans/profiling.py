@@ -311,7 +311,8 @@ v AS (SELECT * FROM l WHERE x IS NOT NULL),
 r AS (SELECT column_name, min(x) AS lo, max(x) AS hi FROM v GROUP BY column_name),
 b AS (
   SELECT v.column_name, oos_flag,
-         CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((x - lo) / ((hi - lo) / 10)) AS INTEGER) + 1, 10) END AS bin
+         CASE WHEN hi = lo THEN 1
+              ELSE 1 + len(list_filter(range(1, 10), lambda i: lo + (hi - lo) * i / 10 <= x)) END AS bin
   FROM v JOIN r USING (column_name)
 ), c AS (SELECT column_name, oos_flag, bin, count(*) AS n FROM b GROUP BY ALL),
 grid AS (

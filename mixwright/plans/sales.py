@@ -380,7 +380,8 @@ def sales_holdout_scoring(spark: SparkSession, data_dir: str, seed: int = 42) ->
     fit, test, _, feats = _fit_sales_model(spark, data_dir, out, seed)
     write_parquet(linear.coefficient_frame(spark, ["intercept", *feats], fit.beta), f"{out}/model")
     model = spark.read.parquet(f"{out}/model")
-    return score_rows(test, model).select(*FEATURE_KEYS, "units_a", "yhat")
+    write_parquet(score_rows(test, model).select(*FEATURE_KEYS, "units_a", "yhat"), f"{out}/scored")
+    return spark.read.parquet(f"{out}/scored")
 
 
 def sales_modelling_job(spark: SparkSession, data_dir: str, seed: int = 42, run_id: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Jobs that cut lineage or persist stage outputs write under the folder the cluster names
 in ``spark.checkpoint.dir``. When a session has none (a laptop, a unit test) the session's
-warehouse folder is used instead and registered as the checkpoint folder, so that
+warehouse folder is used instead (on a cluster that would be a machine's own, so jobs fail there) and registered as the checkpoint folder, so that
 ``DataFrame.checkpoint()`` works too.
 """
 
@@ -19,6 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not conf_dir:
         conf_dir = spark.sparkContext.getCheckpointDir()
     if not conf_dir:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         conf_dir = warehouse.rstrip("/") + "/_mixwright_checkpoints"
         spark.sparkContext.setCheckpointDir(conf_dir)

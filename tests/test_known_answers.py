@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,7 +96,7 @@ def test_correlation_ratio(spark):
 def _attribution_input(spark):
     df = spark.createDataFrame([("m", "2019-01-07", 2.0, 3.0, 1.0)], "market_id string, week_start string, b1 double, "
                                                                      "i1 double, i2 double")
-    coefs = attr.Coefficients(1.0, {"b1": 0.5, "i1": 0.2, "i2": -0.1}, {})
+    coefs = attr.Coefficients(1.0, {"b1": 0.5, "i1": 0.2, "i2": -0.1})
     return df, coefs
 
 
@@ -146,7 +147,7 @@ def test_response_curve_known_case(spark):
     spend = spark.createDataFrame([("m", "2019-06-03", 400.0)], "market_id string, week_start string, tv_national double") \
         .withColumn("week_start", F.to_date("week_start"))
     panel = spend.select("week_start")
-    coefs = attr.Coefficients(0.0, {"S_tv_2_adstock": 0.5}, {})
+    coefs = attr.Coefficients(0.0, {"S_tv_2_adstock": 0.5})
     out = {r["k"]: r for r in curves_table(rev, spend, [("tv", "tv_national")], coefs, panel).collect()}
     assert sorted(out) == CURVE_STEPS
     assert out[0.5]["sales_log_log"] == pytest.approx(1224.744871, abs=1e-6)
@@ -202,3 +203,27 @@ def test_distributed_quantiles_match_exact_percentile(spark):
     for r in ref:
         for q, v in zip(qs, r["p"]):
             assert got[(r["g"], q)] == pytest.approx(v, rel=1e-12, abs=1e-12)
+
+
+def test_scoring_takes_any_number_of_market_effects(spark):
+    n = 110_000
+    market = F.format_string("m%06d", "id")
+    effect = lambda term, beta: spark.range(n).select(F.lit(term).alias("term"), market.alias("market_id"), beta.alias("beta"))
+    table = (spark.createDataFrame([(attr.INTERCEPT, None, 1.0), ("x", None, 0.5)], "term string, market_id string, beta double")
+             .unionByName(effect(attr.GROUP_INTERCEPT, F.col("id") / n)).unionByName(effect("x", F.lit(0.25))))
+    rows = spark.createDataFrame([("m055000", 2.0), ("elsewhere", 2.0)], "market_id string, x double")
+    eta = {r["market_id"]: r["eta"] for r in attr.score(rows, attr.Coefficients.from_frame(table), ["market_id"]).collect()}
+    assert eta == pytest.approx({"m055000": 1.0 + 0.5 + 2 * 0.75, "elsewhere": 2.0})
+
+
+def test_coordinate_descent_says_when_it_has_not_converged():
+    g, c = np.array([[1.0, 0.9], [0.9, 1.0]]), np.array([1.0, 0.2])
+    beta = linear.lasso_cd(g, c, 0.0)
+    assert g @ beta == pytest.approx(c)
+    with pytest.raises(RuntimeError):
+        linear.lasso_cd(g, c, 0.0, max_iter=2)
+
+
+def test_incomplete_beta_known_values():
+    assert linear.betainc(2, 3, 0.4) == pytest.approx(0.5248, abs=1e-12)
+    assert linear.t_two_sided_p(2.0, 10) == pytest.approx(0.07338803477074, abs=1e-12)
