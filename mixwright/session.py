@@ -1,9 +1,10 @@
 """Session-level helpers: where durable intermediate results go.
 
 Jobs that cut lineage or persist stage outputs write under the folder the cluster names
-in ``spark.checkpoint.dir``. When a session has none (a laptop, a unit test) the session's
-warehouse folder is used instead (on a cluster that would be a machine's own, so jobs fail there) and registered as the checkpoint folder, so that
-``DataFrame.checkpoint()`` works too.
+in ``spark.checkpoint.dir``. When a local session has none (a laptop, a unit test) its
+warehouse folder is used instead and registered as the checkpoint folder, so that
+``DataFrame.checkpoint()`` works too. A cluster's machines would not share that folder, so
+there the setting is required.
 """
 
 from __future__ import annotations
