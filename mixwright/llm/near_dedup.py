@@ -4,7 +4,8 @@ A shingle is five words with the number of its occurrence in the text, so repeat
 each of many hash functions a text's two smallest shingles are kept in text order; two
 texts agree on such a pair only if they share both shingles in the same order, which makes
 agreement follow edit similarity. Texts that agree on a band of pairs are candidates,
-and an alignment of their shingles near the diagonal decides.
+and an alignment of their shingles near the diagonal decides. Where many texts agree on a
+band, for instance by a common passage, their rarest shingles select the candidates.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: Low bits that hold a shingle's place among those of its text.
 PLACE_BITS = np.uint64(24)
+#: Low bits of a shingle that choose the counter of its uses.
+COUNTER_BITS = 21
 
 
 class WordHashes(WordCache):
@@ -160,28 +163,103 @@ def _keyed(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.withColumns({"_text": text, "text_key": F.unhex(F.md5(text.cast("binary")))})
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, text_col: str, least: float) -> DataFrame:
-    """The pairs (a, b) of text keys whose texts align well enough."""
+def _shingled(docs: DataFrame, text_col: str, needed: DataFrame) -> DataFrame:
+    """``text_key`` and packed shingle hashes of the texts whose keys are in ``needed``."""
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = [shingles(_WORDS.of(t.as_py())).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["text_key", "shingles"])
 
+    texts = keep_keys(_keyed(docs, text_col).select("text_key", F.col("_text").cast("binary").alias("_text")), "text_key", needed)
+    return cut_lineage(texts.dropDuplicates(["text_key"]).mapInArrow(shorten, "text_key binary, shingles binary"))
+
+
+def _aligned(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) of text keys whose ``texts`` align well enough."""
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = [aligned_similarity(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), least) >= least
                     for x, y in zip(batch.column(2), batch.column(3), strict=True)]
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
-    pairs = cut_lineage(pairs)
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    texts = keep_keys(_keyed(docs, text_col).select("text_key", F.col("_text").cast("binary").alias("_text")), "text_key", needed)
-    texts = cut_lineage(texts.dropDuplicates(["text_key"]).mapInArrow(shorten, "text_key binary, shingles binary"))
     side = lambda name: texts.select(F.col("text_key").alias(name), F.col("shingles").alias(f"of_{name}"))
     return cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
                        .mapInArrow(align, "a binary, b binary"))
 
 
+def _verified(pairs: DataFrame, docs: DataFrame, text_col: str, least: float) -> DataFrame:
+    """The pairs (a, b) of text keys whose texts in ``docs`` align well enough."""
+    pairs = cut_lineage(pairs)
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
+    return _aligned(pairs, _shingled(docs, text_col, needed), least)
+
+
+def _counters(texts: DataFrame) -> np.ndarray:
+    """Uses of shingles in ``texts``; those with equal low bits share a counter."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                lines = [_counter(numbered(np.frombuffer(t.as_py(), np.uint64))) for t in batch.column(0).slice(at, 256)]
+                found, n = np.unique(np.concatenate(lines), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(n, pa.int64())], names=["counter", "n"])
+
+    used = texts.select("shingles").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).filter("n > 1").toArrow()
+    total = np.ones(1 << COUNTER_BITS, np.int64)
+    total[used["counter"].to_numpy()] = used["n"].to_numpy()
+    return total
+
+
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64((1 << COUNTER_BITS) - 1)).astype(np.int64)
+
+
+def rare_shingles(hashes: np.ndarray, counters: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """A text's rarest shingles, and how many of its shingles are as common or more.
+
+    There are as many as it takes for any two texts of similarity ``least`` to share one. Those
+    that no other text has are left out.
+    """
+    hashes = numbered(hashes)
+    uses = counters[_counter(hashes)]
+    order = np.lexsort((hashes, uses))[:len(hashes) - math.ceil(least * len(hashes) - 1e-6) + 1]
+    rest = len(hashes) - np.arange(len(order))
+    shared = uses[order] > 1
+    return hashes[order][shared], rest[shared]
+
+
+def _rare_pairs(texts: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) of ``texts`` with different roots that may reach a similarity of ``least``.
+
+    Let both texts' shingles be in one order, rare ones first. Then all that they share lies from the
+    first shared one on, so the shorter of the two remainders bounds what they share.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast(_counters(texts))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                lines = [np.frombuffer(t.as_py(), np.uint64) for t in part.column(2)]
+                found = [rare_shingles(line, sent.value, least) for line in lines]
+                owner = np.repeat(np.arange(len(lines)), [len(keys) for keys, _ in found])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(owner)), part.column(1).take(pa.array(owner)),
+                     pa.array(np.concatenate([keys for keys, _ in found]).view(np.int64)), pa.array(np.concatenate([rest for _, rest in found]), pa.int64()),
+                     pa.array(np.array([len(line) for line in lines])[owner], pa.int64())], names=["node", "root", "key", "rest", "size"])
+
+    rooted = (texts.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
+              .select("text_key", F.coalesce("root", "text_key").alias("root"), "shingles"))
+    keys = cut_lineage(rooted.mapInArrow(choose, "node binary, root binary, key long, rest long, size long"))
+    # Each pair has a text outside its key's largest group, so large groups are never paired with themselves.
+    largest = keys.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("largest"),
+                                                                     F.count(F.lit(1)).alias("roots")).filter("roots > 1")
+    outside = keys.join(largest, "key").filter("root != largest")
+    one, two = outside.alias("one"), keys.alias("two")
+    enough = F.least("one.rest", "two.rest") >= (F.col("one.size") + F.col("two.size")) * F.lit(least / (1 + least)) - 1e-6
+    return (one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.root") != F.col("two.root")) & enough)
+            .select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8,
                           bands: int = 14, pairs: int = 2) -> DataFrame:
     """Each row's id, ``class_id`` (the smallest id of its group) and ``kept``.
@@ -193,8 +271,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Equal texts are one node from the start. In a bucket every text is first compared with the
     bucket's smallest, which settles large groups with one link a text. What then still lies
-    apart in a bucket is compared along an order that another band gives, so the number of
-    comparisons grows with the texts and never with their pairs.
+    apart in a bucket is compared along an order that another band gives. Texts of buckets that
+    are in several groups even then are compared with all texts of other groups that share
+    one of their rarest shingles, so no pair of a bucket is missed.
     """
     rows = cut_lineage(_signed(docs, id_col, text_col, bands, pairs))
     texts = rows.groupBy("text_key").agg(F.first("bands").alias("bands"))
@@ -212,8 +291,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     previous = F.lag("first").over(Window.partitionBy("bucket").orderBy("first"))["node"]
     chain = apart.select(previous.alias("_p"), F.col("first")["node"].alias("_q")).filter("_p is not null")
     chain = chain.select(F.least("_p", "_q").alias("a"), F.greatest("_p", "_q").alias("b")).distinct()
-    more = _verified(chain.join(tried, ["a", "b"], "left_anti"), docs, text_col, least)
-    roots = connected_components(links.unionByName(more))
+    chain = cut_lineage(chain.join(tried, ["a", "b"], "left_anti"))
+    tried = tried.unionByName(chain)
+    links = links.unionByName(_verified(chain, docs, text_col, least))
+    roots = connected_components(links)
+
+    placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    split = split.filter("n > 2 and low != high").select("bucket")
+    crowded = cut_lineage(placed.join(split, "bucket", "left_semi").select(F.col("node").alias("text_key")).distinct())
+    if not crowded.isEmpty():
+        crowded = _shingled(docs, text_col, crowded)
+        pairs_left = cut_lineage(_rare_pairs(crowded, roots, least).join(tried, ["a", "b"], "left_anti"))
+        links = links.unionByName(_aligned(pairs_left, crowded, least))
+        roots = connected_components(links)
 
     members = rows.select(F.col(f"`{id_col}`").alias("_id"), "text_key")
     found = (members.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")

@@ -152,6 +152,14 @@ def test_near_duplicates_link_edited_copies(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 3, 4, 5, 7, 8, 9]
 
 
+def test_near_duplicates_are_found_among_texts_that_share_a_long_passage(spark):
+    passage = prose(7, 340)
+    # Made up for the test: 150 pairs, alike within a pair, and all with one passage in common.
+    texts = [" ".join(passage + prose(100 + i // 2, 24) + prose(1000 + i, 36)) for i in range(300)]
+    got = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_groups(table(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(300)}
+
+
 def test_disguised_insults_match_and_exceptions_do_not():
     # Insults are made up for the test.
     model = toxicity.Toxicity({"idiot ": 5.0, "trash ": 4.0, "vequ": 4.0})
