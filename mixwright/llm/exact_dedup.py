@@ -53,11 +53,12 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of equal texts, with the columns of ``docs``.
 
-    Of rows that also repeat the id, any one stays.
+    Of rows that also repeat the id, or have none, any one stays.
     """
     marked = duplicate_groups(docs, id_col, text_col).filter("kept")
     alone = marked.filter("group_size = 1")
-    copied = marked.filter("group_size > 1").dropDuplicates([id_col])
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    copied = marked.filter("group_size > 1").withColumn("_key", F.sha2(text, 256)).dropDuplicates(["_key"]).drop("_key")
     return alone.unionByName(copied).select([F.col(f"`{c}`") for c in docs.columns if c in marked.columns])
 
 

@@ -275,6 +275,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     are in several groups even then are compared with all texts of other groups that share
     one of their rarest shingles, so no pair of a bucket is missed.
     """
+    found = _grouped(docs, id_col, text_col, least, bands, pairs)
+    classes = found.groupBy("root").agg(F.min("_id").alias("class_id"))
+    return (found.join(classes, "root").withColumn("kept", F.col("_id").eqNullSafe(F.col("class_id")))
+            .select(F.col("_id").alias(id_col), "class_id", "kept"))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, least: float = 0.8, bands: int = 14, pairs: int = 2) -> DataFrame:
+    """``_id``, ``text_key`` and ``root`` of each row; rows of a group have one root."""
     rows = cut_lineage(_signed(docs, id_col, text_col, bands, pairs))
     texts = rows.groupBy("text_key").agg(F.first("bands").alias("bands"))
     other = F.get("bands", (F.col("_band") + 1) % F.lit(bands))
@@ -307,17 +315,25 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         roots = connected_components(links)
 
     members = rows.select(F.col(f"`{id_col}`").alias("_id"), "text_key")
-    found = (members.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
-             .withColumn("root", F.coalesce("root", "text_key")))
-    classes = found.groupBy("root").agg(F.min("_id").alias("class_id"))
-    return (found.join(classes, "root").withColumn("kept", F.col("_id").eqNullSafe(F.col("class_id")))
-            .select(F.col("_id").alias(id_col), "class_id", "kept"))
+    return (members.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
+            .withColumn("root", F.coalesce("root", "text_key")))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each group of near-duplicates, with the columns of ``docs``."""
-    dropped = cut_lineage(near_duplicate_groups(docs, id_col, text_col).filter("not kept").select(id_col))
-    return drop_keys(docs, F.col(f"`{id_col}`"), dropped)
+    """One document of each group of near-duplicates, with the columns of ``docs``.
+
+    The smallest id stays, and a null id only where no member has one. Rows are told apart by
+    their texts, so ids may be null or repeat.
+    """
+    found = _grouped(docs, id_col, text_col)
+    stays = found.groupBy("root").agg(F.min(F.struct(F.col("_id").isNull(), F.col("_id").alias("id"), F.col("text_key").alias("text"))).alias("stays"))
+    texts = cut_lineage(found.groupBy("root", "text_key").count().join(stays, "root").select("text_key", "count", "stays.id", "stays.text"))
+    copied = texts.filter("text_key = text and count > 1").select("text_key", F.col("id").alias("_stays"))
+    left = drop_keys(_keyed(docs, text_col).drop("_text"), F.col("text_key"), texts.filter("text_key != text").select("text_key"))
+    once = drop_keys(left, F.col("text_key"), copied.select("text_key"))
+    again = (keep_keys(left, "text_key", copied.select("text_key")).join(copied, "text_key")
+             .filter(F.col(f"`{id_col}`").eqNullSafe(F.col("_stays"))).dropDuplicates(["text_key"]).drop("_stays"))
+    return once.unionByName(again).select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,18 @@ def test_exact_duplicates_keep_the_largest_id(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == [1, 2, 4, 5, 6, 7]
 
 
+def test_duplicates_are_dropped_by_text_when_ids_are_null_or_repeat(spark):
+    base = prose(8, 200)
+    near = [" ".join(base), " ".join([*base, "more"])]
+    rows = lambda pairs: spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in pairs], DOCS)
+    kept = lambda df: sorted(r["text"] for r in df.collect())
+    copies = rows([(None, "one"), (None, "one"), (None, "two"), (None, "two"), (7, "three"), (7, "three"), (7, "four"), (7, "four")])
+    assert kept(exact_dedup.drop_duplicates(copies)) == ["four", "one", "three", "two"]
+    assert kept(near_dedup.drop_near_duplicates(copies)) == ["four", "one", "three", "two"]
+    assert len(kept(near_dedup.drop_near_duplicates(rows([(None, t) for t in near])))) == 1
+    assert kept(near_dedup.drop_near_duplicates(rows([(1, near[0]), (2, near[1]), (2, "other")]))) == sorted([near[0], "other"])
+
+
 def test_operators_take_empty_tables(spark):
     empty = table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
