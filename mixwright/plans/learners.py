@@ -26,23 +26,28 @@ from mixwright.plans.panel import CHANNELS, KEYS, panel_by_week, with_split
 from mixwright.session import job_dir
 
 TREE_FEATURES = (*CHANNELS, "avg_price", "competitor_price", "acv_distribution", "holiday")
+MISSING_FLAGS = tuple(f"{c}_missing" for c in TREE_FEATURES)
 
 
 def _tree_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every market-week; a missing driver gets its mean over the training weeks and a flag."""
     p = with_split(panel_by_week(spark, data_dir))
-    return p.select(*KEYS, "split", finite_or_null("units").alias("label"),
-                    *[finite_or_null(c).alias(c) for c in TREE_FEATURES])
+    p = p.select(*KEYS, "split", finite_or_null("units").alias("label"),
+                 *[finite_or_null(c).alias(c) for c in TREE_FEATURES])
+    means = p.where(F.col("split") == "train").agg(*[F.avg(c).alias(c) for c in TREE_FEATURES]).first()
+    return p.select(*KEYS, "split", "label", *[F.coalesce(c, F.lit(float(means[c] or 0.0))).alias(c) for c in TREE_FEATURES],
+                    *[F.col(c).isNull().cast("double").alias(flag) for c, flag in zip(TREE_FEATURES, MISSING_FLAGS)])
 
 
 def _gbt(seed: int = 42) -> Pipeline:
-    asm = VectorAssembler(inputCols=list(TREE_FEATURES), outputCol="features", handleInvalid="skip")
+    asm = VectorAssembler(inputCols=[*TREE_FEATURES, *MISSING_FLAGS], outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=50, maxDepth=4, seed=seed)
     return Pipeline(stages=[asm, gbt])
 
 
 def boosted_trees_units(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Gradient-boosted regression trees for weekly units, trained on training weeks;
-    predictions for the test weeks (rows with every driver present)."""
+    predictions for every market in the test weeks."""
     d = _tree_rows(spark, data_dir).cache()
     train = d.where((F.col("split") == "train") & F.col("label").isNotNull())
     model = _gbt(seed).fit(train)
@@ -53,11 +58,12 @@ def boosted_trees_units(spark: SparkSession, data_dir: str, seed: int = 42) -> D
 
 
 def feature_importance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Drivers ranked by their importance in a boosted tree ensemble for weekly units."""
+    """Drivers ranked by their importance in a boosted tree ensemble for weekly units; a
+    driver's importance includes that of its missing flag."""
     d = _tree_rows(spark, data_dir)
     train = d.where((F.col("split") == "train") & F.col("label").isNotNull())
     model = _gbt(seed).fit(train)
-    imp = model.stages[-1].featureImportances.toArray()
+    imp = model.stages[-1].featureImportances.toArray().reshape(2, -1).sum(axis=0)
     rows = sorted(zip(TREE_FEATURES, imp), key=lambda t: (-t[1], t[0]))
     return spark.createDataFrame([(c, float(v), i + 1) for i, (c, v) in enumerate(rows)],
                                  "column_name string, importance double, rank int")
