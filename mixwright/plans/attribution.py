@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from mixwright.functions.columns import month_label, quarter_label, safe_div, year_label
 from mixwright.operators import attribution as attr
 from mixwright.plans import mix as mix_sql
-from mixwright.plans.panel import BASE_VARS, CHANNELS, KEYS, driver_table, panel_by_week, panel_rows
-from mixwright.session import cut_lineage, job_dir
+from mixwright.plans.panel import BASE_VARS, CHANNELS, KEYS, driver_table, panel_by_week, panel_rows, scaled_drivers
+from mixwright.session import job_dir
 from mixwright.sources.tables import read_table, write_parquet
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,8 @@ def import_prior_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return driver_table(panel_by_week(spark, data_dir), index_source=panel_rows(spark, data_dir))
+    """The drivers that the workbook's terms name, on the scale that its coefficients were fitted on."""
+    return scaled_drivers(driver_table(panel_by_week(spark, data_dir), index_source=panel_rows(spark, data_dir)))
 
 
 def _coefs(spark: SparkSession, data_dir: str) -> attr.Coefficients:
@@ -65,9 +66,7 @@ def baseline_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift of predicted units over a baseline scenario, split among drivers with rules."""
-    # The driver table feeds two passes (baseline statistics, then the split); a reliable
-    # checkpoint computes it once and cuts the lineage.
-    drivers = cut_lineage(_drivers(spark, data_dir))
+    drivers = _drivers(spark, data_dir)
     coefs = _coefs(spark, data_dir)
     vals = attr.baseline_values(drivers, _rules(drivers, data_dir)).collect()
     baselines = {r["parameter"]: (r["rule"], r["baseline"]) for r in vals}
@@ -231,7 +230,7 @@ def mix_attribution_job(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or job_dir(spark, "mix_attribution")
     panel = panel_by_week(spark, data_dir)
     coefs = _coefs(spark, data_dir)
-    drivers = driver_table(panel, index_source=panel_rows(spark, data_dir))
+    drivers = _drivers(spark, data_dir)
     contrib = attr.base_impact(drivers, coefs, KEYS, BASE_VARS)
     revenue = attr.with_revenue(contrib, panel_prices(panel), KEYS)
     write_parquet(revenue, f"{out}/contributions")

@@ -809,10 +809,16 @@ def _driver_terms_sql() -> str:
               THEN regexp_extract(term_label, '^(.*)_market_id\\[''(.*)''\\]$', 2) END AS market,
          beta
   FROM prior_coefficients
-), long AS (
+), unscaled AS (
   SELECT market_id, week_start, term, CASE WHEN isnan(v) OR isinf(v) THEN NULL ELSE v END AS v
   FROM (SELECT market_id, week_start, CAST(COLUMNS(* EXCLUDE (market_id, week_start, region)) AS DOUBLE)
         FROM drv) UNPIVOT INCLUDE NULLS (v FOR term IN (COLUMNS(* EXCLUDE (market_id, week_start))))
+), bounds AS (
+  SELECT term, min(v) AS lo, max(v) AS hi FROM unscaled, cut WHERE week_start < cutoff GROUP BY term
+), long AS (
+  SELECT market_id, week_start, term,
+         CASE WHEN v IS NULL OR term = 'holiday' THEN v WHEN hi = lo THEN 0 ELSE (v - lo) / (hi - lo) END AS v
+  FROM unscaled LEFT JOIN bounds USING (term)
 ), terms AS (
   SELECT l.market_id, l.week_start, l.term, l.v,
          f.beta + coalesce((SELECT g.beta FROM coef g WHERE g.market = l.market_id AND g.term = l.term), 0) AS b

@@ -12,9 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from mixwright.functions.columns import finite_or_null, is_missing
+from mixwright.operators import features as fe
 from mixwright.operators import series
+from mixwright.session import cut_lineage
 from mixwright.sources.tables import read_table
 
 KEYS = ("market_id", "week_start")
@@ -141,6 +144,15 @@ def with_split(panel: DataFrame, share: float = TEST_SHARE, time_col: str = "wee
         "split", F.when(F.col(time_col) >= F.col("cutoff"), "test").otherwise("train")).drop("cutoff")
 
 
+def scaled_drivers(drivers: DataFrame, unscaled: Sequence[str] = ("holiday",)) -> DataFrame:
+    """``drivers`` with every number but ``unscaled`` on the scale of the training weeks, whose least value
+    becomes 0 and greatest 1; other weeks may lie outside. The table is computed once for both passes."""
+    drivers = cut_lineage(drivers)
+    cols = [f.name for f in drivers.schema.fields if isinstance(f.dataType, NumericType) and f.name not in unscaled]
+    stats = fe.minmax_stats(with_split(drivers).where(F.col("split") == "train"), cols)
+    return drivers.withColumns({c: fe.minmax_expr(c, *stats[c]) for c in cols})
+
+
 def panel_sql_ctes() -> str:
     """SQL common table expressions for the panel with one row per market-week (the same
     resolution as ``panel_by_week``) and its test-week cut-off; used by reference SQL."""

@@ -31,13 +31,14 @@ POS_SCHEMA = ("system_calendar_key_n bigint, store_id bigint, product_id bigint,
               "sales_units_value bigint, sales_lbs_value double, load_ts timestamp_ntz")
 CLEAN_POS_COLUMNS = ("date", "store_id", "product_id", "sales_dollars_value", "sales_units_value",
                      "sales_lbs_value", "load_ts")
+UNKNOWN_DAY = 19000101
 # Canonical manufacturer names of the vendor list.
 VENDORS = ("A", "B", "F", "Others", "Private Label")
 CLIENT_VENDOR = "A"
 PLATFORM_FLAGS = ("amazon", "walmart", "instacart", "chewy")
-POST_LAG_WEEKS = 7
-SEARCH_LAG_WEEKS = 1
-WARMUP_WEEKS = 7
+POST_LAG_ROWS = 7
+SEARCH_LAG_ROWS = 1
+WARMUP_ROWS = 7
 FEATURE_KEYS = ("theme_id", "week_start", "platform")
 
 
@@ -50,8 +51,10 @@ def read_pos_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_pos_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(cleaned lines, quarantined lines). A line is valid when its calendar key has
-    exactly 8 digits forming a real yyyyMMdd date; all valid lines are kept (a bag)."""
-    d = raw.withColumn("date", cl.parse_yyyymmdd("system_calendar_key_n"))
+    exactly 8 digits forming a real yyyyMMdd date other than the feed's filler for an unknown
+    day; all valid lines are kept (a bag)."""
+    key = F.col("system_calendar_key_n")
+    d = raw.withColumn("date", F.when(key != UNKNOWN_DAY, cl.parse_yyyymmdd(key)))
     good = d.where(F.col("date").isNotNull()).select(*CLEAN_POS_COLUMNS)
     bad = d.where(F.col("date").isNull()).drop("date")
     return good, bad
@@ -186,18 +189,14 @@ def vendor_week_features(sales: DataFrame, vendors: DataFrame, themes: DataFrame
 
 
 def platform_week_features(social: DataFrame, search: DataFrame) -> DataFrame:
-    """(theme, week, platform) rows with platform flags, posts 7 weeks earlier and search
-    volume of the previous week; each series' first 7 weeks are dropped."""
+    """(theme, week, platform) rows with platform flags, posts from 7 rows earlier and search volume
+    from the row before, whatever weeks are missing between; each series' first 7 rows are dropped."""
     j = social.join(search, ["theme_id", "week_start"])
-    day = F.datediff(F.col("week_start"), F.lit("1970-01-05").cast("date"))
-    w = Window.partitionBy("theme_id", "platform").orderBy(day)
-    post_lag = F.max("total_post").over(w.rangeBetween(-7 * POST_LAG_WEEKS, -7 * POST_LAG_WEEKS))
-    search_lag = F.max("search_volume").over(w.rangeBetween(-7 * SEARCH_LAG_WEEKS, -7 * SEARCH_LAG_WEEKS))
-    first = F.min("week_start").over(Window.partitionBy("theme_id", "platform"))
-    d = j.select("theme_id", "week_start", "platform", post_lag.cast("bigint").alias("total_post"),
-                 search_lag.cast("bigint").alias("google_platform"), first.alias("_first"),
+    w = Window.partitionBy("theme_id", "platform").orderBy("week_start")
+    d = j.select("theme_id", "week_start", "platform", F.lag("total_post", POST_LAG_ROWS).over(w).alias("total_post"),
+                 F.lag("search_volume", SEARCH_LAG_ROWS).over(w).alias("google_platform"), F.row_number().over(w).alias("_row"),
                  *[(F.col("platform") == p).cast("int").alias(p) for p in PLATFORM_FLAGS])
-    return d.where(F.col("week_start") >= F.date_add("_first", 7 * WARMUP_WEEKS)).drop("_first")
+    return d.where(F.col("_row") > WARMUP_ROWS).drop("_row")
 
 
 FEATURE_COLUMNS = (["total_post", "google_platform", *PLATFORM_FLAGS, "units_a"]
@@ -579,7 +578,7 @@ SELECT CAST(try_strptime(CAST(system_calendar_key_n AS VARCHAR), '%Y%m%d') AS DA
        store_id, product_id, sales_dollars_value, sales_units_value, sales_lbs_value, load_ts
 FROM pos_sales
 WHERE regexp_full_match(CAST(system_calendar_key_n AS VARCHAR), '[0-9]{8}')
-  AND try_strptime(CAST(system_calendar_key_n AS VARCHAR), '%Y%m%d') IS NOT NULL
+  AND try_strptime(CAST(system_calendar_key_n AS VARCHAR), '%Y%m%d') IS NOT NULL AND system_calendar_key_n <> 19000101
 """
 
 CLEAN_THEME_PRODUCT_SQL = """
@@ -644,7 +643,7 @@ SALES_VENDOR_JOIN_AUDIT_SQL = """
 WITH a AS (
   SELECT product_id FROM pos_sales
   WHERE regexp_full_match(CAST(system_calendar_key_n AS VARCHAR), '[0-9]{8}')
-    AND try_strptime(CAST(system_calendar_key_n AS VARCHAR), '%Y%m%d') IS NOT NULL
+    AND try_strptime(CAST(system_calendar_key_n AS VARCHAR), '%Y%m%d') IS NOT NULL AND system_calendar_key_n <> 19000101
 ), b AS (
   SELECT DISTINCT product_id,
          CASE WHEN lower(v) = 'a' THEN 'A' WHEN lower(v) = 'b' THEN 'B' WHEN lower(v) = 'f' THEN 'F'

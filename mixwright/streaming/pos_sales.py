@@ -167,7 +167,7 @@ WITH c AS (
   SELECT CAST(try_strptime(CAST(system_calendar_key_n AS VARCHAR), '%Y%m%d') AS DATE) AS date, *
   FROM pos_sales
   WHERE regexp_full_match(CAST(system_calendar_key_n AS VARCHAR), '[0-9]{8}')
-    AND try_strptime(CAST(system_calendar_key_n AS VARCHAR), '%Y%m%d') IS NOT NULL
+    AND try_strptime(CAST(system_calendar_key_n AS VARCHAR), '%Y%m%d') IS NOT NULL AND system_calendar_key_n <> 19000101
 ), s AS (
   SELECT date, store_id, product_id, sales_dollars_value, sales_units_value, sales_lbs_value, load_ts
   FROM c

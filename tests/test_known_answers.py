@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from mixwright.operators import attribution as attr
 from mixwright.operators import features as fe
 from mixwright.operators import linear, profile, series
+from mixwright.plans import sales
 from mixwright.plans.attribution import CURVE_STEPS, curves_table, rollup_contributions
 
 
@@ -227,3 +229,35 @@ def test_coordinate_descent_says_when_it_has_not_converged():
 def test_incomplete_beta_known_values():
     assert linear.betainc(2, 3, 0.4) == pytest.approx(0.5248, abs=1e-12)
     assert linear.t_two_sided_p(2.0, 10) == pytest.approx(0.07338803477074, abs=1e-12)
+
+
+def test_inference_of_a_singular_design_uses_the_pseudo_inverse(spark):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(40, 3))
+    x = np.c_[x, x[:, 0] + x[:, 1], np.full(40, 2.0)]
+    y = x[:, 0] - 2 * x[:, 2] + rng.normal(size=40)
+    rows = spark.createDataFrame([(float(t), *map(float, r)) for t, r in zip(y, x)], "y double, a double, b double, c double, d double, e double")
+    got = linear.inference_frame(spark, linear.ols(rows, "y", list("abcde")), ["intercept", *"abcde"]).collect()
+    design = np.c_[np.ones(40), x]
+    beta = np.linalg.pinv(design) @ y
+    noise = ((y - design @ beta) ** 2).sum() / (40 - np.linalg.matrix_rank(design))
+    assert np.allclose([r["beta"] for r in got], beta)
+    assert np.allclose([r["std_error"] for r in got], np.sqrt(noise * np.diag(np.linalg.pinv(design.T @ design))))
+    assert [r["vif"] is None for r in got] == [True, True, True, False, True, True]
+    few = linear.inference_frame(spark, linear.ols(rows.limit(1), "y", ["a"]), ["intercept", "a"]).collect()
+    assert all(r["std_error"] is None and r["p_value"] is None for r in few)
+
+
+def test_weekly_lags_go_by_rows_over_missing_weeks(spark):
+    weeks = [datetime.date(2018, 1, 1) + datetime.timedelta(weeks=w) for w in (0, 1, 2, 5, 6, 9, 10, 11, 20)]
+    social = spark.createDataFrame([(1, w, i) for i, w in enumerate(weeks)], "theme_id long, week_start date, total_post long")
+    search = spark.createDataFrame([(1, w, "google", 10 * i) for i, w in enumerate(weeks)],
+                                   "theme_id long, week_start date, platform string, search_volume long")
+    got = sorted((r["week_start"], r["total_post"], r["google_platform"]) for r in sales.platform_week_features(social, search).collect())
+    assert got == [(weeks[7], 0, 60), (weeks[8], 1, 70)]
+
+
+def test_lines_of_an_unknown_day_are_quarantined(spark):
+    raw = spark.createDataFrame([(k, 1, 1, 1.0, 1, 1.0, None) for k in (20180101, 19000101, 20181301)], sales.POS_SCHEMA)
+    good, bad = sales.split_pos_sales(raw)
+    assert good.count() == 1 and sorted(r[0] for r in bad.collect()) == [19000101, 20181301]
