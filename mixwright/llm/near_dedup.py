@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,10 @@ NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 PLACE_BITS = np.uint64(24)
 #: Low bits of a shingle that choose the counter of its uses.
 COUNTER_BITS = 21
+#: Numbers of 64 bits in a text's parity bitmap.
+PARITIES = 8
+#: Pairs whose shingles are sent to a Python worker at once.
+PAIRS_AT_ONCE = 1000
 
 
 class WordHashes(WordCache):
@@ -183,8 +188,21 @@ def _aligned(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
     side = lambda name: texts.select(F.col("text_key").alias(name), F.col("shingles").alias(f"of_{name}"))
-    return cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
-                       .mapInArrow(align, "a binary, b binary"))
+    with _batches_of(pairs.sparkSession, PAIRS_AT_ONCE):
+        return cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
+                           .mapInArrow(align, "a binary, b binary"))
+
+
+@contextmanager
+def _batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within it, jobs send at most so many rows at once to Python: texts can be long."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, text_col: str, least: float) -> DataFrame:
@@ -227,13 +245,24 @@ def rare_shingles(hashes: np.ndarray, counters: np.ndarray, least: float) -> tup
     return hashes[order][shared], rest[shared]
 
 
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """A bitmap that says of each group of shingles whether the text holds an odd number of them.
+
+    Where two texts' bitmaps differ, one text has a shingle that the other lacks.
+    """
+    bits = np.bincount((numbered(hashes) >> np.uint64(32) & np.uint64(64 * PARITIES - 1)).astype(np.int64), minlength=64 * PARITIES) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def _rare_pairs(texts: DataFrame, roots: DataFrame, least: float) -> DataFrame:
     """All pairs (a, b) of ``texts`` with different roots that may reach a similarity of ``least``.
 
     Let both texts' shingles be in one order, rare ones first. Then all that they share lies from the
-    first shared one on, so the shorter of the two remainders bounds what they share.
+    first shared one on, so the shorter of the two remainders bounds what they share. Their parity bitmaps
+    bound from below what they don't share.
     """
     sent = texts.sparkSession.sparkContext.broadcast(_counters(texts))
+    parities = [f"parity_{i}" for i in range(PARITIES)]
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -245,18 +274,21 @@ def _rare_pairs(texts: DataFrame, roots: DataFrame, least: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(owner)), part.column(1).take(pa.array(owner)),
                      pa.array(np.concatenate([keys for keys, _ in found]).view(np.int64)), pa.array(np.concatenate([rest for _, rest in found]), pa.int64()),
-                     pa.array(np.array([len(line) for line in lines])[owner], pa.int64())], names=["node", "root", "key", "rest", "size"])
+                     pa.array(np.array([len(line) for line in lines])[owner], pa.int64()),
+                     *map(pa.array, np.array([parity(line) for line in lines])[owner].T)], names=["node", "root", "key", "rest", "size", *parities])
 
     rooted = (texts.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
               .select("text_key", F.coalesce("root", "text_key").alias("root"), "shingles"))
-    keys = cut_lineage(rooted.mapInArrow(choose, "node binary, root binary, key long, rest long, size long"))
+    keys = cut_lineage(rooted.mapInArrow(choose, ", ".join(["node binary, root binary, key long, rest long, size long", *(f"{p} long" for p in parities)])))
     # Each pair has a text outside its key's largest group, so large groups are never paired with themselves.
     largest = keys.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("largest"),
                                                                      F.count(F.lit(1)).alias("roots")).filter("roots > 1")
     outside = keys.join(largest, "key").filter("root != largest")
     one, two = outside.alias("one"), keys.alias("two")
     enough = F.least("one.rest", "two.rest") >= (F.col("one.size") + F.col("two.size")) * F.lit(least / (1 + least)) - 1e-6
-    return (one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.root") != F.col("two.root")) & enough)
+    apart = sum((F.bit_count(F.col(f"one.{p}").bitwiseXOR(F.col(f"two.{p}"))) for p in parities), F.lit(0))
+    alike = apart <= (F.col("one.size") + F.col("two.size")) * F.lit((1 - least) / (1 + least)) + 1e-6
+    return (one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.root") != F.col("two.root")) & enough & alike)
             .select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct())
 
 
@@ -269,8 +301,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts without words are grouped only when identical. One row comes back for each input
     row. Other columns are not carried.
 
-    Equal texts are one node from the start. In a bucket every text is first compared with the
-    bucket's smallest, which settles large groups with one link a text. What then still lies
+    Equal texts are one node from the start. In a bucket every text is first compared with the one that
+    meets the most texts in all its buckets: the original of many altered copies meets more than each of them,
+    so large groups are settled with one link a text. What then still lies
     apart in a bucket is compared along an order that another band gives. Texts of buckets that
     are in several groups even then are compared with all texts of other groups that share
     one of their rarest shingles, so no pair of a bucket is missed.
@@ -288,9 +321,12 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, least: float = 0.8, ba
     other = F.get("bands", (F.col("_band") + 1) % F.lit(bands))
     buckets = cut_lineage(texts.select("text_key", "bands", F.posexplode("bands").alias("_band", "bucket"))
                           .select("bucket", F.col("text_key").alias("node"), other.alias("other")))
-    heads = buckets.groupBy("bucket").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    shared = cut_lineage(buckets.join(heads, "bucket"))
-    tried = cut_lineage(shared.filter("a != node").select("a", F.col("node").alias("b")).distinct())
+    full = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    met = cut_lineage(buckets.join(full, "bucket"))
+    central = met.join(met.groupBy("node").agg(F.sum("n").alias("met")), "node")
+    heads = central.groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("a"))
+    shared = cut_lineage(met.drop("n").join(heads, "bucket"))
+    tried = cut_lineage(shared.filter("a != node").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
     links = _verified(tried, docs, text_col, least)
     roots = connected_components(links)
 
