@@ -212,6 +212,24 @@ def _verified(pairs: DataFrame, docs: DataFrame, text_col: str, least: float) ->
     return _aligned(pairs, _shingled(docs, text_col, needed), least)
 
 
+def _linked(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Those of ``pairs`` that align, as far as it takes to connect all texts that the aligned pairs connect.
+
+    Each text is first compared with its partner of the most pairs. Only pairs that this leaves apart are
+    compared after it.
+    """
+    ends = pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    partners = ends.groupBy("a").count().withColumnRenamed("a", "b")
+    first = ends.join(partners, "b").groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b"))
+    first = cut_lineage(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = _aligned(first, texts, least)
+    roots = connected_components(links)
+    root = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
+    rest = (pairs.join(first, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
+            .filter("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b"))
+    return links.unionByName(_aligned(cut_lineage(rest), texts, least))
+
+
 def _counters(texts: DataFrame) -> np.ndarray:
     """Uses of shingles in ``texts``; those with equal low bits share a counter."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -347,7 +365,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, least: float = 0.8, ba
     if not crowded.isEmpty():
         crowded = _shingled(docs, text_col, crowded)
         pairs_left = cut_lineage(_rare_pairs(crowded, roots, least).join(tried, ["a", "b"], "left_anti"))
-        links = links.unionByName(_aligned(pairs_left, crowded, least))
+        links = links.unionByName(_linked(pairs_left, crowded, least))
         roots = connected_components(links)
 
     members = rows.select(F.col(f"`{id_col}`").alias("_id"), "text_key")
