@@ -12,7 +12,7 @@ import logging
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixwright.functions.columns import month_label, quarter_label, safe_div, year_label
@@ -112,14 +112,19 @@ def spend_columns(spend: DataFrame) -> list[str]:
     return [c for c in spend.columns if c not in SPEND_KEYS]
 
 
-def spend_by_period_frame(spend: DataFrame) -> DataFrame:
-    t = F.col("week_start")
-    levels = F.explode(F.array(
+def spend_levels(week: str = "week_start") -> Column:
+    """The month, quarter and year of a week, and the whole span, as rows of (level, period) in ``lp``."""
+    t = F.col(week)
+    return F.explode(F.array(
         F.struct(F.lit("month").alias("level"), month_label(t).alias("period")),
         F.struct(F.lit("quarter").alias("level"), quarter_label(t).alias("period")),
         F.struct(F.lit("year").alias("level"), year_label(t).alias("period")),
         F.struct(F.lit("overall").alias("level"), F.lit("overall").alias("period")),
     )).alias("lp")
+
+
+def spend_by_period_frame(spend: DataFrame) -> DataFrame:
+    levels = spend_levels()
     cols = spend_columns(spend)
     # Sum the wide columns first (one partial aggregate per period), then unpivot the
     # small result: the fact rows are never multiplied by the channel count.

@@ -437,6 +437,11 @@ def contiguous_folds(df: DataFrame, k: int, order: Sequence[str]) -> DataFrame:
 
 def _lasso(spark: SparkSession, data_dir: str):
     d, drivers, base = lasso_design(spark, data_dir)
+    return d, drivers, *fit_lasso(d, drivers), base
+
+
+def fit_lasso(d: DataFrame, drivers: Sequence[str]) -> tuple[float, np.ndarray, linear.RawMoments]:
+    """Intercept, coefficients and moments of the lasso on the training rows of ``d``."""
     train = d.where((F.col("split") == "train") & F.col("y").isNotNull())
     folded = contiguous_folds(train, 5, ["week_start", "market_id"])
     folds = linear.raw_moments_by(folded, "fold", "y", drivers)
@@ -446,8 +451,7 @@ def _lasso(spark: SparkSession, data_dir: str):
         total = m if total is None else total + m
     g, c, mx, my = total.centred()
     beta = linear.lasso_cd(g, c, alpha)
-    b0 = my - float(mx @ beta)
-    return d, drivers, b0, beta, total, base
+    return my - float(mx @ beta), beta, total
 
 
 def mix_lasso_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ into the scan. Writers overwrite, which makes re-running a job idempotent.
 
 from __future__ import annotations
 
+import csv
 import logging
 from collections.abc import Mapping, Sequence
 
@@ -35,7 +36,7 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str], schema: StructT
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: StructType | None = None,
              header: bool = True, skip_corrupt: bool = False) -> DataFrame:
-    """Read headed CSV files. With several paths, files are appended by column name.
+    """Read headed CSV files, folders or patterns as one table, matching columns by name.
 
     ``skip_corrupt`` skips unreadable files instead of failing. Files without a header are
     appended by position.
@@ -44,14 +45,66 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: StructType
     if skip_corrupt:
         reader = reader.option("ignoreCorruptFiles", "true")
     paths = [path] if isinstance(path, str) else list(path)
-    if header and len(paths) > 1:
-        # Spark would match the columns of files read together by position.
-        if schema is None:
-            return union_files([reader.option("inferSchema", "true").csv(p) for p in paths])
-        every = union_files([reader.csv(p) for p in paths])
-        return every.select([every[f.name].cast(f.dataType).alias(f.name) for f in schema])
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(paths)
+    if not header:
+        return (reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")).csv(paths)
+    groups = csv_headers(spark, paths)
+    if schema is None:
+        return union_files([reader.option("inferSchema", "true").csv(files) for files in groups.values()])
+    every = union_files([reader.csv(files) for files in groups.values()])
+    return every.select([every[f.name].cast(f.dataType).alias(f.name) for f in schema])
+
+
+def csv_headers(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files of ``paths`` by their header, both in order of file name. Only first lines are read.
+
+    A path may name a file, a folder or a pattern on any file system that Spark reads.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    files = []
+    for path in paths:
+        pattern = jvm.org.apache.hadoop.fs.Path(path)
+        system = pattern.getFileSystem(conf)
+        found = list(system.globStatus(pattern) or [])
+        found = [f for top in found for f in (system.listStatus(top.getPath()) if top.isDirectory() else [top])]
+        files += [(f.getPath(), system) for f in found if f.isFile() and f.getPath().getName()[0] not in "_."]
+    if not files:
+        raise FileNotFoundError(f"no CSV files in {list(paths)}")
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file, system in sorted(files, key=lambda f: f[0].toString()):
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+        stream = system.open(file)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        try:
+            line = reader.readLine()
+        finally:
+            reader.close()
+        if line:
+            groups.setdefault(tuple(next(csv.reader([line.removeprefix("\ufeff")]))), []).append(file.toString())
+    return groups
+
+
+#: Keeps text as it is: any character inside quotes, and a marker of its own for null, so that empty text stays text.
+CSV_TEXT = {"header": True, "nullValue": "\\N", "emptyValue": "", "quote": '"', "escape": '"', "multiLine": True,
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def load_csv_feed(spark: SparkSession, pattern: str, schema: StructType, skip: bool = False) -> tuple[DataFrame, list[str]]:
+    """All files that match ``pattern`` as one table, and the files that were skipped.
+
+    Columns are matched by name. The first file by name sets which columns there are. A file with others is skipped
+    and logged if ``skip`` is set; else it fails the load. ``\\N`` stands for null.
+    """
+    groups = csv_headers(spark, [pattern])
+    first = min(groups, key=lambda header: groups[header][0])
+    taken = {header: files for header, files in groups.items() if sorted(header) == sorted(first)}
+    skipped = sorted(file for header, files in groups.items() if header not in taken for file in files)
+    if skipped and not skip:
+        raise ValueError(f"columns differ from {list(first)} in {skipped}")
+    for file in skipped:
+        log.warning("skipped %s: its columns differ from %s", file, list(first))
+    kinds = {f.name: f for f in schema}
+    frames = [spark.read.options(**CSV_TEXT).schema(StructType([kinds[name] for name in header])).csv(files) for header, files in taken.items()]
+    return union_files(frames).select([f.name for f in schema]), skipped
 
 
 def union_files(frames: Sequence[DataFrame], strict: bool = True) -> DataFrame:
