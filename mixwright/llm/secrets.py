@@ -25,11 +25,12 @@ KINDS = ("assign", "access", "hex", "key", "signed_token")
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}(?![A-Za-z0-9+/_=-])")
+# Matches start only where a run of letters starts and never give letters back, so long texts take linear time.
+ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}+={0,2}+(?![A-Za-z0-9+/_=-])")
 ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
-SIGNED = re.compile(r"([A-Za-z0-9_-]{10,})\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
+SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{10,}+)\.[A-Za-z0-9_-]{2,}+\.[A-Za-z0-9_-]*")
 #: First bytes of the fields that key encodings start with.
-ASN1_SEQUENCE, ASN1_INTEGER = 0x30, 0x02
+ASN1_SEQUENCE, ASN1_INTEGER, ASN1_OCTETS = 0x30, 0x02, 0x04
 SSH_MAGIC = b"openssh-key-v1\0"
 
 
@@ -47,7 +48,10 @@ def _asn1_item(data: bytes, at: int) -> tuple[int, int, int] | None:
 
 
 def _asn1_key(data: bytes) -> bool:
-    """A sequence that spans all bytes, whose items fit exactly and start as keys do."""
+    """A sequence that spans all bytes, whose items fit exactly and are those of a private key.
+
+    Private keys hold their secret as octets, or as one of six numbers or more; public keys and certificates don't.
+    """
     outer = _asn1_item(data, 0)
     if not outer or outer[0] != ASN1_SEQUENCE or outer[2] != len(data):
         return False
@@ -62,21 +66,27 @@ def _asn1_key(data: bytes) -> bool:
                 return False
         tags.append(item[0])
         at = item[2]
-    return len(tags) >= 2 and tags[0] in (ASN1_INTEGER, ASN1_SEQUENCE)
+    numbers = len(tags) >= 6 and set(tags) == {ASN1_INTEGER}
+    plain = tags[:1] == [ASN1_INTEGER] and ASN1_OCTETS in tags[1:3]
+    return numbers or plain or tags == [ASN1_SEQUENCE, ASN1_OCTETS]
 
 
 def _ssh_key(data: bytes) -> bool:
-    """Length-prefixed fields that use all bytes, the first naming the kind of key."""
-    if data.startswith(SSH_MAGIC):
-        return True
-    fields, at = [], 0
+    """The stored form of a private key: length-prefixed fields that use all bytes.
+
+    They are the cipher and two fields on how its password is used, then after the number of keys each public
+    half, and last the private ones.
+    """
+    at, fields, wanted = len(SSH_MAGIC), 0, 3
+    if not data.startswith(SSH_MAGIC):
+        return False
     while at + 4 <= len(data):
-        end = at + 4 + int.from_bytes(data[at:at + 4], "big")
-        if end > len(data):
-            return False
-        fields.append(data[at + 4:end])
-        at = end
-    return at == len(data) and len(fields) >= 2 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
+        size, at = int.from_bytes(data[at:at + 4], "big"), at + 4
+        if fields == 3 and wanted == 3:
+            wanted += size + 1
+            continue
+        at, fields = at + size, fields + 1
+    return at == len(data) and fields == wanted > 4
 
 
 def _decoded(text: str) -> Iterator[bytes]:
@@ -92,7 +102,7 @@ def _decoded(text: str) -> Iterator[bytes]:
 
 
 def is_key(text: str) -> bool:
-    """Whether a base64 or hex string holds a structure that keys are stored in."""
+    """Whether a base64 or hex string holds a structure that private keys are stored in."""
     return any(_asn1_key(data) or _ssh_key(data) for data in _decoded(text))
 
 

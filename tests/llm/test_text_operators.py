@@ -6,6 +6,7 @@ import base64
 import json
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -104,13 +105,25 @@ def test_secrets_are_confirmed_by_structure():
     item = lambda tag, data: bytes([tag, len(data)]) + data
     key = item(0x30, item(0x02, b"\x00") + item(0x04, b"k" * 40))
     field = lambda data: len(data).to_bytes(4, "big") + data
-    ssh = field(b"ssh-ed25519") + field(b"p" * 32)
+    public = field(b"ssh-ed25519") + field(b"p" * 32)
+    ssh = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(public) + field(b"s" * 64)
     header = base64.urlsafe_b64encode(json.dumps({"alg": "HS256", "typ": "JWT"}).encode()).decode().rstrip("=")
     text = f"é {base64.b64encode(key).decode()} and {ssh.hex()} {header}.e30.c2ln Password = 'abcdef1' token: short"
     found = secrets.find_secrets(text)
     assert [k for k, _, _ in found] == ["key", "hex", "key", "signed_token", "assign"]
     assert all(0 <= a < b <= len(text) for _, a, b in found)
     assert not secrets.is_key(base64.b64encode(key[:-1]).decode()) and not secrets.is_key("a" * 64)
+    assert not secrets.is_key(ssh[:-1].hex())
+    of_numbers = item(0x30, item(0x02, b"n" * 64) + item(0x02, b"\1\0\1"))
+    named = item(0x30, item(0x30, item(0x06, b"1234")) + item(0x03, b"\0" + b"p" * 60))
+    assert not any(secrets.is_key(data.hex()) for data in (public, of_numbers, named)), "public keys are no secrets"
+
+
+@pytest.mark.parametrize("text", ["A" * 1_000_000 + "===", "eyJ" + "A" * 1_000_000, "eyJ." + "AAAAAAAAAAAA." * 80_000])
+def test_secret_scan_takes_linear_time(text):
+    start = time.process_time()
+    assert secrets.find_secrets(text) == []
+    assert time.process_time() - start < 2
 
 
 def test_license_notices_survive_small_changes(spark):
