@@ -3,8 +3,7 @@ importance, a cross-validated grid search and a mixed-effects model with per-mar
 random slopes.
 
 Trees and the grid search use Spark MLlib estimators, which train from distributed
-rows. The mixed model needs only per-market moment matrices (one aggregate grouped by
-market); its EM iterations run on those small matrices.
+rows. The mixed model is fitted from one row of sums per market (see ``operators.mixed``).
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixwright.functions.columns import finite_or_null
+from mixwright.operators.mixed import fit_mixed
 from mixwright.plans.mix import contiguous_folds, lasso_design
 from mixwright.plans.panel import CHANNELS, KEYS, panel_by_week, with_split
 from mixwright.session import job_dir
@@ -102,82 +102,22 @@ def model_search(spark: SparkSession, data_dir: str, folds: int = 3,
 RANDOM_TERMS = ("avg_price",)
 
 
-def _group_moments(df: DataFrame, group: str, cols: Sequence[str]) -> dict:
-    """Per-group sums of cross-products of ``cols`` (the last column is the target)."""
-    k = len(cols)
-    aggs = [F.count("*").alias("n")] + [F.sum(F.col(a) * F.col(b)).alias(f"m{i}_{j}")
-                                        for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
-    out = {}
-    for r in df.groupBy(group).agg(*aggs).collect():
-        m = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                m[i, j] = m[j, i] = r[f"m{i}_{j}"] or 0.0
-        out[r[group]] = (int(r["n"]), m)
-    return out
-
-
-def fit_random_slopes(groups: dict, p: int, q_idx: Sequence[int], iters: int = 200, tol: float = 1e-8):
-    """EM for y = X b + Z u_g + e with u_g ~ N(0, D), Z = the columns ``q_idx`` of X.
+def mix_mixed_effects_model(spark: SparkSession, data_dir: str, random_terms: Sequence[str] = RANDOM_TERMS) -> DataFrame:
+    """Mixed model of log units by restricted maximum likelihood: fixed effects for the scaled drivers (no
+    intercept) and random slopes per market.
 
-    ``groups``: group -> (n, M) with M the cross-product matrix of [X, y]. Returns fixed
-    effects, per-group predictions of u_g, D and the residual variance.
+    Rows by ``kind``: ``fixed`` effects (null for a driver that others explain), each market's ``random``
+    slopes, as deviations from the fixed effect, and the ``variance`` components.
     """
-    q = len(q_idx)
-    xtx = sum(m[:p, :p] for _, m in groups.values())
-    xty = sum(m[:p, p] for _, m in groups.values())
-    beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
-    n_tot = sum(n for n, _ in groups.values())
-    sig2 = max(float(sum(m[p, p] for _, m in groups.values()) - 2 * beta @ xty + beta @ xtx @ beta) / n_tot, 1e-12)
-    dmat = np.eye(q) * 0.1
-    u = {}
-    for _ in range(iters):
-        a_sum = np.zeros((p, p))
-        b_sum = np.zeros(p)
-        d_new = np.zeros((q, q))
-        rss = 0.0
-        dinv = np.linalg.inv(dmat)
-        posts = {}
-        for g, (n, m) in groups.items():
-            xx, xy, yy = m[:p, :p], m[:p, p], m[p, p]
-            zz, zx, zy = xx[np.ix_(q_idx, q_idx)], xx[q_idx, :], xy[q_idx]
-            c = np.linalg.inv(zz / sig2 + dinv)
-            # Woodbury: X'V^-1 X and X'V^-1 y from moments.
-            a_sum += xx / sig2 - (zx.T / sig2) @ c @ (zx / sig2)
-            b_sum += xy / sig2 - (zx.T / sig2) @ c @ (zy / sig2)
-            posts[g] = (c, zz, zx, zy, xx, xy, yy)
-        beta_new = np.linalg.solve(a_sum, b_sum)
-        for g, (c, zz, zx, zy, xx, xy, yy) in posts.items():
-            ug = c @ (zy - zx @ beta_new) / sig2
-            u[g] = ug
-            d_new += np.outer(ug, ug) + c
-            r = yy - 2 * beta_new @ xy - 2 * ug @ zy + beta_new @ xx @ beta_new + 2 * ug @ zx @ beta_new + ug @ zz @ ug
-            rss += r + np.trace(zz @ c)
-        dmat = d_new / len(groups) + np.eye(q) * 1e-12
-        sig_new = max(rss / n_tot, 1e-12)
-        done = np.max(np.abs(beta_new - beta)) < tol and abs(sig_new - sig2) < tol * max(1.0, sig2)
-        beta, sig2 = beta_new, sig_new
-        if done:
-            break
-    return beta, u, dmat, sig2
-
-
-def mix_mixed_effects_model(spark: SparkSession, data_dir: str, random_terms: Sequence[str] = RANDOM_TERMS) -> DataFrame:
-    """Mixed model of log units: fixed effects for the scaled drivers (no intercept) and
-    per-market random slopes, estimated by EM on per-market moments. Output: fixed
-    effects (market_id null), each market's random slopes, and the variance components."""
     d, drivers, base = lasso_design(spark, data_dir)
     y = F.when(F.col("units") > 0, F.log("units")).otherwise(F.lit(0.0))
-    rows = d.where(F.col("split") == "train").where(F.col("units").isNotNull()).select(
-        "market_id", *drivers, y.alias("_y"))
-    groups = _group_moments(rows, "market_id", [*drivers, "_y"])
+    rows = d.where((F.col("split") == "train") & F.col("units").isNotNull()).select("market_id", *drivers, y.alias("_y"))
+    fit = fit_mixed(rows, "market_id", drivers, "_y", random_terms)
     base.unpersist()
-    q_idx = [drivers.index(t) for t in random_terms]
-    beta, u, dmat, sig2 = fit_random_slopes(groups, len(drivers), q_idx)
-    out = [(t, None, "fixed", float(b)) for t, b in zip(drivers, beta)]
-    for g in sorted(u):
-        out += [(t, g, "random", float(v)) for t, v in zip(random_terms, u[g])]
-    out += [(f"var_{t}", None, "variance", float(dmat[i, i])) for i, t in enumerate(random_terms)]
-    out.append(("residual_variance", None, "variance", float(sig2)))
-    return spark.createDataFrame(out, "term string, market_id string, kind string, beta double")
-
+    out = [(t, None, "fixed", None if np.isnan(b) else float(b)) for t, b in zip(drivers, fit.beta, strict=True)]
+    for i, t in enumerate(random_terms):
+        out.append((f"var_{t}", None, "variance", float(fit.covariance[i, i])))
+        out += [(f"cov_{t}_{other}", None, "variance", float(fit.covariance[i, j])) for j, other in enumerate(random_terms[:i])]
+    out.append(("residual_variance", None, "variance", fit.variance))
+    fixed = spark.createDataFrame(out, "term string, market_id string, kind string, beta double")
+    return fixed.unionByName(fit.slopes.select("term", F.col("grp").alias("market_id"), F.lit("random").alias("kind"), "beta"))

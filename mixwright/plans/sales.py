@@ -22,7 +22,7 @@ from mixwright.operators import clean as cl
 from mixwright.operators import features as fe
 from mixwright.operators import linear
 from mixwright.operators import series
-from mixwright.session import job_dir, path_exists
+from mixwright.session import completed_stage, job_dir, run_fingerprint
 from mixwright.sources.tables import publish_table, read_partition_slice, read_table, write_parquet
 
 log = logging.getLogger(__name__)
@@ -308,19 +308,12 @@ CAPPED_COLUMNS = ("theme_id", "week_start", "platform", "units_a", "total_post",
                   "seasonal_private_label")
 
 
-def _stage(spark: SparkSession, path: str, build) -> DataFrame:
-    """Reuse a completed stage output, else build and write it (resumable jobs)."""
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        write_parquet(build(), path)
-    return spark.read.parquet(path)
-
-
 def _train_rows(spark: SparkSession, data_dir: str, out: str, seed: int) -> tuple[DataFrame, DataFrame]:
-    feats = _stage(spark, f"{out}/features", lambda: theme_week_frame(
+    feats = completed_stage(spark, f"{out}/features", lambda: theme_week_frame(
         cleaned_pos_sales(spark, data_dir), vendor_frame(read_table(spark, data_dir, "product_vendor")),
         read_table(spark, data_dir, "theme_product"), weekly_social_frame(read_table(spark, data_dir, "social_posts")),
         weekly_search_frame(read_table(spark, data_dir, "search_volume"))))
-    split = _stage(spark, f"{out}/split", lambda: split_frame(feats, seed))
+    split = completed_stage(spark, f"{out}/split", lambda: split_frame(feats, seed))
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
 
 
@@ -383,13 +376,17 @@ def sales_holdout_scoring(spark: SparkSession, data_dir: str, seed: int = 42) ->
     return spark.read.parquet(f"{out}/scored")
 
 
+SALES_SOURCES = ("pos_sales", "product_vendor", "theme_product", "theme_list", "social_posts", "search_volume")
+
+
 def sales_modelling_job(spark: SparkSession, data_dir: str, seed: int = 42, run_id: str | None = None) -> DataFrame:
     """The whole sales job from raw files to scored test rows, writing every stage.
 
-    With a fixed ``run_id`` a rerun after a stop reuses completed stages (each stage's
-    output carries a ``_SUCCESS`` marker) and produces identical results.
+    A rerun after a stop goes on from the last completed stage: unless ``run_id`` is given, a run is known by its
+    input files and parameters, so changed input starts anew.
     """
-    out = job_dir(spark, "sales_modelling_job", run_id)
+    inputs = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in SALES_SOURCES]
+    out = job_dir(spark, "sales_modelling_job", run_id or run_fingerprint(spark, inputs, seed=seed))
     raw = read_pos_sales(spark, data_dir)
     good, bad = split_pos_sales(raw)
     cleaning = {
@@ -404,25 +401,23 @@ def sales_modelling_job(spark: SparkSession, data_dir: str, seed: int = 42, run_
     # The cleaning stages are independent: submit them as concurrent Spark jobs. Any
     # failure propagates and stops the job before the next stage.
     with ThreadPoolExecutor(max_workers=len(cleaning)) as pool:
-        done = dict(zip(cleaning, pool.map(lambda kv: _stage(spark, f"{out}/{kv[0]}", kv[1]), cleaning.items())))
+        done = dict(zip(cleaning, pool.map(lambda kv: completed_stage(spark, f"{out}/{kv[0]}", kv[1]), cleaning.items())))
     sales, vendors, tp = done["sales_clean"], done["vendor_clean"], done["theme_product_clean"]
     social, search = done["social_weekly"], done["search_weekly"]
     raw_tp = tp.select("product_id", F.col("theme_id").alias("claim_id"), "source_order")
-    feats = _stage(spark, f"{out}/features", lambda: theme_week_frame(sales, vendors, raw_tp, social, search))
-    split = _stage(spark, f"{out}/split", lambda: split_frame(feats, seed))
+    feats = completed_stage(spark, f"{out}/features", lambda: theme_week_frame(sales, vendors, raw_tp, social, search))
+    split = completed_stage(spark, f"{out}/split", lambda: split_frame(feats, seed))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     cols = cap_columns(train)
-    if not path_exists(spark, f"{out}/bounds/_SUCCESS"):
-        b = fit_bounds(train, cols)
-        write_parquet(spark.createDataFrame([(c, lo, hi) for c, (lo, hi) in b.items()],
-                                            "column_name string, lower double, upper double"), f"{out}/bounds")
-    bounds = {r["column_name"]: (r["lower"], r["upper"]) for r in spark.read.parquet(f"{out}/bounds").collect()}
-    capped = _stage(spark, f"{out}/train_capped", lambda: apply_caps(train, bounds).select(*CAPPED_COLUMNS, *PLATFORM_FLAGS))
+    fitted = completed_stage(spark, f"{out}/bounds", lambda: spark.createDataFrame(
+        [(c, lo, hi) for c, (lo, hi) in fit_bounds(train, cols).items()], "column_name string, lower double, upper double"))
+    bounds = {r["column_name"]: (r["lower"], r["upper"]) for r in fitted.collect()}
+    capped = completed_stage(spark, f"{out}/train_capped", lambda: apply_caps(train, bounds).select(*CAPPED_COLUMNS, *PLATFORM_FLAGS))
     feats_list = list(OLS_FEATURES)
-    model = _stage(spark, f"{out}/model", lambda: linear.coefficient_frame(
+    model = completed_stage(spark, f"{out}/model", lambda: linear.coefficient_frame(
         spark, ["intercept", *feats_list], linear.ols(capped, "units_a", feats_list).beta))
-    scored = _stage(spark, f"{out}/scored", lambda: score_rows(test, model).select(*FEATURE_KEYS, "units_a", "yhat"))
+    scored = completed_stage(spark, f"{out}/scored", lambda: score_rows(test, model).select(*FEATURE_KEYS, "units_a", "yhat"))
     return scored
 
 

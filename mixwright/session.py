@@ -9,10 +9,15 @@ there the setting is required.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mixwright import __version__
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs of this session."""
@@ -43,9 +48,35 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _matches(spark: SparkSession, pattern: str) -> list:
+    """The status of each file or folder that matches ``pattern`` on its file system, by name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(system.globStatus(path) or [], key=lambda f: f.getPath().toString())
+
+
+def run_fingerprint(spark: SparkSession, inputs: Sequence[str], **parameters) -> str:
+    """A name for a job's run that follows from its input files, its parameters and the library's version.
+
+    Files count by path, size and time of change. A table's folder counts with the files in it.
+    """
+    files = [f for path in inputs for pattern in (path, f"{path.rstrip('/')}/*") for f in _matches(spark, pattern)]
+    seen = [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files]
+    return hashlib.sha256(json.dumps([__version__, seen, parameters], sort_keys=True, default=str).encode()).hexdigest()[:24]
+
+
+def completed_stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run completed under ``path``, else the one that ``build`` returns, written there.
+
+    Every attempt has a folder of its own, so one that was stopped halfway is never read or touched again.
+    """
+    done = _matches(spark, f"{path}/*/_SUCCESS")
+    if not done:
+        build().write.parquet(f"{path}/{uuid.uuid4().hex}")
+        done = _matches(spark, f"{path}/*/_SUCCESS")
+    return spark.read.parquet(done[0].getPath().getParent().toString())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the session's file system (any Hadoop URI)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+    """True when ``path`` exists on its file system (any Hadoop URI)."""
+    return bool(_matches(spark, path))
