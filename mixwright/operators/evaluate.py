@@ -45,6 +45,12 @@ def regression_metrics(df: DataFrame, group: Sequence[str], actual: str = "actua
     return out.withColumn("adj_r2", adj).drop("_sse", "_sst")
 
 
+def residual_flag(actual: str, predicted: str, band: float) -> Column:
+    """Whether a prediction lies ``over``, ``under`` or ``within`` a band around the actual value."""
+    a, p = F.col(actual), F.col(predicted)
+    return F.when(p > a * (1 + band), "over").when(p < a * (1 - band), "under").otherwise("within")
+
+
 def residual_flags(df: DataFrame, keys: Sequence[str], group: Sequence[str], actual: str = "actual",
                    predicted: str = "predicted", band: float = 0.3, min_actual: float = 100.0) -> DataFrame:
     """Relative error and over/under/within flag per row with actual > ``min_actual``,
@@ -53,7 +59,7 @@ def residual_flags(df: DataFrame, keys: Sequence[str], group: Sequence[str], act
     d = df.where(a > min_actual).select(
         *keys, *[c for c in df.columns if c not in keys],
         ((p - a) / a).alias("rel_error"),
-        F.when(p > a * (1 + band), "over").when(p < a * (1 - band), "under").otherwise("within").alias("flag"))
+        residual_flag(actual, predicted, band).alias("flag"))
     counts = d.groupBy(*group, "flag").agg(F.count("*").alias("flag_count"))
     return d.join(counts, [*group, "flag"], "left")
 

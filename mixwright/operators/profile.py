@@ -14,9 +14,10 @@ group, not by the number of rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -290,29 +291,45 @@ def percentile_table(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) ->
     return exact_quantiles(long, "value", qs, ["column_name"]).select("column_name", "q", "value")
 
 
-def density_table(df: DataFrame, cols: Sequence[str], points: int = 100) -> DataFrame:
-    """Gaussian kernel density on an even grid from min to max, bandwidth sd n^(-1/5).
+def kernel_density(long: DataFrame, group: Sequence[str], same_grid: Sequence[str], points: int = 100) -> DataFrame:
+    """(group..., grid_index, x, n, density): smoothed density of ``value`` in each group of text keys.
+
+    The kernel is Gaussian with bandwidth sd n^(-1/5). Groups that agree on ``same_grid``, some of the ``group``
+    columns, share an even grid from their least to their greatest value. Groups without spread have no rows.
 
-    Values are reduced to (value, count) first; the grid (``points`` rows) is joined by
-    broadcast and the kernel sums aggregate map-side, so output stays small.
+    Each batch of distinct values adds up to one array a group, so what is shuffled doesn't grow with the values.
     """
+    values = long.where(F.col("value").isNotNull())
+    grid = Window.partitionBy(*same_grid)
+    spread = (values.groupBy(*group).agg(F.count("*").alias("n"), F.stddev_samp("value").alias("sd"), F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+              .withColumns({"lo": F.min("_lo").over(grid), "hi": F.max("_hi").over(grid)})
+              .where("n >= 2 and sd > 0 and _lo < _hi")
+              .select(*group, "n", "lo", "hi", (F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h")))
+    counts = values.groupBy(*group, "value").agg(F.count("*").alias("w"))
+    steps = np.arange(points) / (points - 1)
+
+    def smooth(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for key, part in batch.groupby([*group, "lo", "hi", "h"], sort=False):
+                *names, lo, hi, h = key
+                u = (lo + (hi - lo) * steps - part["value"].to_numpy()[:, None]) / h
+                rows.append((*names, part["w"].to_numpy(float) @ np.exp(-0.5 * u * u)))
+            yield pd.DataFrame(rows, columns=[*group, "sums"])
+
+    sums = counts.join(spread, list(group)).mapInPandas(smooth, ", ".join([*(f"{g} string" for g in group), "sums array<double>"]))
+    sums = sums.select(*group, F.posexplode("sums").alias("grid_index", "part")).groupBy(*group, "grid_index").agg(F.sum("part").alias("total"))
+    return sums.join(spread, list(group)).select(
+        *group, "grid_index", (F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("grid_index") / F.lit(points - 1)).alias("x"), "n",
+        (F.col("total") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"))
+
+
+def density_table(df: DataFrame, cols: Sequence[str], points: int = 100) -> DataFrame:
+    """Smoothed density of each column (see ``kernel_density``) with its mean, median and standard deviation."""
     long = to_long(df, cols).where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count("*").alias("w"))
-    stats = long.groupBy("column_name").agg(
-        F.count("*").alias("n"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("sd"), F.min("value").alias("lo"), F.max("value").alias("hi"))
-    stats = stats.join(quantile_columns(long, "value", [0.5], ["median"], ["column_name"]), "column_name", "left")
-    stats = stats.where((F.col("n") >= 2) & (F.col("sd") > 0)).withColumn(
-        "h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    grid = df.sparkSession.range(points).select(F.col("id").cast("int").alias("grid_index"))
-    g = stats.crossJoin(F.broadcast(grid)).withColumn(
-        "x", F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("grid_index") / F.lit(points - 1))
-    j = counts.join(F.broadcast(g.select("column_name", "grid_index", "x", "h", "n")), "column_name")
-    u = (F.col("x") - F.col("value")) / F.col("h")
-    kern = F.col("w") * F.exp(-0.5 * u * u) / F.lit(math.sqrt(2 * math.pi))
-    dens = j.groupBy("column_name", "grid_index").agg(
-        F.first("x").alias("x"), (F.sum(kern) / (F.first("n") * F.first("h"))).alias("density"))
-    return dens.join(stats.select("column_name", "mean", "median", "sd"), "column_name").select(
+    stats = long.groupBy("column_name").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
+    stats = stats.join(quantile_columns(long, "value", [0.5], ["median"], ["column_name"]), "column_name")
+    return kernel_density(long, ["column_name"], ["column_name"], points).join(stats, "column_name").select(
         "column_name", "grid_index", "x", "density", "mean", "median", "sd")
 
 

@@ -102,6 +102,15 @@ def join_outer_coalesce(left: DataFrame, right: DataFrame, on: Sequence[str]) ->
                     *[c for c in right.columns if c not in on and c not in shared])
 
 
+def join_growth(left: DataFrame, right: DataFrame, on: Sequence[str], count: str = "count") -> DataFrame:
+    """(on..., count): how many rows an inner join has for each key, found without running the join.
+
+    Both sides hold one row a key with its ``count`` of rows, so the result can be a side of the next join.
+    """
+    other = right.select(*on, F.col(count).alias("_other"))
+    return left.join(other, list(on)).select(*on, (F.col(count) * F.col("_other")).alias(count))
+
+
 def join_shape_audit(left: DataFrame, right: DataFrame, joined: DataFrame) -> DataFrame:
     """Row and column counts of both inputs and the join result, in one union of counts."""
     parts = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table"), "rows",

@@ -13,8 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mixwright.functions.columns import finite_or_null
 from mixwright.operators import evaluate as ev
 from mixwright.operators import profile as prof
+from mixwright.plans.panel import KEYS, panel_by_week, panel_sql_ctes
 from mixwright.sources.tables import read_table
 
 SCORE_KEYS = ("model_name", "market_id", "week_start")
@@ -141,6 +143,47 @@ FROM c
 """
 
 
+ERROR_DRIVERS = ("avg_price", "competitor_price", "acv_distribution")
+
+
+def error_density_by_driver(spark: SparkSession, data_dir: str, drivers: Sequence[str] = ERROR_DRIVERS) -> DataFrame:
+    """Where models err along continuous drivers: each driver's density among over-, under- and well-predicted
+    rows, and in each confusion cell. The groups of a model, analysis and driver share one grid."""
+    flag = F.when(F.col("actual") > 100, ev.residual_flag("actual", "predicted", 0.3))
+    cell = ev.confusion_cell(F.col("oos_flag"), (F.col("oos_prob") > 0.5).cast("int"))
+    analyses = F.array(F.struct(F.lit("residual").alias("analysis"), flag.alias("grp")), F.struct(F.lit("confusion").alias("analysis"), cell.alias("grp")))
+    panel = panel_by_week(spark, data_dir).select(*KEYS, *[finite_or_null(c).alias(c) for c in drivers])
+    rows = _scores(spark, data_dir).select("model_name", *KEYS, F.inline(analyses)).where("grp is not null").join(panel, list(KEYS))
+    long = rows.unpivot(["model_name", "analysis", "grp"], list(drivers), "column_name", "value")
+    found = prof.kernel_density(long, ["model_name", "analysis", "grp", "column_name"], ["model_name", "analysis", "column_name"])
+    return found.select("model_name", "analysis", "grp", "column_name", "grid_index", "x", "n", "density")
+
+
+ERROR_DENSITY_SQL = "WITH " + panel_sql_ctes() + """, r AS (
+  SELECT model_name, market_id, week_start, 'residual' AS analysis,
+         CASE WHEN predicted > actual * 1.3 THEN 'over' WHEN predicted < actual * 0.7 THEN 'under' ELSE 'within' END AS grp
+  FROM holdout_scores WHERE actual > 100
+  UNION ALL
+  SELECT model_name, market_id, week_start, 'confusion',
+         CASE WHEN oos_prob > 0.5 THEN CASE WHEN oos_flag = 1 THEN 'TP' ELSE 'FP' END WHEN oos_flag = 0 THEN 'TN' ELSE 'FN' END
+  FROM holdout_scores
+), l AS (
+  SELECT * FROM (SELECT r.*, avg_price, competitor_price, acv_distribution FROM r JOIN panel USING (market_id, week_start))
+  UNPIVOT (v FOR column_name IN (avg_price, competitor_price, acv_distribution)) WHERE NOT isnan(v) AND NOT isinf(v)
+), e AS (
+  SELECT model_name, analysis, column_name, min(v) AS lo, max(v) AS hi FROM l GROUP BY ALL
+), s AS (
+  SELECT model_name, analysis, grp, column_name, count(*) AS n, stddev_samp(v) * pow(count(*), -0.2) AS h
+  FROM l GROUP BY ALL HAVING count(*) > 1 AND min(v) < max(v)
+), g AS (
+  SELECT s.*, i AS grid_index, lo + (hi - lo) * i / 99 AS x FROM s JOIN e USING (model_name, analysis, column_name), range(100) t(i)
+)
+SELECT model_name, analysis, grp, column_name, CAST(grid_index AS INTEGER) AS grid_index, x, n,
+       sum(exp(-0.5 * pow((x - v) / h, 2))) / (n * h * sqrt(2 * pi())) AS density
+FROM g JOIN l USING (model_name, analysis, grp, column_name) GROUP BY model_name, analysis, grp, column_name, grid_index, x, n, h
+"""
+
+
 def classification_metrics(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Accuracy, balanced accuracy, precision, recall, F1 variants and log loss of each
     model's stock-out predictions per split."""
