@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixwright.llm.tables import Membership, read, without
+from mixwright.llm.tables import Membership, by_position, read
 
 RESULT = ("keep_id", "group_size", "kept")
 
@@ -24,7 +24,11 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     members of the group like any other and are all ``kept`` if their id is; a null id stays
     only where no member has one. Input columns named like a result column are replaced.
     """
-    docs = without(docs, *RESULT)
+    return by_position(docs, lambda rows, **names: _grouped(rows, **names, prefix_chars=prefix_chars, filter_bits=filter_bits),
+                       RESULT, id_col=id_col, text_col=text_col)
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, prefix_chars: int = 256, filter_bits: int = 24) -> DataFrame:
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     length, head = F.length(text), F.xxhash64(F.substring(text, 1, prefix_chars))
     rows = docs.select(text.alias("_text"), length.alias("_length"))
@@ -55,11 +59,13 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Of rows that also repeat the id, or have none, any one stays.
     """
-    marked = duplicate_groups(docs, id_col, text_col).filter("kept")
-    alone = marked.filter("group_size = 1")
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    copied = marked.filter("group_size > 1").withColumn("_key", F.sha2(text, 256)).dropDuplicates(["_key"]).drop("_key")
-    return alone.unionByName(copied).select([F.col(f"`{c}`") for c in docs.columns if c in marked.columns])
+    return by_position(docs, _one_of_each, id_col=id_col, text_col=text_col)
+
+
+def _one_of_each(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    marked = _grouped(docs, id_col, text_col).filter("kept")
+    copied = marked.filter("group_size > 1").withColumn("_key", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+    return marked.filter("group_size = 1").unionByName(copied.dropDuplicates(["_key"]).drop("_key"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

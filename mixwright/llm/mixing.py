@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from mixwright.llm.tables import read, without
+from mixwright.llm.tables import by_position, read
 from mixwright.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -105,8 +105,13 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     Documents of one source and size share a rate. Which of them get the extra copy is
     decided by rank of a hash, counted in ``buckets`` parts so that no task holds a hot group.
     """
+    return by_position(docs, lambda rows, **names: _mixed(rows, **names, weights=weights, most=most, buckets=buckets),
+                       RESULT, id_col=id_col, text_col=text_col, source_col=source_col)
+
+
+def _mixed(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: tuple[float, ...], most: int, buckets: int) -> DataFrame:
     source = F.col(f"`{source_col}`")
-    keyed = without(docs, *RESULT).withColumns({
+    keyed = docs.withColumns({
         "_source": F.when(source.isNull(), F.lit("t")).otherwise(F.concat(F.lit("s"), source.cast("string"))),
         "_size": F.regexp_count(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), F.lit(WORD)).cast("long"),
         "_bucket": F.pmod(F.xxhash64(F.col(f"`{id_col}`")), F.lit(buckets))})
@@ -129,11 +134,12 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
             .drop("_source", "_size", "_bucket", "_before", "_n", "_copies"))
 
 
-def take_mix(docs: DataFrame, **options) -> DataFrame:
+def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mix itself: each document as often as ``mix`` takes it, with the columns of ``docs``."""
-    mixed = mix(docs, **options).filter("copies > 0")
-    repeated = mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select([F.col(f"`{c}`") for c in docs.columns if c in repeated.columns])
+    def repeated(rows: DataFrame, **names: str) -> DataFrame:
+        return mix(rows, **names, **options).filter("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+
+    return by_position(docs, repeated, id_col=id_col, text_col=text_col, source_col=source_col)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 
 from mixwright.llm.components import connected_components
 from mixwright.llm.subwords import WordCache
-from mixwright.llm.tables import drop_keys, keep_keys, read
+from mixwright.llm.tables import by_position, drop_keys, keep_keys, read
 from mixwright.session import cut_lineage
 
 SHINGLE = 5
@@ -361,6 +361,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     The smallest id stays, and a null id only where no member has one. Rows are told apart by
     their texts, so ids may be null or repeat.
     """
+    return by_position(docs, _one_of_each, id_col=id_col, text_col=text_col)
+
+
+def _one_of_each(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     found = _grouped(docs, id_col, text_col)
     stays = found.groupBy("root").agg(F.min(F.struct(F.col("_id").isNull(), F.col("_id").alias("id"), F.col("text_key").alias("text"))).alias("stays"))
     texts = cut_lineage(found.groupBy("root", "text_key").count().join(stays, "root").select("text_key", "count", "stays.id", "stays.text"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,19 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select([F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
 
 
+def by_position(docs: DataFrame, operate: Callable[..., DataFrame], added: Sequence[str] = (), **columns: str) -> DataFrame:
+    """What ``operate`` makes of ``docs``, whose columns are named by position while it works.
+
+    An operator's own names thus never meet those of the input. ``columns`` are the options of ``operate`` that name
+    columns. The result has the columns of ``docs``, but for those named like one in ``added``, and then ``added``.
+    """
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    place = {c.lower(): name for c, name in names.items()}
+    found = operate(docs.toDF(*names.values()), **{option: place[c.lower()] for option, c in columns.items()})
+    replaced = {a.lower() for a in added}
+    return found.select(*[F.col(name).alias(c) for c, name in names.items() if c.lower() not in replaced], *added)
+
+
 class Membership:
     """A fixed-size filter that says whether a key may belong to a set.
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mixwright.llm.tables import read, without
+from mixwright.llm.tables import by_position, read, without
 
 #: Weights of whole words that insult; others come from labels.
 SEED = {"idiot": 5.0, "stupid": 4.0, "moron": 5.0, "scum": 5.0, "trash": 4.0, "worthless": 4.0, "pathetic": 4.0,
@@ -215,8 +215,8 @@ def score(docs: DataFrame, model: Toxicity, text_col: str = "text") -> DataFrame
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents whose toxicity is below ``threshold``, with the columns of ``docs``."""
-    scored = score(docs, learn(docs, labels)).filter(F.col("toxicity") < threshold)
-    return scored.select([F.col(f"`{c}`") for c in docs.columns if c in scored.columns])
+    model = learn(docs, labels)
+    return by_position(docs, lambda rows, text_col: score(rows, model, text_col).filter(F.col("toxicity") < threshold), text_col="text")
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
