@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mixwright.llm.components import connected_components
-from mixwright.llm.subwords import WordCache
-from mixwright.llm.tables import by_position, drop_keys, keep_keys, read
+from mixwright.llm.tables import batches_of, by_position, drop_keys, keep_keys, read
 from mixwright.session import cut_lineage
 
 SHINGLE = 5
@@ -43,18 +41,10 @@ PARITIES = 8
 PAIRS_AT_ONCE = 1000
 
 
-class WordHashes(WordCache):
-    """Word (bytes) to 64-bit hash."""
-
-    def make(self, word: bytes) -> int:
-        return xxhash.xxh64_intdigest(word)
-
-    def of(self, text: bytes) -> np.ndarray:
-        words = text.translate(WORD_BYTES).split()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
-_WORDS = WordHashes()
+def word_hashes(text: bytes) -> np.ndarray:
+    """The 64-bit hash of each word of a text, in order."""
+    words = text.translate(WORD_BYTES).split()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -148,7 +138,7 @@ def _signed(docs: DataFrame, id_col: str, text_col: str, bands: int, pairs: int)
                     held.clear()
 
             for i, text in enumerate(batch.column(2)):
-                found = shingles(_WORDS.of(text.as_py()))
+                found = shingles(word_hashes(text.as_py()))
                 if len(found):
                     held.append((i, found))
                     size += len(found)
@@ -172,11 +162,12 @@ def _shingled(docs: DataFrame, text_col: str, needed: DataFrame) -> DataFrame:
     """``text_key`` and packed shingle hashes of the texts whose keys are in ``needed``."""
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [shingles(_WORDS.of(t.as_py())).tobytes() for t in batch.column(1)]
+            packed = [shingles(word_hashes(t.as_py())).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["text_key", "shingles"])
 
     texts = keep_keys(_keyed(docs, text_col).select("text_key", F.col("_text").cast("binary").alias("_text")), "text_key", needed)
-    return cut_lineage(texts.dropDuplicates(["text_key"]).mapInArrow(shorten, "text_key binary, shingles binary"))
+    with batches_of(docs.sparkSession):
+        return cut_lineage(texts.dropDuplicates(["text_key"]).mapInArrow(shorten, "text_key binary, shingles binary"))
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -188,23 +179,11 @@ def _aligned(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
     side = lambda name: texts.select(F.col("text_key").alias(name), F.col("shingles").alias(f"of_{name}"))
-    with _batches_of(pairs.sparkSession, PAIRS_AT_ONCE):
+    with batches_of(pairs.sparkSession, PAIRS_AT_ONCE):
         return cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
                            .mapInArrow(align, "a binary, b binary"))
 
 
-@contextmanager
-def _batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Within it, jobs send at most so many rows at once to Python: texts can be long."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(rows))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _verified(pairs: DataFrame, docs: DataFrame, text_col: str, least: float) -> DataFrame:
     """The pairs (a, b) of text keys whose texts in ``docs`` align well enough."""
     pairs = cut_lineage(pairs)
@@ -316,7 +295,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, least: float = 0.8, bands: int = 14, pairs: int = 2) -> DataFrame:
     """``_id``, ``text_key`` and ``root`` of each row; rows of a group have one root."""
-    rows = cut_lineage(_signed(docs, id_col, text_col, bands, pairs))
+    with batches_of(docs.sparkSession):
+        rows = cut_lineage(_signed(docs, id_col, text_col, bands, pairs))
     texts = rows.groupBy("text_key").agg(F.first("bands").alias("bands"))
     other = F.get("bands", (F.col("_band") + 1) % F.lit(bands))
     buckets = cut_lineage(texts.select("text_key", "bands", F.posexplode("bands").alias("_band", "bucket"))

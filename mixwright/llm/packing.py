@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mixwright.llm.subwords import vocabulary_json, worker_subwords
-from mixwright.llm.tables import read
+from mixwright.llm.tables import batches_of, read
 from mixwright.session import cut_lineage
 
 WINDOW = 2048
@@ -128,7 +128,8 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window
     sorted in one task.
     """
     spark = docs.sparkSession
-    pieces = cut_lineage(cut_documents(docs, id_col, text_col, window, vocabulary))
+    with batches_of(spark):
+        pieces = cut_lineage(cut_documents(docs, id_col, text_col, window, vocabulary))
     pieces = pieces.withColumn("_bucket", F.pmod(F.xxhash64(F.col(f"`{id_col}`"), "start"), F.lit(buckets)))
     stock = pieces.groupBy("length", "_bucket").count()
     before = Window.partitionBy("length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -67,7 +67,8 @@ class Subwords(WordCache):
 
     def __init__(self, content: str):
         super().__init__()
-        self.tokenizer, self.pieces = Tokenizer.from_str(content), _Pieces(content)
+        self.tokenizer = Tokenizer.from_str(content)
+        self.pieces = _Pieces(self.tokenizer)
 
     def make(self, chunk: bytes) -> bytes:
         text = chunk.decode("utf-8", "replace")
@@ -88,9 +89,9 @@ class Subwords(WordCache):
 class _Pieces(WordCache):
     """Maps a run of letters or of signs to its packed ids."""
 
-    def __init__(self, content: str):
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.model, self.letters = Tokenizer.from_str(content).model, _byte_letters()
+        self.model, self.letters = tokenizer.model, _byte_letters()
 
     def make(self, piece: str) -> bytes:
         letters = piece if piece.isascii() else "".join([self.letters[b] for b in piece.encode()])

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,22 @@ def by_position(docs: DataFrame, operate: Callable[..., DataFrame], added: Seque
     return found.select(*[F.col(name).alias(c) for c, name in names.items() if c.lower() not in replaced], *added)
 
 
+#: Whole texts sent to a Python worker at once.
+TEXTS_AT_ONCE = 1000
+
+
+@contextmanager
+def batches_of(spark: SparkSession, rows: int = TEXTS_AT_ONCE) -> Iterator[None]:
+    """Within it, jobs send at most so many rows at once to Python: texts can be long."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Membership:
     """A fixed-size filter that says whether a key may belong to a set.
 

@@ -193,6 +193,15 @@ def test_disguised_insults_match_and_exceptions_do_not():
     assert not any(toxicity.density(t, found) for t in ("", "idiots' guide", "the trash can", "10 of 2024", "outrash"))
 
 
+def test_whole_texts_go_to_python_in_small_batches(spark, monkeypatch):
+    sizes = []
+    keep = packing.cut_lineage
+    monkeypatch.setattr(packing, "cut_lineage", lambda df: sizes.append(int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))) or keep(df))
+    before = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    assert packing.pack(table(spark, ["one text", None])).count() == 2
+    assert sizes[0] <= 1000 < before == int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+
+
 def test_toxicity_learns_new_words(spark):
     # Toxic texts hold words with an invented beginning that the lexicon doesn't know.
     texts = [" ".join(prose(i, 60) + ([f"zorg{w}" for w in prose(i, 3)] if i % 4 == 0 else [])) for i in range(400)]
