@@ -8,7 +8,8 @@ frequent ones apart in what it predicts; the others share output ``OTHER``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -122,7 +123,8 @@ class Attention:
         size = q.shape[2]
         targets, flat = self._targets(symbols), mixed.reshape(-1, size)
         p = flat @ self.out + self.bigram[symbols[:, STRIDE - 1:-1].reshape(-1)]
-        p = np.exp(p - p.max(axis=1, keepdims=True))
+        p -= p.max(axis=1, keepdims=True)
+        np.exp(p, out=p)
         p /= p.sum(axis=1, keepdims=True)
         p[np.arange(len(p)), targets] -= 1
         p[padding(symbols).reshape(-1)] = 0
@@ -133,26 +135,38 @@ class Attention:
         d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, weights.transpose(0, 2, 1) @ d_mixed
         d_x = d_k @ self.key.T + d_v @ self.value.T
         d_x[:, STRIDE - 1:] += d_q @ self.query.T
-        d_embed = np.zeros_like(self.embed)
-        np.add.at(d_embed, symbols[:, :-1], d_x)
-        summed = lambda a, b: np.einsum("nti,ntj->ij", a, b, optimize=True)
+        cells = symbols[:, :-1, None] * size + np.arange(size)
+        d_embed = np.bincount(cells.reshape(-1), d_x.reshape(-1), self.embed.size).reshape(self.embed.shape).astype(np.float32)
+        summed = lambda a, b: a.reshape(-1, size).T @ b.reshape(-1, size)
         return {"embed": d_embed, "place": d_x.sum(axis=0), "query": summed(x[:, STRIDE - 1:], d_q), "key": summed(x, d_k),
                 "value": summed(x, d_v), "out": flat.T @ p}
 
-    def train(self, symbols: np.ndarray, steps: int = 400, batch: int = 128, rate: float = 0.01, seed: int = 0) -> Attention:
-        """Adam over random batches of ``symbols``; the same input gives the same model."""
-        rng = np.random.default_rng(seed)
+    def train(self, parts: Iterable[np.ndarray], rate: float = 0.01, batch: int = 128, seed: int = 0) -> tuple[Attention, int]:
+        """The model after Adam steps over every window of ``parts`` once, and how many there were."""
+        rng, model, step, seen = np.random.default_rng(seed), replace(self), 0, 0
         first = {n: np.zeros_like(getattr(self, n)) for n in self.LEARNED}
         second = {n: np.zeros_like(getattr(self, n)) for n in self.LEARNED}
-        for step in range(1, steps + 1 if len(symbols) else 1):
-            found = self.gradients(symbols[rng.integers(0, len(symbols), batch)])
-            pace = rate * (1 - (step - 1) / steps)
-            for n, g in found.items():
-                first[n] = 0.9 * first[n] + 0.1 * g
-                second[n] = 0.99 * second[n] + 0.01 * g * g
-                change = first[n] / (1 - 0.9 ** step) / (np.sqrt(second[n] / (1 - 0.99 ** step)) + 1e-8)
-                setattr(self, n, (getattr(self, n) - pace * change).astype(np.float32))
-        return self
+        for symbols in parts:
+            seen += len(symbols)
+            for chosen in np.array_split(rng.permutation(len(symbols)), -(-len(symbols) // batch) or 1):
+                if not len(chosen):
+                    continue
+                step += 1
+                for n, g in model.gradients(symbols[chosen]).items():
+                    first[n] = 0.9 * first[n] + 0.1 * g
+                    second[n] = 0.99 * second[n] + 0.01 * g * g
+                    change = first[n] / (1 - 0.9 ** step) / (np.sqrt(second[n] / (1 - 0.99 ** step)) + 1e-8)
+                    setattr(model, n, (getattr(model, n) - rate * change).astype(np.float32))
+        return model, seen
+
+    def weights(self) -> np.ndarray:
+        """All learned parameters in one row."""
+        return np.concatenate([getattr(self, n).reshape(-1) for n in self.LEARNED])
+
+    def with_weights(self, weights: np.ndarray) -> Attention:
+        ends = np.cumsum([getattr(self, n).size for n in self.LEARNED])
+        return replace(self, **{n: part.reshape(getattr(self, n).shape).astype(np.float32)
+                                for n, part in zip(self.LEARNED, np.split(weights, ends[:-1]), strict=True)})
 
 
 def padding(symbols: np.ndarray) -> np.ndarray:

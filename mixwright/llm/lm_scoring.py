@@ -1,9 +1,9 @@
 """Language-model scores of whole texts, beside a smoothed word-frequency score.
 
 The model predicts subword ids. It chooses among the most frequent ids and one output for
-all others, which are then told apart by what usually follows the id before. Counts of ids,
-of neighbouring ids and of words come from every training text; only the attention weights
-are trained on a sample.
+all others, which are then told apart by what usually follows the id before. All that the model
+knows comes from every training text: counts of ids, of neighbouring ids and of words, and
+attention weights, which the tasks train side by side and average.
 
 Word counts can't be broadcast as the corpus grows. The most frequent words, a fixed number,
 travel to the tasks and settle most of each text there; the rest are looked up by a join.
@@ -27,11 +27,13 @@ from mixwright.llm.tables import read
 from mixwright.session import cut_lineage
 
 #: Counts in one table, by what they count.
-WORD, ID, OUTPUT, DETAIL = 0, 1, 2, 3
+WORD, ID = 0, 1
 #: Rows beside the counts that hold an encoded text.
-TEXT = 4
+TEXT = 2
 #: A word that no text holds stands for the end of a text.
 END_WORD = b" "
+#: Parts of the corpus that the model learns from in turn; after each, the tasks' models are averaged.
+TURNS = 4
 
 
 def held_out(id_col: str, parts: int) -> Column:
@@ -50,36 +52,19 @@ def _texts(docs: DataFrame, text_col: str, *others: Column) -> DataFrame:
     return docs.select(F.coalesce(F.col(f"`{text_col}`").cast("binary"), F.lit(b"")).alias("_text"), *others)
 
 
-def frequent_ids(sample: DataFrame, content, most: int) -> np.ndarray:
-    """The most frequent subword ids of a sample of texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, total = worker_subwords(content.value), Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                total.update(np.frombuffer(words.encode(text.as_py()), "<u4").tolist())
-        yield pa.RecordBatch.from_arrays([pa.array(list(total.keys()), pa.int64()), pa.array(list(total.values()), pa.int64())], names=["id", "n"])
-
-    rows = sample.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    return np.array([r["id"] for r in rows.orderBy(F.desc("n"), "id").limit(most).collect()], np.int64)
-
-
-def encode_corpus(texts: DataFrame, content, symbols: np.ndarray, outputs: int) -> DataFrame:
+def encode_corpus(texts: DataFrame, content) -> DataFrame:
     """Every text as word hashes and subword ids, and counts over those with ``_learn``.
 
-    One pass splits each text once for both uses. Rows of kind ``TEXT`` hold ``_id`` and, compressed,
-    ``words`` and ``ids``; the others hold arrays of partial counts (kind, items, n) of words,
-    ids, and pairs of neighbours. Pairs are counted twice over: which output follows a symbol, and which symbol
-    follows an output where it is none itself. Either table has symbols times outputs cells.
+    One pass splits each text once for both uses. Rows of kind ``TEXT`` hold ``_id``, ``_learn`` and, compressed,
+    ``words`` and ``ids``; the others hold arrays of partial counts (kind, items, n) of words and ids.
     """
-    size = max(int(symbols.max()), END) + 1
-    outputs = min(outputs, size)
-    small = id_type(symbols)
-    names = ["kind", "items", "n", "_id", "words", "ids"]
+    names = ["kind", "items", "n", "_id", "_learn", "words", "ids"]
     numbers_type = pa.list_(pa.int64())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords, shorten = worker_subwords(content.value), zstandard.ZstdCompressor(level=1).compress
-        ids, pairs = np.zeros(len(symbols), np.int64), np.zeros((2, size * outputs), np.int64)
+        ids = np.zeros(subwords.tokenizer.get_vocab_size(), np.int64)
+        small = id_type(ids)
         words: list[np.ndarray] = []
         found: list[np.ndarray] = []
         key = None
@@ -87,17 +72,11 @@ def encode_corpus(texts: DataFrame, content, symbols: np.ndarray, outputs: int)
         def rows(kind: int, items: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
                 [pa.array([kind], pa.int32()), *(pa.ListArray.from_arrays([0, len(x)], pa.array(x, pa.int64())) for x in (items, n)),
-                 *(pa.nulls(1, t) for t in (key, pa.binary(), pa.binary()))], names=names)
+                 *(pa.nulls(1, t) for t in (key, pa.bool_(), pa.binary(), pa.binary()))], names=names)
 
         def flush() -> pa.RecordBatch:
             every = np.concatenate([np.zeros(0, np.int64), *found])
-            # A text's end is written as -1 and stands before the next text's first id as well.
-            line = np.concatenate([[END], np.where(every < 0, END, symbols[every])])
-            output = np.where(line < outputs, line, OTHER)
-            other = output[1:] == OTHER
-            np.add(ids, np.bincount(every[every >= 0], minlength=len(ids)), out=ids)
-            pairs[0] += np.bincount(line[:-1] * outputs + output[1:], minlength=pairs.shape[1])
-            pairs[1] += np.bincount(output[:-1][other] * size + line[1:][other], minlength=pairs.shape[1])
+            np.add(ids, np.bincount(every, minlength=len(ids)), out=ids)
             out = rows(WORD, *np.unique(np.concatenate([np.zeros(0, np.int64), *words]), return_counts=True))
             words.clear()
             found.clear()
@@ -114,21 +93,58 @@ def encode_corpus(texts: DataFrame, content, symbols: np.ndarray, outputs: int)
                     encoded.append((shorten(hashes.tobytes()), shorten(numbers.astype(small).tobytes())))
                     if learn.as_py():
                         words.append(hashes)
-                        found += [numbers.astype(np.int64), np.array([-1])]
+                        found.append(numbers.astype(np.int64))
                         waiting += len(numbers)
                     if waiting > 2_000_000:
                         yield flush()
                         waiting = 0
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([TEXT] * len(part), pa.int32()), *(pa.nulls(len(part), numbers_type) for _ in range(2)),
-                     part.column(2), *(pa.array(column, pa.binary()) for column in zip(*encoded, strict=True))], names=names)
+                     part.column(2), part.column(1), *(pa.array(column, pa.binary()) for column in zip(*encoded, strict=True))], names=names)
         if key is not None:
             yield flush()
-            for kind, counts in ((ID, ids), (OUTPUT, pairs[0]), (DETAIL, pairs[1])):
-                yield rows(kind, np.flatnonzero(counts), counts[counts > 0])
+            yield rows(ID, np.flatnonzero(ids), ids[ids > 0])
 
     kind = dict(texts.dtypes)["_id"]
-    return texts.select("_text", "_learn", "_id").mapInArrow(encode, f"kind int, items array<long>, n array<long>, _id {kind}, words binary, ids binary")
+    return texts.select("_text", "_learn", "_id").mapInArrow(encode, f"kind int, items array<long>, n array<long>, _id {kind}, _learn boolean, words binary, ids binary")
+
+
+def _learned(batches: Iterator[pa.RecordBatch], symbol_of: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """The symbols of encoded texts, some texts at a time."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for at in range(0, len(batch), 64):
+            yield [symbol_of[np.frombuffer(unpack(ids.as_py()), id_type(symbol_of))] for ids in batch.column(0).slice(at, 64)]
+
+
+def _summed(parts: DataFrame, length: int) -> np.ndarray:
+    """The sum of arrays (items, n) of numbers at places below ``length``."""
+    cells = parts.select(F.inline(F.arrays_zip(F.col("items").alias("item"), "n"))).groupBy("item").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(length)
+    total[cells["item"]] = cells["n"]
+    return total
+
+
+def _cells(total: np.ndarray) -> pa.RecordBatch:
+    items = np.flatnonzero(total)
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(items)], pa.array(x)) for x in (items, total[items].astype(float))], names=["items", "n"])
+
+
+def count_pairs(learned: DataFrame, symbol_of: np.ndarray, size: int, outputs: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each output follows a symbol, and each symbol an output where it is none itself."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros((2, size * outputs), np.int64)
+        for texts in _learned(batches, symbol_of):
+            # A text's end stands before the next text's first symbol as well.
+            line = np.concatenate([[END], *(part for text in texts for part in (text, [END]))])
+            output = np.where(line < outputs, line, OTHER)
+            other = output[1:] == OTHER
+            pairs[0] += np.bincount(line[:-1] * outputs + output[1:], minlength=pairs.shape[1])
+            pairs[1] += np.bincount(output[:-1][other] * size + line[1:][other], minlength=pairs.shape[1])
+        yield _cells(pairs.reshape(-1))
+
+    usual, detail = _summed(learned.mapInArrow(count, "items array<long>, n array<double>"), 2 * size * outputs).reshape(2, -1)
+    return usual.reshape(size, outputs), detail.reshape(outputs, size)
 
 
 def id_type(symbols: np.ndarray) -> np.dtype:
@@ -137,31 +153,28 @@ def id_type(symbols: np.ndarray) -> np.dtype:
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", parts: int = 10, symbols: int = 2048, outputs: int = 256,
-                sample_texts: int = 1_000, sample_windows: int = 30_000, frequent_words: int = 100_000,
-                vocabulary: str | None = None) -> DataFrame:
+                frequent_words: int = 100_000, vocabulary: str | None = None) -> DataFrame:
     """Each row's id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     Scores are log10 probabilities of the whole text with its end; null counts as empty.
     Rows whose id has a checksum divisible by ``parts`` are scored but never learned from.
-    The sample that trains the attention weights is bounded by ``sample_texts`` and
-    ``sample_windows``. Repeated rows are scored each. Other columns are not carried.
+    Repeated rows are scored each. Other columns are not carried.
     """
     spark, kind = docs.sparkSession, dict(docs.dtypes)[id_col]
     content = spark.sparkContext.broadcast(vocabulary_json(vocabulary))
     learn = ~F.coalesce(held_out(id_col, parts), F.lit(False))
-    learned = docs.filter(learn)
-    chosen = learned.select(id_col).orderBy(F.xxhash64(F.col(f"`{id_col}`")), id_col).limit(sample_texts).distinct()
-    sample = cut_lineage(_texts(learned.join(F.broadcast(chosen), id_col), text_col))
-
-    top = frequent_ids(sample, content, symbols - 2)
-    symbol_of = np.full(worker_subwords(content.value).tokenizer.get_vocab_size(), OTHER, np.int64)
-    symbol_of[top] = np.arange(len(top)) + 2
     texts = _texts(docs, text_col, learn.alias("_learn"), F.col(f"`{id_col}`").alias("_id"))
-    encoded = cut_lineage(encode_corpus(texts, content, symbol_of, outputs))
+    encoded = cut_lineage(encode_corpus(texts, content))
     counts = cut_lineage(encoded.filter(F.col("kind") != TEXT).select("kind", F.inline(F.arrays_zip(F.col("items").alias("item"), "n")))
                          .groupBy("kind", "item").agg(F.sum("n").alias("n")))
-    outputs = min(outputs, max(len(top), 0) + 2)
-    model, id_logs, details = _train(counts, sample, content, symbol_of, outputs, sample_windows)
+    uses = np.zeros(worker_subwords(content.value).tokenizer.get_vocab_size())
+    found = counts.filter(F.col("kind") == ID).toPandas()  # bounded by the vocabulary
+    uses[found["item"]] = found["n"]
+    top = np.argsort(-uses, kind="stable")[:min(symbols - 2, len(found))]
+    symbol_of = np.full(len(uses), OTHER, np.int64)
+    symbol_of[top] = np.arange(len(top)) + 2
+    outputs = min(outputs, len(top) + 2)
+    model, id_logs, details = _train(encoded.filter((F.col("kind") == TEXT) & F.col("_learn")).select("_id", "ids"), uses, symbol_of, outputs)
 
     words = counts.filter(F.col("kind") == WORD).select("item", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
@@ -225,18 +238,12 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "score")
 
 
-def _train(counts: DataFrame, sample: DataFrame, content, symbol_of: np.ndarray, outputs: int,
-           most: int) -> tuple[Attention, np.ndarray, np.ndarray]:
+def _train(learned: DataFrame, uses: np.ndarray, symbol_of: np.ndarray, outputs: int) -> tuple[Attention, np.ndarray, np.ndarray]:
     """The model; each id's log-probability within its symbol; each symbol's within its
     output, a row an output before it."""
-    table = counts.filter(F.col("kind") != WORD).toPandas()  # bounded by the vocabulary and the two tables of pairs
     size = max(int(symbol_of.max()), END) + 1
-    outputs = min(outputs, size)
-    counted = {ID: np.zeros(len(symbol_of)), OUTPUT: np.zeros(size * outputs), DETAIL: np.zeros(size * outputs)}
-    for kind, cells in counted.items():
-        part = table[table["kind"] == kind]
-        cells[part["item"]] = part["n"]
-    shared = np.where(symbol_of == OTHER, counted[ID] + 0.1, 0)
+    pairs, detail = count_pairs(learned.select("ids"), symbol_of, size, outputs)
+    shared = np.where(symbol_of == OTHER, uses + 0.1, 0)
     id_logs = np.where(symbol_of == OTHER, np.log(np.maximum(shared, 1e-9) / max(shared.sum(), 1e-9)), 0)
 
     def smoothed(pairs: np.ndarray, allowed: np.ndarray) -> np.ndarray:
@@ -244,21 +251,25 @@ def _train(counts: DataFrame, sample: DataFrame, content, symbol_of: np.ndarray,
         usual /= usual.sum()
         return np.log(np.maximum((pairs + 5 * usual) / (pairs.sum(axis=1, keepdims=True) + 5), 1e-30))
 
-    bigram = smoothed(counted[OUTPUT].reshape(size, outputs), np.ones(outputs, bool))
+    bigram = smoothed(pairs, np.ones(outputs, bool))
     other = np.arange(size) >= outputs
     other[OTHER] = True
-    details = np.where(other, smoothed(counted[DETAIL].reshape(outputs, size), other), 0).astype(np.float32)
+    details = np.where(other, smoothed(detail, other), 0).astype(np.float32)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = worker_subwords(content.value)
-        for batch in batches:
-            texts = [symbol_of[np.frombuffer(subwords.encode(t.as_py()), "<u4")] for t in batch.column(0)]
-            lines = windows(texts)[0].astype(np.int16) if texts else np.zeros((0, 1), np.int16)
-            yield pa.RecordBatch.from_arrays([pa.array([line.tobytes() for line in lines], pa.binary())], names=["line"])
+    model = Attention.start(bigram)
+    for turn in range(TURNS):
+        model = _improved(model, learned.filter(F.pmod(F.xxhash64("_id"), F.lit(TURNS)) == turn).select("ids"), symbol_of, 0.01 * (1 - turn / TURNS))
+    return model, id_logs, details
+
+
+def _improved(model: Attention, learned: DataFrame, symbol_of: np.ndarray, rate: float) -> Attention:
+    """The mean of the models that the tasks make of ``model``, each from all of its texts."""
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        better, seen = model.train((windows(texts)[0] for texts in _learned(batches, symbol_of)), rate)
+        yield _cells(np.append(better.weights() * float(seen), seen))
 
-    lines = sample.mapInArrow(cut, "line binary").orderBy(F.xxhash64("line"), "line").limit(most).toPandas()["line"]
-    lines = np.array([np.frombuffer(line, np.int16) for line in lines], np.int64)
-    return Attention.start(bigram).train(lines), id_logs, details
+    total = _summed(learned.mapInArrow(train, "items array<long>, n array<double>"), len(model.weights()) + 1)
+    return model.with_weights(total[:-1] / total[-1]) if total[-1] else model
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

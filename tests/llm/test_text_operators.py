@@ -233,6 +233,17 @@ def test_word_frequency_scores_follow_their_formula(spark):
         assert r["base_score"] == pytest.approx(base) and r["train_tokens"] == total
 
 
+def test_attention_learns_from_every_window():
+    rng = np.random.default_rng(5)
+    lines = rng.integers(2, 12, (300, SPAN))
+    lines[200:, 0] = np.arange(20, 120)  # symbols that one window each holds
+    start = Attention.start(np.log(rng.random((120, 12))))
+    model, seen = start.train([lines[:200], lines[200:]], batch=20)
+    changed = (model.embed != start.embed).any(axis=1)
+    assert seen == 300 and changed[20:].all() and not changed[12:20].any()
+    assert all((getattr(start.with_weights(model.weights()), n) == getattr(model, n)).all() for n in model.LEARNED)
+
+
 def test_scoring_gives_the_probabilities_that_training_sees():
     rng = np.random.default_rng(3)
     model = Attention.start(np.log(rng.random((40, 12))))
