@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from mixwright.llm.subwords import vocabulary_json, worker_subwords
+from mixwright.llm.subwords import kept_subwords, vocabulary_json
 from mixwright.llm.tables import batches_of, read
 from mixwright.session import cut_lineage
 
@@ -97,22 +97,22 @@ def cut_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     content = docs.sparkSession.sparkContext.broadcast(vocabulary_json(vocabulary))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = worker_subwords(content.value)
         end, step = END_ID.to_bytes(4, "little"), 4 * window
-        for batch in batches:
-            rows, starts, lengths, sums, totals = [], [], [], [], []
-            for i, text in enumerate(batch.column(1)):
-                ids = words.encode(text.as_py() or b"") + end
-                for at in range(0, len(ids), step):
-                    piece = ids[at:at + step]
-                    rows.append(i)
-                    starts.append(at // 4)
-                    lengths.append(len(piece) // 4)
-                    sums.append(zlib.crc32(piece))
-                    totals.append(len(ids) // 4)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals))],
-                names=[id_col, "start", "length", "ids_crc32", "doc_tokens"])
+        with kept_subwords(content.value) as words:
+            for batch in batches:
+                rows, starts, lengths, sums, totals = [], [], [], [], []
+                for i, text in enumerate(batch.column(1)):
+                    ids = words.encode(text.as_py() or b"") + end
+                    for at in range(0, len(ids), step):
+                        piece = ids[at:at + step]
+                        rows.append(i)
+                        starts.append(at // 4)
+                        lengths.append(len(piece) // 4)
+                        sums.append(zlib.crc32(piece))
+                        totals.append(len(ids) // 4)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals))],
+                    names=[id_col, "start", "length", "ids_crc32", "doc_tokens"])
 
     texts = docs.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`").cast("binary").alias("_text"))
     return texts.mapInArrow(cut, f"`{id_col}` {kind}, start long, length long, ids_crc32 long, doc_tokens long")

@@ -11,6 +11,9 @@ from __future__ import annotations
 import os
 import struct
 import unicodedata
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Timer
 
 import regex
 from tokenizers import Tokenizer
@@ -99,7 +102,10 @@ class _Pieces(WordCache):
         return struct.pack(f"<{len(found)}I", *found)
 
 
+#: Seconds after its last task in which a Python worker forgets its vocabularies and words.
+KEPT_SECONDS = 5.0
 _CACHE: dict[int, Subwords] = {}
+_FORGETTING: list[Timer] = []
 
 
 def worker_subwords(content: str) -> Subwords:
@@ -108,3 +114,20 @@ def worker_subwords(content: str) -> Subwords:
     if key not in _CACHE:
         _CACHE[key] = Subwords(content)
     return _CACHE[key]
+
+
+@contextmanager
+def kept_subwords(content: str) -> Iterator[Subwords]:
+    """``worker_subwords`` for the time of a task; forgotten when no other task follows soon.
+
+    Spark runs later stages in the same Python workers, which then have the memory to themselves.
+    """
+    while _FORGETTING:
+        _FORGETTING.pop().cancel()
+    try:
+        yield worker_subwords(content)
+    finally:
+        timer = Timer(KEPT_SECONDS, _CACHE.clear)
+        timer.daemon = True
+        timer.start()
+        _FORGETTING.append(timer)

@@ -7,6 +7,7 @@ import json
 import os
 import random
 import time
+import weakref
 import zlib
 
 import numpy as np
@@ -253,3 +254,22 @@ def test_scoring_gives_the_probabilities_that_training_sees():
     every = logits - np.log(np.exp(logits).sum(axis=2, keepdims=True))
     targets = model._targets(lines).reshape(len(lines), STRIDE, 1)
     assert np.allclose(model.log_probs(lines), np.take_along_axis(every, targets, 2)[:, :, 0], atol=1e-4)
+
+
+def test_idle_workers_forget_their_words(monkeypatch):
+    monkeypatch.setattr(subwords, "KEPT_SECONDS", 0.3)
+    with subwords.kept_subwords(subwords.vocabulary_json()) as words:
+        first = words.encode(b"some words")
+        seen = weakref.ref(words)
+    with subwords.kept_subwords(subwords.vocabulary_json()) as again:
+        assert again is words  # the next task comes soon
+        time.sleep(0.6)
+        assert subwords.worker_subwords(subwords.vocabulary_json()) is again
+    del words, again
+    for _ in range(100):
+        if seen() is None:
+            break
+        time.sleep(0.1)
+    assert seen() is None
+    with subwords.kept_subwords(subwords.vocabulary_json()) as words:
+        assert words.encode(b"some words") == first
