@@ -53,12 +53,12 @@ def _texts(docs: DataFrame, text_col: str, *others: Column) -> DataFrame:
 
 
 def encode_corpus(texts: DataFrame, content) -> DataFrame:
-    """Every text as word hashes and subword ids, and counts over those with ``_learn``.
+    """Every text with its subword ids, and counts over those with ``_learn``.
 
-    One pass splits each text once for both uses. Rows of kind ``TEXT`` hold ``_id``, ``_learn`` and, compressed,
-    ``words`` and ``ids``; the others hold arrays of partial counts (kind, items, n) of words and ids.
+    Rows of kind ``TEXT`` hold ``_id``, ``_learn`` and, compressed, ``text`` and ``ids``: a text takes half the
+    room of its words' hashes, which are soon made again. The others hold arrays of partial counts (kind, items, n) of words and ids.
     """
-    names = ["kind", "items", "n", "_id", "_learn", "words", "ids"]
+    names = ["kind", "items", "n", "_id", "_learn", "text", "ids"]
     numbers_type = pa.list_(pa.int64())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,10 +89,10 @@ def encode_corpus(texts: DataFrame, content) -> DataFrame:
                 part, encoded = batch.slice(at, 32), []
                 for text, learn in zip(part.column(0), part.column(1), strict=True):
                     text = text.as_py()
-                    hashes, numbers = _words(text), np.frombuffer(subwords.encode(text), "<u4")
-                    encoded.append((shorten(hashes.tobytes()), shorten(numbers.astype(small).tobytes())))
+                    numbers = np.frombuffer(subwords.encode(text), "<u4")
+                    encoded.append((shorten(text), shorten(numbers.astype(small).tobytes())))
                     if learn.as_py():
-                        words.append(hashes)
+                        words.append(_words(text))
                         found.append(numbers.astype(np.int64))
                         waiting += len(numbers)
                     if waiting > 2_000_000:
@@ -106,7 +106,7 @@ def encode_corpus(texts: DataFrame, content) -> DataFrame:
             yield rows(ID, np.flatnonzero(ids), ids[ids > 0])
 
     kind = dict(texts.dtypes)["_id"]
-    return texts.select("_text", "_learn", "_id").mapInArrow(encode, f"kind int, items array<long>, n array<long>, _id {kind}, _learn boolean, words binary, ids binary")
+    return texts.select("_text", "_learn", "_id").mapInArrow(encode, f"kind int, items array<long>, n array<long>, _id {kind}, _learn boolean, text binary, ids binary")
 
 
 def _learned(batches: Iterator[pa.RecordBatch], symbol_of: np.ndarray) -> Iterator[list[np.ndarray]]:
@@ -200,8 +200,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     held.clear()
 
             waiting = 0
-            for i, (words, ids) in enumerate(zip(batch.column(0), batch.column(1), strict=True)):
-                words, ids = np.frombuffer(unpack(words.as_py()), np.int64), np.frombuffer(unpack(ids.as_py()), id_type(symbol_of))
+            for i, (text, ids) in enumerate(zip(batch.column(0), batch.column(1), strict=True)):
+                words, ids = _words(unpack(text.as_py())), np.frombuffer(unpack(ids.as_py()), id_type(symbol_of))
                 at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
                 hit = known[at] == words if len(known) else np.zeros(len(words), bool)
                 items, uses = np.unique(words[~hit], return_counts=True)
@@ -223,7 +223,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs), pa.array(scores / np.log(10), pa.float64())],
                 names=[id_col, "n_tokens", "settled", "base", "rare", "score"])
 
-    rows = encoded.filter(F.col("kind") == TEXT).select("words", "ids", "_id").mapInArrow(
+    rows = encoded.filter(F.col("kind") == TEXT).select("text", "ids", "_id").mapInArrow(
         score, f"`{id_col}` {kind}, n_tokens long, settled long, base double, rare array<struct<item: long, uses: long>>, score double")
     rows = cut_lineage(rows.withColumn("_row", F.monotonically_increasing_id()))
     looked_up = (rows.select("_row", F.inline("rare")).join(words, "item").groupBy("_row")

@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mixwright.llm import chat_format, exact_dedup, licenses, lm_scoring, mixing, near_dedup, packing, secrets, subwords, toxicity
@@ -218,6 +219,15 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark, sf01):
     assert sum(r["score"] for r in out) > sum(r["base_score"] for r in out)
 
 
+def test_texts_kept_for_scoring_take_less_room_than_their_words(spark):
+    # Made-up words that all differ: their hashes can't be compressed.
+    texts = table(spark, [" ".join(f"{w}{i}" for i, w in enumerate(prose(n, 300))) for n in range(20)])
+    texts = texts.select(F.col("text").cast("binary").alias("_text"), F.lit(True).alias("_learn"), F.col("doc_id").alias("_id"))
+    content = spark.sparkContext.broadcast(subwords.vocabulary_json())
+    kept = lm_scoring.encode_corpus(texts, content).filter(F.col("kind") == lm_scoring.TEXT).drop("kind", "items", "n", "_id", "_learn", "ids").collect()
+    assert len(kept) == 20 and all(len(r[0]) < 8 * 300 for r in kept)
+
+
 def test_word_frequency_scores_follow_their_formula(spark):
     texts = [" ".join(prose(i, 50)) for i in range(40)] + [None, ""]
     rows = lm_scoring.score_texts(table(spark, texts), frequent_words=100).collect()
