@@ -1,9 +1,9 @@
 """Language-model scores of whole texts, beside a smoothed word-frequency score.
 
 The model predicts subword ids. It chooses among the most frequent ids and one output for
-all others, which are then told apart by what usually follows the id before. All that the model
-knows comes from every training text: counts of ids, of neighbouring ids and of words, and
-attention weights, which the tasks train side by side and average.
+all others, which are then told apart by how frequent they are. All that the model knows comes
+from every training text: counts of ids, of neighbouring ids and of words, and attention
+weights, which the tasks train side by side and average.
 
 Word counts can't be broadcast as the corpus grows. The most frequent words, a fixed number,
 travel to the tasks and settle most of each text there; the rest are looked up by a join.
@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixwright.llm.attention import END, OTHER, STRIDE, Attention, padding, windows
+from mixwright.llm.attention import END, OTHER, Attention, padding, windows
 from mixwright.llm.subwords import vocabulary_json, worker_subwords
 from mixwright.llm.tables import read
 from mixwright.session import cut_lineage
@@ -130,21 +130,17 @@ def _cells(total: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(items)], pa.array(x)) for x in (items, total[items].astype(float))], names=["items", "n"])
 
 
-def count_pairs(learned: DataFrame, symbol_of: np.ndarray, size: int, outputs: int) -> tuple[np.ndarray, np.ndarray]:
-    """How often each output follows a symbol, and each symbol an output where it is none itself."""
+def count_pairs(learned: DataFrame, symbol_of: np.ndarray, size: int) -> np.ndarray:
+    """How often each symbol follows another, a row a previous symbol."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros((2, size * outputs), np.int64)
+        pairs = np.zeros(size * size, np.int64)
         for texts in _learned(batches, symbol_of):
             # A text's end stands before the next text's first symbol as well.
             line = np.concatenate([[END], *(part for text in texts for part in (text, [END]))])
-            output = np.where(line < outputs, line, OTHER)
-            other = output[1:] == OTHER
-            pairs[0] += np.bincount(line[:-1] * outputs + output[1:], minlength=pairs.shape[1])
-            pairs[1] += np.bincount(output[:-1][other] * size + line[1:][other], minlength=pairs.shape[1])
-        yield _cells(pairs.reshape(-1))
+            np.add.at(pairs, line[:-1] * size + line[1:], 1)
+        yield _cells(pairs)
 
-    usual, detail = _summed(learned.mapInArrow(count, "items array<long>, n array<double>"), 2 * size * outputs).reshape(2, -1)
-    return usual.reshape(size, outputs), detail.reshape(outputs, size)
+    return _summed(learned.mapInArrow(count, "items array<long>, n array<double>"), size * size).reshape(size, size)
 
 
 def id_type(symbols: np.ndarray) -> np.dtype:
@@ -152,7 +148,7 @@ def id_type(symbols: np.ndarray) -> np.dtype:
     return np.min_scalar_type(len(symbols) - 1)
 
 
-def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", parts: int = 10, symbols: int = 2048, outputs: int = 256,
+def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", parts: int = 10, symbols: int = 2048,
                 frequent_words: int = 100_000, vocabulary: str | None = None) -> DataFrame:
     """Each row's id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -173,17 +169,16 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     top = np.argsort(-uses, kind="stable")[:min(symbols - 2, len(found))]
     symbol_of = np.full(len(uses), OTHER, np.int64)
     symbol_of[top] = np.arange(len(top)) + 2
-    outputs = min(outputs, len(top) + 2)
-    model, id_logs, details = _train(encoded.filter((F.col("kind") == TEXT) & F.col("_learn")).select("_id", "ids"), uses, symbol_of, outputs)
+    model, id_logs = _train(encoded.filter((F.col("kind") == TEXT) & F.col("_learn")).select("_id", "ids"), uses, symbol_of)
 
     words = counts.filter(F.col("kind") == WORD).select("item", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     frequent = words.orderBy(F.desc("n"), "item").limit(frequent_words).toPandas().sort_values("item")
     scale = np.log10(total + 0.1 * (distinct + 1))
-    sent = spark.sparkContext.broadcast((model, symbol_of, id_logs, details, frequent["item"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy(float) + 0.1)))
+    sent = spark.sparkContext.broadcast((model, symbol_of, id_logs, frequent["item"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy(float) + 0.1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, symbol_of, id_logs, details, known, logs = sent.value
+        model, symbol_of, id_logs, known, logs = sent.value
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             sizes, settled, base, rare, scores = [], [], [], [], np.zeros(len(batch))
@@ -193,9 +188,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             def flush() -> None:
                 if held:
                     lines, owner = windows([line for _, line in held])
-                    before, scored = lines[:, STRIDE - 1:-1], lines[:, STRIDE:]
-                    logs = model.log_probs(lines) + details[np.where(before < outputs, before, OTHER), scored]
-                    logs = np.where(padding(lines), 0, logs).sum(axis=1, dtype=np.float64)
+                    logs = np.where(padding(lines), 0, model.log_probs(lines)).sum(axis=1, dtype=np.float64)
                     np.add.at(scores, np.array([i for i, _ in held])[owner], logs)
                     held.clear()
 
@@ -238,28 +231,18 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "score")
 
 
-def _train(learned: DataFrame, uses: np.ndarray, symbol_of: np.ndarray, outputs: int) -> tuple[Attention, np.ndarray, np.ndarray]:
-    """The model; each id's log-probability within its symbol; each symbol's within its
-    output, a row an output before it."""
+def _train(learned: DataFrame, uses: np.ndarray, symbol_of: np.ndarray) -> tuple[Attention, np.ndarray]:
+    """The model, and each id's log-probability within its symbol."""
     size = max(int(symbol_of.max()), END) + 1
-    pairs, detail = count_pairs(learned.select("ids"), symbol_of, size, outputs)
+    pairs = count_pairs(learned.select("ids"), symbol_of, size)
     shared = np.where(symbol_of == OTHER, uses + 0.1, 0)
     id_logs = np.where(symbol_of == OTHER, np.log(np.maximum(shared, 1e-9) / max(shared.sum(), 1e-9)), 0)
 
-    def smoothed(pairs: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-        usual = np.where(allowed, pairs.sum(axis=0) + 0.5, 0)
-        usual /= usual.sum()
-        return np.log(np.maximum((pairs + 5 * usual) / (pairs.sum(axis=1, keepdims=True) + 5), 1e-30))
-
-    bigram = smoothed(pairs, np.ones(outputs, bool))
-    other = np.arange(size) >= outputs
-    other[OTHER] = True
-    details = np.where(other, smoothed(detail, other), 0).astype(np.float32)
-
-    model = Attention.start(bigram)
+    usual = pairs.sum(axis=0) + 0.5
+    model = Attention.start(np.log((pairs + 5 * usual / usual.sum()) / (pairs.sum(axis=1, keepdims=True) + 5)))
     for turn in range(TURNS):
         model = _improved(model, learned.filter(F.pmod(F.xxhash64("_id"), F.lit(TURNS)) == turn).select("ids"), symbol_of, 0.01 * (1 - turn / TURNS))
-    return model, id_logs, details
+    return model, id_logs
 
 
 def _improved(model: Attention, learned: DataFrame, symbol_of: np.ndarray, rate: float) -> Attention:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mixwright.llm import chat_format, exact_dedup, licenses, lm_scoring, mixing, near_dedup, packing, secrets, subwords, toxicity
-from mixwright.llm.attention import SPAN, STRIDE, Attention
+from mixwright.llm.attention import END, SPAN, STRIDE, Attention, padding
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -266,6 +266,35 @@ def test_scoring_gives_the_probabilities_that_training_sees():
     assert np.allclose(model.log_probs(lines), np.take_along_axis(every, targets, 2)[:, :, 0], atol=1e-4)
 
 
+def test_frequent_symbols_are_told_from_few_others_at_a_time():
+    lines = np.random.default_rng(4).integers(2, 60, (50, SPAN))
+    model = Attention.start(np.full((2000, 2000), -np.log(2000)))
+    compared = sum(odds.size for _, _, _, odds, _ in model._choices(lines[:, STRIDE - 1:-1].reshape(-1), model._targets(lines)))
+    assert compared < 64 * 50 * STRIDE
+
+
+def test_grouped_outputs_have_probabilities_and_gradients_that_fit():
+    rng = np.random.default_rng(1)
+    model = Attention.start(np.log(rng.dirichlet(np.ones(130), 140)))
+    for name in model.LEARNED:
+        setattr(model, name, (0.4 * rng.standard_normal(getattr(model, name).shape)).astype(np.float32))
+    every = np.repeat(rng.integers(2, 140, (1, SPAN)), 130, axis=0)
+    every[:, -1] = np.arange(130)
+    assert np.exp(model.log_probs(every)[:, -1]).sum() == pytest.approx(1, abs=1e-4)
+
+    lines = rng.integers(2, 140, (6, SPAN))
+    lines[2, STRIDE + 4] = END
+    loss = lambda: -np.where(padding(lines), 0, model.log_probs(lines)).sum(dtype=float) / (6 * STRIDE)
+    for name, slopes in model.gradients(lines).items():
+        at, weights = np.unravel_index(np.argmax(abs(slopes)), slopes.shape), getattr(model, name)
+        here, found = weights[at], []
+        for step in (0.005, -0.005):
+            weights[at] = here + step
+            found.append(loss())
+        weights[at] = here
+        assert (found[0] - found[1]) / 0.01 == pytest.approx(slopes[at], rel=0.02)
+
+
 def test_idle_workers_forget_their_words(monkeypatch):
     monkeypatch.setattr(subwords, "KEPT_SECONDS", 0.3)
     with subwords.kept_subwords(subwords.vocabulary_json()) as words:
