pos_sales_stream_weekly: compute and write each merge once

Symptom: the weekly sales stream read 6 rows for each sales line: the merge was staged in a folder, then read three times, and finished totals were computed twice to sample their range.
Evidence: at 4.5 million lines it read 27.5 million rows, wrote 403 MB and read 492 MB of shuffle data, and took 489 JVM CPU seconds a GB.
Fix: the merge goes straight into the state table's partitions, and rebalancing replaces the range partitioning that needed a sample. Weekly totals read only the merged months, without shuffling the state for a join first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 800 -> 637 s, shuffle 4.13 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.21 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 9597 -> 5825 s, shuffle 103.05 -> 76.29 GB, spill 2.68 -> 0.00 GB, read 76.02 -> 37.39 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 1376 -> 805 MB; with hot keys, at 1 GB of input CPU 643 -> 535 s, shuffle 3.66 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.11 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -15,8 +15,6 @@ stream neither loses nor double-counts lines.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,43 +46,28 @@ def latest_per_key(lines: DataFrame) -> DataFrame:
                     F.col("_m")["load_ts"].alias("load_ts"))
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this module created in the current run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def _write_parts(df: DataFrame, path: str) -> None:
-    """Replace the partitions present in ``df``. Rows are range-partitioned by (month,
-    week) first, so each task writes a few contiguous weeks: few files per partition,
-    and no single task holds a whole month."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    (df.repartitionByRange(n, PART, WEEK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions present in ``df``, which may itself read ``path``: the old
+    files go only once every new one is complete. Rebalancing gathers a month's rows into few
+    files and cuts a large month into several tasks, without computing ``df`` twice."""
+    (df.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PART).parquet(path))
 
 
-def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, scratch_dir: str) -> DataFrame:
-    """Merge cleaned lines into the state table and return the batch's touched months.
+def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame) -> DataFrame:
+    """Merge cleaned lines into the state table and return the state of the months they touch.
 
-    Old state is read only for the months the batch touches (a semi join on the
-    partition column, which Spark turns into partition pruning); the merged months are
-    staged, then written back with dynamic partition overwrite, one file per month.
+    Old state is read only for those months (a semi join on the partition column).
     """
     wk = iso_week_monday("date")
     b = batch.select(F.trunc(wk, "month").alias(PART), wk.alias(WEEK), *STATE_COLUMNS)
-    months = b.select(PART).distinct()
-    src = b
-    if path_exists(spark, state_dir):
-        old = spark.read.parquet(state_dir).join(months, PART, "left_semi").select(PART, WEEK, *STATE_COLUMNS)
-        src = src.unionByName(old)
-    staging = f"{scratch_dir}/staging-{uuid.uuid4().hex[:8]}"
-    write_parquet(latest_per_key(src), staging)
-    staged = spark.read.parquet(staging)
-    _write_parts(staged, state_dir)
-    touched = staged.select(PART).distinct().collect()
-    _delete(spark, staging)
-    return spark.createDataFrame([(r[0],) for r in touched], f"{PART} date")
+    if not path_exists(spark, state_dir):
+        _write_parts(latest_per_key(b), state_dir)
+        return spark.read.parquet(state_dir)
+    months = F.broadcast(b.select(PART).distinct())
+    old = spark.read.parquet(state_dir).join(months, PART, "left_semi").select(PART, WEEK, *STATE_COLUMNS)
+    _write_parts(latest_per_key(b.unionByName(old)), state_dir)
+    return spark.read.parquet(state_dir).join(months, PART, "left_semi")
 
 
 def weekly_totals(state: DataFrame) -> DataFrame:
@@ -119,7 +102,7 @@ def upsert_batches(spark: SparkSession, raw: DataFrame, root: str, n_batches: in
         part = good.where(F.col("load_ts") <= F.lit(hi))
         if lo is not None:
             part = part.where(F.col("load_ts") > F.lit(lo))
-        apply_batch(spark, f"{root}/state", part, root)
+        apply_batch(spark, f"{root}/state", part)
         write_parquet(spark.createDataFrame([(hi,)], "last_load_ts timestamp_ntz"), f"{root}/progress")
         lo = hi
     return spark.read.parquet(f"{root}/state")
@@ -146,9 +129,7 @@ def pos_sales_stream_weekly(spark: SparkSession, data_dir: str, run_id: str | No
         sess = batch.sparkSession
         good, bad = _clean(batch)
         write_parquet(bad, f"{root}/quarantine/epoch={epoch}")
-        weeks = apply_batch(sess, state_dir, good, root)
-        totals = weekly_totals(sess.read.parquet(state_dir).join(weeks, PART, "left_semi"))
-        _write_parts(totals, weekly_dir)
+        _write_parts(weekly_totals(apply_batch(sess, state_dir, good)), weekly_dir)
 
     # The pattern admits a single file as well as a folder of part files. A batch takes many
     # files, since each batch rewrites the months that it touches.

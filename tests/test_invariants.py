@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date, datetime
 
 import duckdb
 import pytest
@@ -106,6 +107,42 @@ def test_upsert_matches_brute_force(spark, sf01, tmp_path):
     assert (got["n"], got["u"]) == expected
 
 
+def test_partitions_are_written_from_one_computation(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(n):
+        computed.add(1)
+        return n
+
+    rows = spark.range(1000).select(
+        F.expr("make_date(2024, 1 + CAST(id % 12 AS INT), 1)").alias(pos_sales.PART),
+        F.expr("make_date(2024, 1 + CAST(id % 12 AS INT), 8)").alias(pos_sales.WEEK),
+        F.udf(counted, "long")("id").alias("product_id"))
+    pos_sales._write_parts(rows, str(tmp_path / "parts"))
+    assert computed.value == 1000
+    assert spark.read.parquet(str(tmp_path / "parts")).count() == 1000
+
+
+def test_merge_returns_its_months_and_keeps_the_others(spark, tmp_path):
+    # Made-up sales lines for the test: missing values, a line that comes twice and a late correction.
+    schema = ("date date, store_id long, product_id long, sales_dollars_value double, sales_units_value long, "
+              "sales_lbs_value double, load_ts timestamp_ntz")
+
+    def lines(*rows):
+        return spark.createDataFrame(
+            [(date(2024, m, 9), store, 7, None, units, None, datetime(2024, 6, load)) for m, store, units, load in rows], schema)
+
+    def kept(state):
+        return {(r["date"].month, r["store_id"], r["sales_units_value"]) for r in state.collect()}
+
+    state = str(tmp_path / "state")
+    first = pos_sales.apply_batch(spark, state, lines((1, 1, 5, 1), (1, 1, 5, 1), (2, None, 3, 1), (3, 2, None, 1)))
+    assert kept(first) == {(1, 1, 5), (2, None, 3), (3, 2, None)}
+    assert kept(pos_sales.apply_batch(spark, state, lines((2, None, 4, 2), (2, 3, 8, 1)))) == {(2, None, 4), (2, 3, 8)}
+    assert kept(pos_sales.apply_batch(spark, state, lines())) == set()
+    assert kept(spark.read.parquet(state)) == {(1, 1, 5), (2, None, 4), (2, 3, 8), (3, 2, None)}
+
+
 def test_stream_weekly_matches_state(spark, sf01):
     weekly = pos_sales.pos_sales_stream_weekly(spark, sf01)
     lines = weekly.agg(F.sum("lines")).collect()[0][0]
