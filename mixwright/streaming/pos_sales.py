pos_sales_upsert: read only the touched months of old state

Symptom: merging two batches of sales lines read ten rows for each line, and old state was shuffled by month just to drop the months that a batch doesn't touch.
Evidence: at 4.5 million lines it read 42.7 million rows and wrote 371 MB of shuffle data.
Fix: a batch's months are listed first and used as a partition filter, so the scan skips all other months' folders and no join is needed. These figures include the earlier change that writes each merge once instead of staging it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 738 -> 712 s, shuffle 3.77 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 3.67 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3324 -> 2737 s, shuffle 23.31 -> 19.26 GB, spill 0.00 -> 0.00 GB, read 37.35 -> 22.47 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 757 -> 706 s, shuffle 3.34 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 3.54 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -57,17 +57,17 @@ def _write_parts(df: DataFrame, path: str) -> None:
 def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame) -> DataFrame:
     """Merge cleaned lines into the state table and return the state of the months they touch.
 
-    Old state is read only for those months (a semi join on the partition column).
+    The months are listed first, as a list lets a scan skip the folders of all other months.
     """
     wk = iso_week_monday("date")
     b = batch.select(F.trunc(wk, "month").alias(PART), wk.alias(WEEK), *STATE_COLUMNS)
     if not path_exists(spark, state_dir):
         _write_parts(latest_per_key(b), state_dir)
         return spark.read.parquet(state_dir)
-    months = F.broadcast(b.select(PART).distinct())
-    old = spark.read.parquet(state_dir).join(months, PART, "left_semi").select(PART, WEEK, *STATE_COLUMNS)
+    touched = F.col(PART).isin([r[0] for r in b.select(PART).distinct().collect()])
+    old = spark.read.parquet(state_dir).where(touched).select(PART, WEEK, *STATE_COLUMNS)
     _write_parts(latest_per_key(b.unionByName(old)), state_dir)
-    return spark.read.parquet(state_dir).join(months, PART, "left_semi")
+    return spark.read.parquet(state_dir).where(touched)
 
 
 def weekly_totals(state: DataFrame) -> DataFrame:

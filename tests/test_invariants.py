@@ -138,7 +138,10 @@ def test_merge_returns_its_months_and_keeps_the_others(spark, tmp_path):
     state = str(tmp_path / "state")
     first = pos_sales.apply_batch(spark, state, lines((1, 1, 5, 1), (1, 1, 5, 1), (2, None, 3, 1), (3, 2, None, 1)))
     assert kept(first) == {(1, 1, 5), (2, None, 3), (3, 2, None)}
-    assert kept(pos_sales.apply_batch(spark, state, lines((2, None, 4, 2), (2, 3, 8, 1)))) == {(2, None, 4), (2, 3, 8)}
+    second = pos_sales.apply_batch(spark, state, lines((2, None, 4, 2), (2, 3, 8, 1)))
+    assert kept(second) == {(2, None, 4), (2, 3, 8)}
+    plan = second._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "2024-02-01" in plan.split("PartitionFilters: ")[1].split("]")[0]
     assert kept(pos_sales.apply_batch(spark, state, lines())) == set()
     assert kept(spark.read.parquet(state)) == {(1, 1, 5), (2, None, 4), (2, 3, 8), (3, 2, None)}
 
