attribution_revenue: join prices before rows are split by term

Symptom: valuing contributions shuffled one row for each market-week and term, just to add a price that all terms of a market-week share.
Evidence: on 124,000 market-weeks it wrote 63 MB and read 72 MB of shuffle data; 34 MB of it came from this join.
Fix: the price is joined while a market-week is still one row, then carried through the split by term.
Effect: at 1 GB of input CPU 689 -> 652 s, shuffle 0.64 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 206 -> 135 MB; at 6 GB of input CPU 1484 -> 1290 s, shuffle 3.79 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 344 -> 201 MB; with hot keys, at 1 GB of input CPU 661 -> 635 s, shuffle 0.58 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -250,8 +250,11 @@ def versus_baseline(df: DataFrame, coefs: Coefficients, keys: Sequence[str],
     return out.select(*keys, "term", "units", "prediction", "baseline_prediction")
 
 
-def with_revenue(contrib: DataFrame, prices: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Value contributions with the row's own price: revenue = units x price."""
-    j = contrib.join(prices, on=list(keys), how="left")
+def with_revenue(contrib: DataFrame, prices: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """Value contributions with the row's own price: revenue = units x price.
+
+    Without ``prices``, ``contrib`` has its ``price`` already.
+    """
+    j = contrib if prices is None else contrib.join(prices, on=list(keys), how="left")
     return j.select(*keys, "term", "kind", "units", (F.col("units") * F.col("price")).alias("revenue"),
                     safe_div(F.col("units"), F.col("prediction")).alias("pct_units"), "prediction")

@@ -46,9 +46,17 @@ def coefficient_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return attr.score(_drivers(spark, data_dir), _coefs(spark, data_dir), KEYS)
 
 
-def attribution_base_impact(spark: SparkSession, data_dir: str, base_vars: Sequence[str] = BASE_VARS) -> DataFrame:
-    """Base and impact contributions of each term to each market-week's predicted units."""
-    return attr.base_impact(_drivers(spark, data_dir), _coefs(spark, data_dir), KEYS, base_vars)
+def attribution_base_impact(spark: SparkSession, data_dir: str, base_vars: Sequence[str] = BASE_VARS,
+                            prices: DataFrame | None = None) -> DataFrame:
+    """Base and impact contributions of each term to each market-week's predicted units.
+
+    ``prices``, one row per market-week, adds its ``price`` to the contributions. It is joined
+    while a market-week is still one row, not one for each term.
+    """
+    drivers, keys = _drivers(spark, data_dir), KEYS
+    if prices is not None:
+        drivers, keys = drivers.join(prices, list(KEYS), "left"), (*KEYS, "price")
+    return attr.base_impact(drivers, _coefs(spark, data_dir), keys, base_vars)
 
 
 def _rules(drivers: DataFrame, data_dir: str) -> dict[str, str]:
@@ -80,8 +88,8 @@ def panel_prices(panel: DataFrame) -> DataFrame:
 
 def attribution_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contributions valued at the market-week's own price."""
-    contrib = attribution_base_impact(spark, data_dir)
-    return attr.with_revenue(contrib, panel_prices(panel_by_week(spark, data_dir)), KEYS).drop("prediction")
+    contrib = attribution_base_impact(spark, data_dir, prices=panel_prices(panel_by_week(spark, data_dir)))
+    return attr.with_revenue(contrib, None, KEYS).drop("prediction")
 
 
 def rollup_contributions(contrib: DataFrame) -> DataFrame:

@@ -114,6 +114,22 @@ def test_base_impact_known_case(spark):
     assert {r["kind"] for t, r in out.items() if t.startswith("i")} == {"impact"}
 
 
+def test_revenue_is_the_same_when_prices_come_first(spark):
+    # Made-up market-weeks for the test: missing keys, a repeated row, and missing or absent prices.
+    keys = ["market_id", "week_start"]
+    rows = [("m", "w1", 2.0, 3.0, 1.0), ("m", "w1", 2.0, 3.0, 1.0), ("m", "w2", None, 3.0, 1.0),
+            (None, "w1", 2.0, 3.0, 1.0), ("n", None, 2.0, 3.0, 1.0), ("n", "w1", 1.0, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "market_id string, week_start string, b1 double, i1 double, i2 double")
+    prices = spark.createDataFrame([("m", "w1", 2.5), ("m", "w2", 2.0), (None, "w1", 9.0), ("x", "w1", 1.0)],
+                                   "market_id string, week_start string, price double")
+    coefs = _attribution_input(spark)[1]
+    late = attr.with_revenue(attr.base_impact(df, coefs, keys, ["b1"]), prices, keys)
+    early = attr.with_revenue(attr.base_impact(df.join(prices, keys, "left"), coefs, [*keys, "price"], ["b1"]), None, keys)
+    assert early.columns == late.columns
+    assert sorted(map(repr, early.collect())) == sorted(map(repr, late.collect()))
+    assert early.where("revenue is not null").count() == 9
+
+
 def test_versus_baseline_known_case(spark):
     df, coefs = _attribution_input(spark)
     baselines = {"b1": ("as is", None), "i1": ("number", 1.0), "i2": ("number", 0.0)}

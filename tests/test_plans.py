@@ -34,6 +34,11 @@ def test_sales_scan_reads_only_needed_columns(spark, sf01):
         assert "load_ts" not in sch and "store_id" not in sch
 
 
+def test_prices_are_joined_before_rows_are_split_by_term(spark, sf01):
+    above_split, split, below_split = _plan(attribution.attribution_revenue(spark, sf01)).partition("Generate inline(")
+    assert split and "Join" not in above_split and "Join" in below_split
+
+
 def test_series_windows_are_partitioned(spark, sf01):
     plan = _plan(mix.lag_search(spark, sf01))
     for line in plan.splitlines():
